@@ -103,3 +103,36 @@ def unit_conflicts(df: DataFrame) -> DataFrame:
         F.transform("_u", lambda x: x["unit"]).alias("units"),
         F.transform("_u", lambda x: x["n"]).alias("unit_rows"),
     )
+
+
+# DuckDB statements of the results above, used by the tests as independent oracles.
+DUPLICATE_KEY_GROUPS_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT indicator_code, subsection, object_oktmo, year, count(*) AS rows,
+       count(DISTINCT (object_name, object_level))
+         FILTER (WHERE object_name IS NOT NULL AND object_level IS NOT NULL) AS territories,
+       count(DISTINCT source) AS sources,
+       count(DISTINCT indicator_value) FILTER (WHERE value_status = 'ok' AND NOT isnan(indicator_value)) AS ok_values
+FROM labelled GROUP BY indicator_code, subsection, object_oktmo, year HAVING count(*) >= 2"""
+TERRITORY_CODE_CONFLICTS_SQL = """
+SELECT object_oktmo, count(*) AS territories, list_sort(list(DISTINCT object_name)) AS names
+FROM (SELECT DISTINCT object_oktmo, object_name, object_level FROM observations
+      WHERE object_oktmo IS NOT NULL AND object_name IS NOT NULL)
+GROUP BY object_oktmo HAVING count(*) >= 2"""
+TERRITORY_NAME_CONFLICTS_SQL = """
+SELECT object_name, count(*) AS code_pairs, list_sort(list(DISTINCT object_oktmo)) AS oktmo_codes
+FROM (SELECT DISTINCT object_name, object_oktmo, object_okato FROM observations
+      WHERE object_name IS NOT NULL AND object_oktmo IS NOT NULL AND object_okato IS NOT NULL)
+GROUP BY object_name HAVING count(*) >= 2"""
+INDICATOR_NAME_CONFLICTS_SQL = """
+SELECT indicator_code,
+       list_sort(coalesce(list(DISTINCT indicator_name) FILTER (WHERE indicator_name IS NOT NULL), [])) AS names,
+       list_sort(coalesce(list(DISTINCT section) FILTER (WHERE section IS NOT NULL), [])) AS sections
+FROM observations WHERE indicator_code IS NOT NULL GROUP BY indicator_code
+HAVING count(DISTINCT indicator_name) >= 2 OR count(DISTINCT section) >= 2"""
+UNIT_CONFLICTS_SQL = """
+SELECT indicator_code, list(indicator_unit ORDER BY indicator_unit) AS units,
+       list(n ORDER BY indicator_unit) AS unit_rows
+FROM (SELECT indicator_code, indicator_unit, count(*) AS n FROM observations
+      WHERE indicator_code IS NOT NULL AND indicator_unit IS NOT NULL AND indicator_unit NOT IN ('ND', 'CD')
+      GROUP BY indicator_code, indicator_unit)
+GROUP BY indicator_code HAVING count(*) >= 2"""

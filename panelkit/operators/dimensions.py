@@ -163,3 +163,58 @@ def section_year_status(labelled: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), count_where(is_ok()).alias("rows_ok"))
         .withColumn("ok_share", F.col("rows_ok") / F.col("rows"))
     )
+
+
+# DuckDB statements of the results above, used by the tests as independent oracles.
+PRIMARY_UNIT_SQL = """
+SELECT indicator_code, indicator_unit AS primary_unit FROM (
+  SELECT indicator_code, indicator_unit,
+         row_number() OVER (PARTITION BY indicator_code ORDER BY count(*) DESC, indicator_unit) AS rn
+  FROM observations
+  WHERE indicator_code IS NOT NULL AND indicator_unit IS NOT NULL AND indicator_unit NOT IN ('ND', 'CD')
+  GROUP BY indicator_code, indicator_unit
+) WHERE rn = 1"""
+ATTACH_PRIMARY_UNIT_SQL = spec.LABELLED_OBSERVATIONS_SQL + """,
+units AS (""" + PRIMARY_UNIT_SQL + """)
+SELECT l.*, u.primary_unit FROM labelled l LEFT JOIN units u USING (indicator_code)"""
+FIRST_ROW_PER_CODE_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT * FROM labelled
+QUALIFY row_number() OVER (PARTITION BY indicator_code ORDER BY row_seq) = 1"""
+INDICATOR_CATALOGUE_SQL = """
+WITH firsts AS (
+  SELECT indicator_code, indicator_name, section FROM observations
+  QUALIFY row_number() OVER (PARTITION BY indicator_code ORDER BY row_seq) = 1
+), units AS (""" + PRIMARY_UNIT_SQL + """)
+SELECT f.indicator_code, f.indicator_name, f.section,
+       CASE WHEN f.indicator_code IS NOT NULL THEN u.primary_unit END AS primary_unit
+FROM firsts f LEFT JOIN units u ON f.indicator_code = u.indicator_code"""
+TERRITORY_REFERENCE_SQL = """
+SELECT DISTINCT object_name, object_level, object_oktmo, object_okato FROM observations"""
+SECTION_COVERAGE_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT section,
+       count(indicator_code) AS row_count,
+       count(DISTINCT indicator_code) AS indicator_count,
+       min(year) AS year_min, max(year) AS year_max,
+       round_even(count(*) FILTER (WHERE value_status = 'ok')::DOUBLE / count(*) * 10000, 0) / 10000 AS pct_ok
+FROM labelled WHERE section IS NOT NULL GROUP BY section"""
+SECTION_SUMMARY_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT row_number() OVER (ORDER BY count(indicator_code) DESC, section)::INTEGER AS position,
+       section,
+       count(indicator_code) AS rows,
+       count(DISTINCT indicator_code) AS indicators,
+       min(year)::VARCHAR || '–' || max(year)::VARCHAR AS years,
+       printf('%.1f', 100.0 * count(*) FILTER (WHERE value_status = 'ok')::DOUBLE / count(*)) || '%' AS pct_ok
+FROM labelled WHERE section IS NOT NULL GROUP BY section"""
+TERRITORIES_BY_LEVEL_SQL = """
+SELECT object_level, count(*) AS rows FROM (""" + TERRITORY_REFERENCE_SQL + """)
+WHERE object_level IS NOT NULL GROUP BY object_level"""
+CATALOGUE_CARDINALITY_SQL = """
+SELECT count(*) AS indicators, count(DISTINCT section) AS sections FROM (""" + INDICATOR_CATALOGUE_SQL + ")"
+VALID_ROWS_BY_SECTION_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT section, count(*) AS rows, row_number() OVER (ORDER BY count(*) DESC, section)::INTEGER AS position
+FROM labelled WHERE value_status = 'ok' AND section IS NOT NULL GROUP BY section"""
+STATUS_BY_SECTION_YEAR_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT section, year, count(*) AS rows,
+       count(*) FILTER (WHERE value_status = 'ok') AS rows_ok,
+       count(*) FILTER (WHERE value_status = 'ok')::DOUBLE / count(*) AS ok_share
+FROM labelled WHERE section IS NOT NULL GROUP BY section, year"""

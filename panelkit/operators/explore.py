@@ -282,3 +282,92 @@ def search_catalogue_batch(catalogue: DataFrame, requests: DataFrame) -> DataFra
     return matched.where(F.regexp_like(F.col("value"), F.col("pattern"))).select(
         "request_id", *spec.CATALOGUE_COLUMNS
     )
+
+
+# DuckDB statements of the results above, used by the tests as independent oracles.
+# Slices use literal patterns, so DuckDB's regular expressions agree with Java's.
+def _slice_sql(patterns, level):
+    conds = " AND ".join(f"regexp_matches(indicator_name, '{p}')" for p in patterns)
+    return (
+        spec.LABELLED_OBSERVATIONS_SQL
+        + f""", slice AS (
+  SELECT * FROM labelled
+  WHERE value_status = 'ok' AND object_level = '{level}' AND indicator_name IS NOT NULL AND {conds}
+)
+"""
+    )
+
+
+_PRODUCT = _slice_sql(spec.PRODUCT_PATTERNS, spec.LEVEL_REGION)
+_POPULATION = _slice_sql(spec.POPULATION_PATTERNS, spec.LEVEL_REGION)
+_WAGES = _slice_sql(spec.WAGE_PATTERNS, spec.LEVEL_DISTRICT)
+_LATEST = "SELECT * FROM slice WHERE year = (SELECT max(year) FROM slice)"
+
+INDICATOR_SLICE_SQL = _PRODUCT + "SELECT * FROM slice"
+LATEST_YEAR_ROWS_SQL = _PRODUCT + _LATEST
+TOP_LATEST_FIRST_ROW_SQL = _PRODUCT + f"""
+SELECT row_number() OVER (ORDER BY indicator_value DESC, row_seq)::INTEGER AS position,
+       object_name, year, indicator_value, indicator_unit
+FROM ({_LATEST} QUALIFY row_number() OVER (PARTITION BY object_name ORDER BY row_seq) = 1)
+WHERE NOT isnan(indicator_value)
+ORDER BY indicator_value DESC, row_seq LIMIT 10"""
+TOP_LATEST_MAX_ROW_SQL = _POPULATION + f"""
+SELECT row_number() OVER (ORDER BY isnan(indicator_value), indicator_value DESC, row_seq)::INTEGER AS position,
+       object_name, indicator_value, indicator_unit, year
+FROM ({_LATEST}
+      QUALIFY row_number() OVER (PARTITION BY object_name
+                                 ORDER BY isnan(indicator_value), indicator_value DESC, row_seq) = 1)
+ORDER BY isnan(indicator_value), indicator_value DESC, row_seq LIMIT 15"""
+TOP_LATEST_ROWS_SQL = _PRODUCT + f"""
+SELECT row_number() OVER (ORDER BY indicator_value DESC, row_seq)::INTEGER AS position,
+       row_seq, object_name, year, indicator_value, indicator_unit
+FROM ({_LATEST}) WHERE NOT isnan(indicator_value)
+ORDER BY indicator_value DESC, row_seq LIMIT 10"""
+TOP_ROWS_ALL_YEARS_SQL = _PRODUCT + """
+SELECT row_number() OVER (ORDER BY isnan(indicator_value), indicator_value DESC, row_seq)::INTEGER AS position,
+       row_seq, object_name, year, indicator_value, indicator_unit
+FROM slice ORDER BY isnan(indicator_value), indicator_value DESC, row_seq LIMIT 10"""
+SERIES_LISTING_SQL = _WAGES + """
+SELECT row_number() OVER (ORDER BY object_name NULLS LAST, year, row_seq)::INTEGER AS position,
+       row_seq, object_name, year, indicator_value, indicator_unit
+FROM slice ORDER BY object_name NULLS LAST, year, row_seq LIMIT 12"""
+DISTRICT_YEAR_MEANS_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT indicator_code, object_name, year, count(*) AS rows,
+       avg(indicator_value) FILTER (WHERE NOT isnan(indicator_value)) AS mean_value
+FROM labelled
+WHERE value_status = 'ok' AND object_level = 'Федеральный округ'
+  AND indicator_code IS NOT NULL AND object_name IS NOT NULL
+GROUP BY indicator_code, object_name, year"""
+TOP_LATEST_EVERY_INDICATOR_SQL = spec.LABELLED_OBSERVATIONS_SQL + """,
+regional AS (
+  SELECT * FROM labelled
+  WHERE value_status = 'ok' AND object_level = 'Регион' AND indicator_code IS NOT NULL
+  QUALIFY year = max(year) OVER (PARTITION BY indicator_code)
+), firsts AS (
+  SELECT * FROM regional
+  QUALIFY row_number() OVER (PARTITION BY indicator_code, object_name ORDER BY row_seq) = 1
+)
+SELECT indicator_code,
+       row_number() OVER (PARTITION BY indicator_code ORDER BY indicator_value DESC, row_seq)::INTEGER AS position,
+       object_name, year, indicator_value, indicator_unit
+FROM firsts WHERE NOT isnan(indicator_value)
+QUALIFY position <= 10"""
+LATEST_YEAR_BY_INDICATOR_SQL = spec.LABELLED_OBSERVATIONS_SQL + """,
+ok AS (SELECT * FROM labelled WHERE value_status = 'ok' AND indicator_code IS NOT NULL),
+latest AS (SELECT indicator_code, max(year) AS latest_year FROM ok GROUP BY indicator_code)
+SELECT l.indicator_code, l.latest_year,
+       count(DISTINCT o.object_name) FILTER (WHERE o.object_level = 'Регион' AND o.year = l.latest_year)
+         AS regions_latest
+FROM latest l JOIN ok o USING (indicator_code)
+GROUP BY l.indicator_code, l.latest_year"""
+MEAN_PIVOT_BY_YEAR_SQL = _WAGES + "\n".join(
+    [
+        "SELECT object_name,",
+        ",\n".join(
+            f"  round_even(avg(indicator_value) FILTER (WHERE year = {y} AND NOT isnan(indicator_value)), 0)"
+            f' AS "{y}"'
+            for y in range(2015, 2026)
+        ),
+        "FROM slice WHERE object_name IS NOT NULL GROUP BY object_name",
+    ]
+)

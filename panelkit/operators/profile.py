@@ -257,3 +257,63 @@ def territory_coverage(labelled: DataFrame) -> DataFrame:
             "year_max",
         )
     )
+
+
+# DuckDB statements of the results above, used by the tests as independent oracles.
+_VALID = "value_status = 'ok' AND NOT isnan(indicator_value)"
+DATASET_PROFILE_SQL = spec.LABELLED_OBSERVATIONS_SQL + f"""
+SELECT count(*) AS total_rows,
+       count(DISTINCT indicator_code) AS total_indicators,
+       count(DISTINCT object_name) FILTER (WHERE object_level = 'Регион') AS total_regions,
+       count(DISTINCT section) AS total_sections,
+       min(year) AS year_min, max(year) AS year_max,
+       count(DISTINCT source) AS source_count,
+       count(*) FILTER (WHERE value_status = 'ok') AS rows_ok,
+       count(*) FILTER (WHERE value_status = 'no_data') AS rows_no_data,
+       count(*) FILTER (WHERE value_status = 'hidden') AS rows_hidden,
+       min(indicator_value) FILTER (WHERE {_VALID}) AS valid_value_min,
+       max(indicator_value) FILTER (WHERE {_VALID}) AS valid_value_max,
+       avg(indicator_value) FILTER (WHERE {_VALID}) AS valid_value_mean
+FROM labelled"""
+DATASET_OVERVIEW_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE value_status = 'ok') AS valid_rows,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE value_status = 'ok')::DOUBLE / count(*) END AS valid_share,
+       min(year) AS year_min, max(year) AS year_max
+FROM labelled"""
+STATUS_DISTRIBUTION_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT value_status, count(*) AS rows,
+       row_number() OVER (ORDER BY count(*) DESC, value_status)::INTEGER AS position
+FROM labelled WHERE value_status IS NOT NULL GROUP BY value_status"""
+NULL_COUNTS_BY_COLUMN_SQL = spec.LABELLED_OBSERVATIONS_SQL + "\n UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + ("count(*) FILTER (WHERE isnan(indicator_value))" if c == "indicator_value" else "0::BIGINT")
+    + " AS nans FROM labelled"
+    for c in spec.PUBLISHED_COLUMNS
+)
+SOURCE_EDITION_PROFILE_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT source,
+       CAST(nullif(regexp_extract(source, '([0-9]{4})$', 1), '') AS INTEGER) AS edition_year,
+       count(*) AS rows,
+       count(*) FILTER (WHERE value_status = 'ok') AS rows_ok,
+       count(*) FILTER (WHERE value_status = 'no_data') AS rows_no_data,
+       count(*) FILTER (WHERE value_status = 'hidden') AS rows_hidden,
+       min(year) AS year_min, max(year) AS year_max,
+       count(DISTINCT indicator_code) AS indicators
+FROM labelled WHERE source IS NOT NULL GROUP BY source"""
+INDICATOR_COVERAGE_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT indicator_code, count(*) AS rows,
+       count(*) FILTER (WHERE value_status = 'ok') AS rows_ok,
+       count(DISTINCT object_name) FILTER (WHERE value_status = 'ok' AND object_level = 'Регион') AS regions,
+       count(DISTINCT year) FILTER (WHERE value_status = 'ok') AS years,
+       min(year) FILTER (WHERE value_status = 'ok') AS year_min,
+       max(year) FILTER (WHERE value_status = 'ok') AS year_max
+FROM labelled WHERE indicator_code IS NOT NULL GROUP BY indicator_code"""
+TERRITORY_COVERAGE_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT object_name, object_level, count(*) AS rows,
+       count(*) FILTER (WHERE value_status = 'ok') AS rows_ok,
+       count(*) FILTER (WHERE value_status = 'ok')::DOUBLE / count(*) AS ok_share,
+       count(DISTINCT indicator_code) FILTER (WHERE value_status = 'ok') AS indicators,
+       min(year) AS year_min, max(year) AS year_max
+FROM labelled WHERE object_name IS NOT NULL AND object_level IS NOT NULL
+GROUP BY object_name, object_level"""

@@ -41,7 +41,7 @@ def apply_release(observations: DataFrame, release: DataFrame, order_col: str =
     # their set is usually empty and is broadcast once its size is known.
     clashes = kept.select(order_col).join(new.select(order_col), on=order_col, how="left_semi")
     kept = kept.join(clashes, on=order_col, how="left_anti")
-    merged = kept.unionByName(new)
+    merged = kept.select(*raw_cols).unionByName(new)
     return merged.withColumn(spec.STATUS_COL, status_of("indicator_value"))
 
 
@@ -172,3 +172,48 @@ def latest_edition_values(labelled: DataFrame, order_col: str = spec.ORDER_COL)
         .agg(F.max_by(F.struct(order_col, "source", "indicator_value", "indicator_unit"), rank).alias("r"))
     )
     return picked.select(*key, "r.*")
+
+
+# DuckDB statements of the results above, used by the tests as independent oracles.
+_LABEL = """CASE WHEN indicator_value = -99999999 THEN 'no_data'
+              WHEN indicator_value = -77777777 THEN 'hidden'
+              WHEN indicator_value IS NOT NULL THEN 'ok' END"""
+APPLY_RELEASE_SQL = f"""
+WITH merged AS (
+  SELECT * FROM observations o
+  WHERE (o.source IS NULL OR o.source NOT IN (SELECT source FROM release_update WHERE source IS NOT NULL))
+    AND o.row_seq NOT IN (SELECT row_seq FROM release_update)
+  UNION ALL
+  SELECT * FROM release_update
+)
+SELECT *, {_LABEL} AS value_status FROM merged"""
+_IDENTITY = "source, indicator_code, subsection, object_name, object_level, object_oktmo, object_okato, year"
+_ID_COLS = _IDENTITY.split(", ")
+_ID_MATCH = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in _ID_COLS)
+RELEASE_DIFF_SQL = f"""
+WITH old AS (
+  SELECT {_IDENTITY}, count(*) AS n_old,
+         list_sort(list(indicator_value), 'ASC', 'NULLS FIRST') AS old_values
+  FROM observations
+  WHERE source IN (SELECT source FROM release_update WHERE source IS NOT NULL)
+  GROUP BY ALL
+), new AS (
+  SELECT {_IDENTITY}, count(*) AS n_new,
+         list_sort(list(indicator_value), 'ASC', 'NULLS FIRST') AS new_values
+  FROM release_update WHERE source IS NOT NULL
+  GROUP BY ALL
+)
+SELECT {", ".join(f"coalesce(o.{c}, n.{c}) AS {c}" for c in _ID_COLS)},
+       coalesce(n_old, 0) AS n_old, coalesce(n_new, 0) AS n_new,
+       coalesce(old_values, []::DOUBLE[]) AS old_values, coalesce(new_values, []::DOUBLE[]) AS new_values,
+       CASE WHEN n_old IS NULL THEN 'added' WHEN n_new IS NULL THEN 'withdrawn' ELSE 'restated' END AS change
+FROM old o FULL OUTER JOIN new n ON {_ID_MATCH}
+WHERE coalesce(old_values, []::DOUBLE[]) IS DISTINCT FROM coalesce(new_values, []::DOUBLE[])"""
+LATEST_EDITION_VALUES_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT indicator_code, subsection, object_name, object_level, object_oktmo, object_okato, year,
+       row_seq, source, indicator_value, indicator_unit
+FROM labelled WHERE value_status = 'ok' AND NOT isnan(indicator_value)
+QUALIFY row_number() OVER (
+  PARTITION BY indicator_code, subsection, object_name, object_level, object_oktmo, object_okato, year
+  ORDER BY coalesce(CAST(nullif(regexp_extract(source, '([0-9]{4})$', 1), '') AS INTEGER), -2147483648) DESC,
+           row_seq DESC) = 1"""

@@ -48,3 +48,15 @@ def known_units(df: DataFrame) -> DataFrame:
 def published_columns(df: DataFrame) -> DataFrame:
     """The fifteen published columns, in order (drops the load-order column)."""
     return df.select(*spec.PUBLISHED_COLUMNS)
+
+
+# DuckDB statements of the results above, used by the tests as independent oracles.
+LABEL_VALUE_STATUS_SQL = spec.LABELLED_OBSERVATIONS_SQL + "SELECT * FROM labelled"
+VALID_ROWS_SQL = spec.LABELLED_OBSERVATIONS_SQL + "SELECT * FROM labelled WHERE value_status = 'ok'"
+PREVIEW_TRUNCATE_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT * REPLACE (substring(indicator_name, 1, 60) AS indicator_name, substring(comment, 1, 40) AS comment)
+FROM labelled"""
+KNOWN_UNITS_SQL = """
+SELECT row_seq, indicator_code, indicator_name, section, indicator_unit
+FROM observations
+WHERE indicator_unit IS NOT NULL AND indicator_unit NOT IN ('ND', 'CD')"""

@@ -92,3 +92,14 @@ def stratified_sample(
     drawn = candidates.withColumn("_rn", F.row_number().over(per_stratum)).where(F.col("_rn") <= F.col("quota"))
     trim_key = uniform_key(seed, "trim", order_col)
     return drawn.orderBy(trim_key.asc(), F.col(order_col).asc()).limit(n).select(*columns)
+
+
+# DuckDB statement of the quotas, used by the tests as an independent oracle.
+STRATUM_QUOTAS_SQL = """
+WITH counts AS (
+  SELECT section, object_level, count(*) AS stratum_rows FROM observations GROUP BY section, object_level
+), total AS (SELECT count(*) AS n FROM observations)
+SELECT section, object_level, stratum_rows,
+       least(greatest(1, round_even(1000.0 * stratum_rows / n, 0)), stratum_rows)::BIGINT AS quota
+FROM counts, total
+WHERE section IS NOT NULL AND object_level IS NOT NULL"""

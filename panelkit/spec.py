@@ -98,3 +98,15 @@ YEAR_END_AT_LEAST = 2020
 # Sampling defaults.
 SAMPLE_SIZE = 1000
 SAMPLE_SEED = 42
+
+# DuckDB form of the labelling rule, as a CTE over the raw `observations` view; the
+# SQL statements beside the operators start from it to state their results independently.
+LABELLED_OBSERVATIONS_SQL = """
+WITH labelled AS (
+  SELECT *,
+         CASE WHEN indicator_value = -99999999 THEN 'no_data'
+              WHEN indicator_value = -77777777 THEN 'hidden'
+              WHEN indicator_value IS NOT NULL THEN 'ok' END AS value_status
+  FROM observations
+)
+"""

@@ -159,3 +159,26 @@ def drain(query: StreamingQuery, timeout_sec: float | None = None) -> None:
         query.awaitTermination(timeout_sec)
     if query.exception() is not None:
         raise query.exception()
+
+
+# DuckDB statements of the drained results, used by the tests as independent oracles.
+_RELEASE_LABELLED = """
+WITH labelled AS (
+  SELECT *,
+         CASE WHEN indicator_value = -99999999 THEN 'no_data'
+              WHEN indicator_value = -77777777 THEN 'hidden'
+              WHEN indicator_value IS NOT NULL THEN 'ok' END AS value_status
+  FROM release_update
+)
+"""
+STREAM_LABEL_APPEND_SQL = _RELEASE_LABELLED + "SELECT * FROM labelled"
+STREAM_STATUS_COUNTS_SQL = _RELEASE_LABELLED + """
+SELECT source, value_status, count(*) AS rows FROM labelled
+WHERE source IS NOT NULL AND value_status IS NOT NULL GROUP BY source, value_status"""
+STREAM_SECTION_COVERAGE_SQL = _RELEASE_LABELLED + """
+SELECT section,
+       count(indicator_code) AS row_count,
+       count(DISTINCT indicator_code) AS indicator_count,
+       min(year) AS year_min, max(year) AS year_max,
+       round_even(count(*) FILTER (WHERE value_status = 'ok')::DOUBLE / count(*) * 10000, 0) / 10000 AS pct_ok
+FROM labelled WHERE section IS NOT NULL GROUP BY section"""
