@@ -24,7 +24,7 @@ from panelkit.operators.dimensions import indicator_catalogue, section_coverage,
 from panelkit.operators.rows import preview_truncate, published_columns
 from panelkit.operators.sampling import stratified_sample
 from panelkit.sources.inventory import dataset_inventory
-from panelkit.sources.readers import read_labelled
+from panelkit.sources.readers import read_labelled, spread
 from panelkit.sources.sinks import write_csv, write_parquet
 
 PUBLISHED = {
@@ -52,12 +52,15 @@ def publish_labelled(
     csv_gzip: bool = True,
 ) -> dict[str, str]:
     """Write every output of the data set from labelled facts (with row_seq)."""
+    spark = labelled.sparkSession
     base = out_dir.rstrip("/")
     paths = published_paths(base)
-    facts = published_columns(labelled)
-    write_parquet(facts, paths["facts"], codec, level)
+    # Encoding the full facts is the heaviest step; an input that splits into fewer
+    # tasks than cores is spread first, and the CSV copy reads the written Parquet
+    # (already split into many files) instead of decoding the raw input again.
+    write_parquet(published_columns(spread(labelled)), paths["facts"], codec, level)
     if csv_gzip:
-        write_csv(facts, f"{base}/facts.csv.gz", gzip=True)
+        write_csv(spark.read.parquet(paths["facts"]), f"{base}/facts.csv.gz", gzip=True)
 
     tables = {
         "catalogue": indicator_catalogue(labelled).orderBy(F.col("indicator_code").asc_nulls_last()),
@@ -68,12 +71,13 @@ def publish_labelled(
     }
     for name, table in tables.items():
         write_parquet(table, paths[name], codec, level)
-        write_csv(table, f"{base}/{name}.csv")
+        # The CSV copy reads the small written table rather than the facts again.
+        write_csv(spark.read.parquet(paths[name]), f"{base}/{name}.csv")
 
     sample = published_columns(stratified_sample(labelled, sample_n, seed))
     write_parquet(sample, paths["sample"], codec, level)
     # The sample is read back once written, so the CSV copies match it exactly.
-    written = labelled.sparkSession.read.parquet(paths["sample"])
+    written = spark.read.parquet(paths["sample"])
     write_csv(written, f"{base}/sample.csv")
     write_csv(preview_truncate(written), f"{base}/preview.csv")
     return paths

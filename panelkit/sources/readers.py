@@ -39,6 +39,22 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, spec.RAW_SCHEMA)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None, key: str = spec.ORDER_COL) -> DataFrame:
+    """Spread a scan that splits into fewer tasks than the cluster has cores.
+
+    A Parquet file with one large row group is read by a single task, which then
+    does all the decoding, hashing and encoding alone.  Such a scan is hash
+    partitioned on the load sequence into `min_partitions` parts (default: the
+    cluster's parallelism).  Large inputs already split into many more tasks than
+    cores, so for them nothing changes and no shuffle is added.  Column pruning and
+    filters still reach the scan through the repartition.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
     """Raw observations with the value_status label appended."""
     return label(read_observations(spark, path))
