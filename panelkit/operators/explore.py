@@ -52,9 +52,13 @@ def _positions(df: DataFrame, order, k: int, columns) -> DataFrame:
 
 
 def _in_latest_year(per_year: DataFrame) -> DataFrame:
-    """Rows of a per-year pre-aggregate that belong to its largest year."""
-    latest = per_year.agg(F.max("year").alias("year")).where(F.col("year").isNotNull())
-    return per_year.join(F.broadcast(latest), on="year", how="left_semi")
+    """Rows of a per-year pre-aggregate that belong to its largest year.
+
+    The pre-aggregate holds at most years x territories (or years x k) rows, so
+    the maximum is taken over it in one window instead of scanning the slice again.
+    """
+    latest = F.max("year").over(Window.partitionBy())
+    return per_year.withColumn("_latest", latest).where(F.col("year") == F.col("_latest")).drop("_latest")
 
 
 def top_latest_first_row(slice_df: DataFrame, k: int = 10) -> DataFrame:
