@@ -48,6 +48,7 @@ from panelkit.operators.profile import (
     indicator_coverage,
     null_counts_by_column,
     profile_metrics,
+    series_year_gaps,
     source_edition_profile,
     status_distribution,
     territory_coverage,

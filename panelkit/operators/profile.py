@@ -259,6 +259,34 @@ def territory_coverage(labelled: DataFrame) -> DataFrame:
     )
 
 
+def series_year_gaps(labelled: DataFrame) -> DataFrame:
+    """Series whose span of years with valid data has holes, and which years are missing.
+
+    A series is an indicator breakdown for one territory (all four territory
+    columns), nulls equal.  Valid means an ok, non-NaN value.  Years are first made
+    distinct per series by a partial aggregation, so each list holds at most the
+    span of years, whatever the number of rows.
+    """
+    series = list(spec.SERIES_COLUMNS)
+    years = (
+        labelled.where(is_ok() & ~is_nan("indicator_value") & F.col("indicator_code").isNotNull())
+        .select(*series, "year")
+        .distinct()
+    )
+    spans = years.groupBy(*series).agg(
+        F.min("year").alias("year_min"),
+        F.max("year").alias("year_max"),
+        F.count(F.lit(1)).alias("years_with_data"),
+        F.collect_list("year").alias("_years"),
+    )
+    return spans.where(F.col("year_max") - F.col("year_min") + 1 > F.col("years_with_data")).select(
+        *series,
+        "year_min",
+        "year_max",
+        "years_with_data",
+        F.array_sort(F.array_except(F.sequence("year_min", "year_max"), "_years")).alias("missing_years"),
+    )
+
 # DuckDB statements of the results above, used by the tests as independent oracles.
 _VALID = "value_status = 'ok' AND NOT isnan(indicator_value)"
 DATASET_PROFILE_SQL = spec.LABELLED_OBSERVATIONS_SQL + f"""
@@ -317,3 +345,16 @@ SELECT object_name, object_level, count(*) AS rows,
        min(year) AS year_min, max(year) AS year_max
 FROM labelled WHERE object_name IS NOT NULL AND object_level IS NOT NULL
 GROUP BY object_name, object_level"""
+SERIES_YEAR_GAPS_SQL = spec.LABELLED_OBSERVATIONS_SQL + """,
+years AS (
+  SELECT DISTINCT indicator_code, subsection, object_name, object_level, object_oktmo, object_okato, year
+  FROM labelled WHERE value_status = 'ok' AND NOT isnan(indicator_value) AND indicator_code IS NOT NULL
+), spans AS (
+  SELECT indicator_code, subsection, object_name, object_level, object_oktmo, object_okato,
+         min(year) AS year_min, max(year) AS year_max, count(*) AS years_with_data, list(year) AS ys
+  FROM years GROUP BY ALL
+)
+SELECT indicator_code, subsection, object_name, object_level, object_oktmo, object_okato,
+       year_min, year_max, years_with_data,
+       list_sort(list_filter(range(year_min, year_max + 1), lambda y: NOT list_contains(ys, y)))::INTEGER[] AS missing_years
+FROM spans WHERE year_max - year_min + 1 > years_with_data"""

@@ -59,6 +59,11 @@ def run_read_observations(spark, data_dir):
     return observations(spark, data_dir)
 
 
+def run_scan_parquet(spark, data_dir):
+    """The observations table with the schema stored in its Parquet footer."""
+    return spark.read.parquet(table_path(data_dir, "observations"))
+
+
 def run_scan_full_or_sample(spark, data_dir):
     """Full observations if present, else the first stored sample; `read_from` says which."""
     df, path = scan_full_or_sample(
@@ -209,6 +214,10 @@ def run_territory_coverage(spark, data_dir):
     return op.territory_coverage(labelled(spark, data_dir))
 
 
+def run_series_year_gaps(spark, data_dir):
+    return op.series_year_gaps(labelled(spark, data_dir))
+
+
 def run_approx_value_quantiles(spark, data_dir):
     return op.approx_value_quantiles(labelled(spark, data_dir))
 

@@ -32,6 +32,7 @@ CASES = {
     "source_edition_profile": (runs.run_source_edition_profile, profile.SOURCE_EDITION_PROFILE_SQL),
     "indicator_coverage": (runs.run_indicator_coverage, profile.INDICATOR_COVERAGE_SQL),
     "territory_coverage": (runs.run_territory_coverage, profile.TERRITORY_COVERAGE_SQL),
+    "series_year_gaps": (runs.run_series_year_gaps, profile.SERIES_YEAR_GAPS_SQL),
     "indicator_slice": (runs.run_indicator_slice, explore.INDICATOR_SLICE_SQL),
     "latest_year_rows": (runs.run_latest_year_rows, explore.LATEST_YEAR_ROWS_SQL),
     "top_latest_first_row": (runs.run_top_latest_first_row, explore.TOP_LATEST_FIRST_ROW_SQL),
