@@ -101,3 +101,25 @@ def publish_dataset(
     labelled = read_labelled(spark, observations_path)
     paths = publish_labelled(labelled, out_dir, sample_n, seed, codec, level, csv_gzip)
     return dataset_inventory(spark, paths).select("dataset", "rows", "columns")
+
+
+def publish_merged_release(merged: DataFrame, out_dir: str, codec: str = "zstd", level: int | None = 3) -> str:
+    """Write merged facts (from `apply_release`) and rebuild the reference tables from them.
+
+    The merged facts keep their load sequence, so later catalogue rebuilds still
+    know which row came first.  Catalogue, objects and sections are derived from the
+    written facts, so a rerun after a stop rebuilds the same tables.  Returns the
+    path of the written facts.
+    """
+    spark = merged.sparkSession
+    base = out_dir.rstrip("/")
+    facts_path = write_parquet(merged, f"{base}/facts.parquet", codec, level)
+    facts = spark.read.schema(spec.LABELLED_SCHEMA).parquet(facts_path)
+    tables = {
+        "catalogue": indicator_catalogue(facts),
+        "objects": territory_reference(facts),
+        "sections": section_coverage(facts),
+    }
+    for name, table in tables.items():
+        write_parquet(table, f"{base}/{name}.parquet", codec, level)
+    return facts_path

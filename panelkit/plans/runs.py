@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelkit import spec
 from panelkit import operators as op
 from panelkit.plans.analyses import analysis_sizes, standard_analyses
-from panelkit.plans.publish import publish_dataset, publish_labelled, published_paths
+from panelkit.plans.publish import publish_dataset, publish_merged_release, published_paths
 from panelkit.plans.validate import validate_dataset, validate_facts, validate_sample
 from panelkit.sources.inventory import dataset_inventory
 from panelkit.sources.readers import (
@@ -371,12 +371,10 @@ def run_unit_conflicts(spark, data_dir):
 
 
 def run_apply_release(spark, data_dir):
-    """Merge the release, publish the merged data set, and return the merged facts read back."""
-    out = new_run_dir(spark, "apply_release")
-    facts = write_parquet(merged(spark, data_dir), out + "/merged_facts.parquet")
-    back = spark.read.schema(spec.LABELLED_SCHEMA).parquet(facts)
-    publish_labelled(back, out + "/published", csv_gzip=False)
-    return back
+    """Merge the release, write the merged facts and rebuild the reference tables;
+    return the merged facts as read back."""
+    facts = publish_merged_release(merged(spark, data_dir), new_run_dir(spark, "apply_release"))
+    return spark.read.schema(spec.LABELLED_SCHEMA).parquet(facts)
 
 
 def run_release_comparison(spark, data_dir):

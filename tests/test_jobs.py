@@ -175,3 +175,22 @@ def test_single_file_streams(spark, scratch):
     path = table_path(_dir(), "release_update")
     drain(stream_label_append(read_release_stream(spark, path), os.path.join(scratch, "t"), os.path.join(scratch, "c")))
     assert spark.read.parquet(os.path.join(scratch, "t")).count() == read_observations(spark, path).count()
+
+
+def test_merged_release_is_written_with_rebuilt_reference_tables(spark, scratch):
+    from panelkit.plans.publish import publish_merged_release
+
+    obs = read_observations(spark, table_path(_dir(), "observations"))
+    rel = read_observations(spark, table_path(_dir(), "release_update"))
+    merged = op.apply_release(obs, rel)
+    path = publish_merged_release(merged, scratch)
+    back = spark.read.schema(spec.LABELLED_SCHEMA).parquet(path)
+    rows = back.count()
+    assert rows == merged.count() == back.select("row_seq").distinct().count()
+    cat = spark.read.parquet(os.path.join(scratch, "catalogue.parquet"))
+    assert sorted(map(tuple, cat.collect()), key=repr) == sorted(
+        map(tuple, op.indicator_catalogue(merged).collect()), key=repr
+    )
+    # Publishing the same merge again gives the same facts.
+    publish_merged_release(op.apply_release(obs, rel), scratch)
+    assert spark.read.parquet(path).count() == rows
