@@ -61,6 +61,7 @@ from panelkit.operators.release import (
     release_catalogue_diff,
     release_comparison,
     release_diff,
+    release_quality_diff,
 )
 from panelkit.operators.rows import known_units, label_value_status, preview_truncate, published_columns, valid_rows
 from panelkit.operators.sampling import stratified_sample, stratum_quotas

@@ -16,6 +16,7 @@ from panelkit import spec
 from panelkit.functions import edition_year, is_nan, is_ok, status_of
 from panelkit.operators.dimensions import indicator_catalogue
 from panelkit.operators.profile import PROFILE_METRICS, dataset_profile
+from panelkit.operators.quality import quality_report
 
 # An observation's identity inside an edition; nulls equal nulls, text exact.
 RELEASE_IDENTITY = ("source",) + spec.NATURAL_KEY[:2] + spec.TERRITORY_COLUMNS + ("year",)
@@ -174,6 +175,39 @@ def latest_edition_values(labelled: DataFrame, order_col: str = spec.ORDER_COL)
     return picked.select(*key, "r.*")
 
 
+def release_quality_diff(before: DataFrame, after: DataFrame, **check_params) -> DataFrame:
+    """The seven quality checks of the facts before and after a merge, side by side.
+
+    `before` and `after` are published facts (labelled, without row_seq).  One row
+    per check position, with both outcomes and whether status or metric changed
+    (two null metrics count as equal), so a reviewer sees what a release breaks.
+    """
+    b = quality_report(before, **check_params).select(
+        "position",
+        F.col("name").alias("name_before"),
+        F.col("status").alias("status_before"),
+        F.col("metric").alias("metric_before"),
+    )
+    a = quality_report(after, **check_params).select(
+        "position",
+        F.col("name").alias("name_after"),
+        F.col("status").alias("status_after"),
+        F.col("metric").alias("metric_after"),
+    )
+    changed = ~(F.col("status_before").eqNullSafe(F.col("status_after"))) | ~(
+        F.col("metric_before").eqNullSafe(F.col("metric_after"))
+    )
+    return b.join(a, on="position").select(
+        "position",
+        "name_before",
+        "name_after",
+        "status_before",
+        "status_after",
+        "metric_before",
+        "metric_after",
+        changed.alias("changed"),
+    )
+
 # DuckDB statements of the results above, used by the tests as independent oracles.
 _LABEL = """CASE WHEN indicator_value = -99999999 THEN 'no_data'
               WHEN indicator_value = -77777777 THEN 'hidden'

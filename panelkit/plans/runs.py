@@ -381,6 +381,12 @@ def run_release_comparison(spark, data_dir):
     return op.release_comparison(labelled(spark, data_dir), merged(spark, data_dir))
 
 
+def run_release_quality_diff(spark, data_dir):
+    return op.release_quality_diff(
+        op.published_columns(labelled(spark, data_dir)), op.published_columns(merged(spark, data_dir))
+    )
+
+
 def run_release_diff(spark, data_dir):
     return op.release_diff(observations(spark, data_dir), release_rows(spark, data_dir))
 
