@@ -454,7 +454,7 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 def test_release_quality_diff_flags_changed_checks(spark):
     before = op.published_columns(labelled(spark, [{"year": 2001}, {"year": 2020, "object_oktmo": "2"}]))
-    after = op.published_columns(labelled(spark, [{"year": 2001}, {"year": 2020}]))
+    after = op.published_columns(labelled(spark, [{"year": 2020}, {"year": 2020}]))
     got = {r.position: r for r in op.release_quality_diff(before, after).collect()}
     assert len(got) == 7
     assert got[6].status_before == "ok" and got[6].status_after == "warn" and got[6].changed
