@@ -21,6 +21,8 @@ _TWO_POW_53 = float(2**53)
 # Safety margin of the candidate bound, in standard deviations of the candidate count.
 _MARGIN_SIGMAS = 6.0
 _MARGIN_ROWS = 10.0
+# Rows a ranking task should hold at most: keys are split into this many per bucket.
+_ROWS_PER_BUCKET = 100_000
 
 
 def uniform_key(seed: int, salt: str = "", order_col: str = spec.ORDER_COL) -> Column:
@@ -29,6 +31,36 @@ def uniform_key(seed: int, salt: str = "", order_col: str = spec.ORDER_COL) -> C
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)
 
 
+def smallest_per_group(
+    df: DataFrame, groups: list[str], key: str, tie: str, limit: Column, expected_rows: int
+) -> DataFrame:
+    """Rows with the `limit` smallest (key, tie) per group, exactly, without sorting a whole group.
+
+    `key` is uniform in [0, 1), so splitting it into equal-width buckets spreads a
+    group evenly.  Rows per (group, bucket) are counted, each bucket learns how
+    many rows of its group come before it, and rows are ranked only inside their
+    (group, bucket).  `expected_rows` (the most rows one group may hand to the
+    ranking) sets the number of buckets so that no ranking task holds more than
+    about `_ROWS_PER_BUCKET` rows; for small draws there is a single bucket.
+    """
+    buckets = max(1, -(-int(expected_rows) // _ROWS_PER_BUCKET))
+    bucket = F.least(F.floor(F.col(key) * F.lit(float(buckets))).cast("int"), F.lit(buckets - 1))
+    with_limit = df.withColumn("_bucket", bucket).withColumn("_limit", limit)
+    counts = with_limit.groupBy(*groups, "_bucket", "_limit").agg(F.count(F.lit(1)).alias("_n"))
+    # The offset window runs over the small (group, bucket) count table only.
+    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .where(F.col("_before") < F.col("_limit"))
+        .select(*groups, "_bucket", "_before")
+    )
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(F.col(key).asc(), F.col(tie).asc())
+    ranked = with_limit.join(offsets, on=[*groups, "_bucket"]).withColumn(
+        "_rank", F.col("_before") + F.row_number().over(inside)
+    )
+    return ranked.where(F.col("_rank") <= F.col("_limit")).drop("_bucket", "_limit", "_before", "_rank")
+
+
 def stratum_quotas(labelled: DataFrame, n: int = spec.SAMPLE_SIZE, strata=spec.STRATA) -> DataFrame:
     """Rows and quota per stratum (a distinct pair of non-null section and level).
 
@@ -88,10 +120,17 @@ def stratified_sample(
             extra, allowMissingColumns=True
         )
 
-    per_stratum = Window.partitionBy(*strata).orderBy(F.col("_u").asc(), F.col(order_col).asc())
-    drawn = candidates.withColumn("_rn", F.row_number().over(per_stratum)).where(F.col("_rn") <= F.col("quota"))
-    trim_key = uniform_key(seed, "trim", order_col)
-    return drawn.orderBy(trim_key.asc(), F.col(order_col).asc()).limit(n).select(*columns)
+    # The largest stratum hands at most about n rows (its quota) to the ranking.
+    drawn = smallest_per_group(candidates, strata, "_u", order_col, F.col("quota"), n)
+    trimmed = smallest_per_group(
+        drawn.withColumn("_t", uniform_key(seed, "trim", order_col)).withColumn("_all", F.lit(0)),
+        ["_all"],
+        "_t",
+        order_col,
+        F.lit(n),
+        n,
+    )
+    return trimmed.select(*columns)
 
 
 # DuckDB statement of the quotas, used by the tests as an independent oracle.

@@ -459,3 +459,22 @@ def test_release_quality_diff_flags_changed_checks(spark):
     assert len(got) == 7
     assert got[6].status_before == "ok" and got[6].status_after == "warn" and got[6].changed
     assert not got[1].changed and got[1].name_before == got[1].name_after == "Schema"
+
+
+def test_bucketed_ranking_equals_a_full_sort(spark):
+    from panelkit.operators import sampling
+
+    rows = [{"section": f"S{i % 3}"} for i in range(2000)]
+    df = labelled(spark, rows).withColumn("_u", sampling.uniform_key(5))
+    sampling_rows = sampling._ROWS_PER_BUCKET
+    try:
+        sampling._ROWS_PER_BUCKET = 37
+        got = sampling.smallest_per_group(df, ["section"], "_u", "row_seq", F.lit(150), 700)
+        ids = sorted(r.row_seq for r in got.collect())
+    finally:
+        sampling._ROWS_PER_BUCKET = sampling_rows
+    expected = []
+    for s in ("S0", "S1", "S2"):
+        part = sorted((r._u, r.row_seq) for r in df.where(F.col("section") == s).collect())
+        expected += [rs for _, rs in part[:150]]
+    assert ids == sorted(expected)
