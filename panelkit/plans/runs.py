@@ -16,6 +16,7 @@ from panelkit import spec
 from panelkit import operators as op
 from panelkit.plans.analyses import analysis_sizes, standard_analyses
 from panelkit.plans.publish import publish_dataset, publish_merged_release, published_paths
+from panelkit.plans.search import answer_search_requests
 from panelkit.plans.validate import validate_dataset, validate_facts, validate_sample
 from panelkit.sources.inventory import dataset_inventory
 from panelkit.sources.readers import (
@@ -325,8 +326,10 @@ def run_search_catalogue(spark, data_dir):
 
 
 def run_search_catalogue_batch(spark, data_dir):
+    """Answer every stored request; rejected ones are written with their reason beside the answers."""
     requests = read_search_requests(spark, table_path(data_dir, "search_requests"))
-    return op.search_catalogue_batch(op.indicator_catalogue(observations(spark, data_dir)), requests)
+    catalogue = op.indicator_catalogue(observations(spark, data_dir))
+    return answer_search_requests(catalogue, requests, new_run_dir(spark, "search_requests"))
 
 
 def run_standard_analyses(spark, data_dir):

@@ -194,3 +194,20 @@ def test_merged_release_is_written_with_rebuilt_reference_tables(spark, scratch)
     # Publishing the same merge again gives the same facts.
     publish_merged_release(op.apply_release(obs, rel), scratch)
     assert spark.read.parquet(path).count() == rows
+
+
+def test_search_job_writes_answers_and_rejections(spark, scratch):
+    from panelkit.plans.search import answer_search_requests
+
+    cat = spark.createDataFrame(
+        [("01", "Зарплата", "Труд", "рубль")],
+        "indicator_code string, indicator_name string, section string, primary_unit string",
+    )
+    reqs = spark.createDataFrame(
+        [(1, "зарп", None), (2, "(bad", "indicator_name"), (3, "x", " section")],
+        "request_id bigint, query string, field string",
+    )
+    answers = answer_search_requests(cat, reqs, scratch)
+    assert [r.request_id for r in answers.collect()] == [1]
+    rejected = {r.request_id: r.reason for r in spark.read.parquet(os.path.join(scratch, "rejected.parquet")).collect()}
+    assert set(rejected) == {2, 3} and all(rejected.values())
