@@ -166,28 +166,38 @@ def section_year_status(labelled: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the results above, used by the tests as independent oracles.
-PRIMARY_UNIT_SQL = """
+def primary_unit_sql(relation: str) -> str:
+    """Most frequent real unit per code over a relation with the raw columns."""
+    return f"""
 SELECT indicator_code, indicator_unit AS primary_unit FROM (
   SELECT indicator_code, indicator_unit,
          row_number() OVER (PARTITION BY indicator_code ORDER BY count(*) DESC, indicator_unit) AS rn
-  FROM observations
+  FROM {relation}
   WHERE indicator_code IS NOT NULL AND indicator_unit IS NOT NULL AND indicator_unit NOT IN ('ND', 'CD')
   GROUP BY indicator_code, indicator_unit
 ) WHERE rn = 1"""
+
+
+def catalogue_sql(relation: str) -> str:
+    """The indicator catalogue over a relation with row_seq and the raw columns."""
+    return f"""
+WITH firsts AS (
+  SELECT indicator_code, indicator_name, section FROM {relation}
+  QUALIFY row_number() OVER (PARTITION BY indicator_code ORDER BY row_seq) = 1
+), units AS ({primary_unit_sql(relation)})
+SELECT f.indicator_code, f.indicator_name, f.section,
+       CASE WHEN f.indicator_code IS NOT NULL THEN u.primary_unit END AS primary_unit
+FROM firsts f LEFT JOIN units u ON f.indicator_code = u.indicator_code"""
+
+
+PRIMARY_UNIT_SQL = primary_unit_sql("observations")
 ATTACH_PRIMARY_UNIT_SQL = spec.LABELLED_OBSERVATIONS_SQL + """,
 units AS (""" + PRIMARY_UNIT_SQL + """)
 SELECT l.*, u.primary_unit FROM labelled l LEFT JOIN units u USING (indicator_code)"""
 FIRST_ROW_PER_CODE_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
 SELECT * FROM labelled
 QUALIFY row_number() OVER (PARTITION BY indicator_code ORDER BY row_seq) = 1"""
-INDICATOR_CATALOGUE_SQL = """
-WITH firsts AS (
-  SELECT indicator_code, indicator_name, section FROM observations
-  QUALIFY row_number() OVER (PARTITION BY indicator_code ORDER BY row_seq) = 1
-), units AS (""" + PRIMARY_UNIT_SQL + """)
-SELECT f.indicator_code, f.indicator_name, f.section,
-       CASE WHEN f.indicator_code IS NOT NULL THEN u.primary_unit END AS primary_unit
-FROM firsts f LEFT JOIN units u ON f.indicator_code = u.indicator_code"""
+INDICATOR_CATALOGUE_SQL = catalogue_sql("observations")
 TERRITORY_REFERENCE_SQL = """
 SELECT DISTINCT object_name, object_level, object_oktmo, object_okato FROM observations"""
 SECTION_COVERAGE_SQL = spec.LABELLED_OBSERVATIONS_SQL + """

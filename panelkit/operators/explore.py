@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions import contains_all, is_nan, is_ok, nan_last_desc, nan_to_null, round_half_even
+from panelkit.operators.dimensions import catalogue_sql as _catalogue_sql
 
 SEARCH_FIELDS = ("indicator_name", "section", "indicator_code", "primary_unit")
 # Case-insensitive by Unicode rules (Ё matches ё), with Unicode \w and \d.
@@ -375,3 +376,6 @@ MEAN_PIVOT_BY_YEAR_SQL = _WAGES + "\n".join(
         "FROM slice WHERE object_name IS NOT NULL GROUP BY object_name",
     ]
 )
+SEARCH_CATALOGUE_SQL = """
+SELECT * FROM (""" + _catalogue_sql("observations") + """)
+WHERE regexp_matches(indicator_name, '(?i)заработная плата')"""

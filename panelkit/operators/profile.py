@@ -289,7 +289,9 @@ def series_year_gaps(labelled: DataFrame) -> DataFrame:
 
 # DuckDB statements of the results above, used by the tests as independent oracles.
 _VALID = "value_status = 'ok' AND NOT isnan(indicator_value)"
-DATASET_PROFILE_SQL = spec.LABELLED_OBSERVATIONS_SQL + f"""
+def profile_sql(relation: str) -> str:
+    """The thirteen headline metrics over a labelled relation."""
+    return f"""
 SELECT count(*) AS total_rows,
        count(DISTINCT indicator_code) AS total_indicators,
        count(DISTINCT object_name) FILTER (WHERE object_level = 'Регион') AS total_regions,
@@ -302,7 +304,10 @@ SELECT count(*) AS total_rows,
        min(indicator_value) FILTER (WHERE {_VALID}) AS valid_value_min,
        max(indicator_value) FILTER (WHERE {_VALID}) AS valid_value_max,
        avg(indicator_value) FILTER (WHERE {_VALID}) AS valid_value_mean
-FROM labelled"""
+FROM {relation}"""
+
+
+DATASET_PROFILE_SQL = spec.LABELLED_OBSERVATIONS_SQL + profile_sql("labelled")
 DATASET_OVERVIEW_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
 SELECT count(*) AS total_rows,
        count(*) FILTER (WHERE value_status = 'ok') AS valid_rows,

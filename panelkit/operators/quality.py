@@ -283,3 +283,44 @@ def quality_gate(report: DataFrame, fail_on_warn: bool = False, ignore_warn=())
     )
     passed = (F.col("n_fail") == 0) & (F.lit(not fail_on_warn) | (F.col("n_warn") == 0))
     return gate.withColumn("passed", passed)
+
+
+# DuckDB statement of the verdict, used by the tests as an independent oracle.
+def gate_sql(relation: str) -> str:
+    """The verdict of the seven checks (default thresholds) over a labelled relation."""
+    nulls = " + ".join(
+        f"count(*) FILTER (WHERE {c} IS NULL)" for c in spec.PUBLISHED_COLUMNS if c != "indicator_value"
+    )
+    return f"""
+, stats AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE value_status = 'ok') AS n_ok,
+         count(*) FILTER (WHERE value_status IS NULL OR value_status NOT IN ('ok', 'no_data', 'hidden')) AS n_unknown,
+         count(*) FILTER (WHERE value_status = 'ok' AND indicator_value IN (-99999999, -77777777)) AS n_leak,
+         min(year) AS year_min, max(year) AS year_max,
+         {nulls} AS n_nulls
+  FROM {relation}
+), dup AS (
+  SELECT coalesce(sum(c) FILTER (WHERE c > 1), 0) AS n_dup
+  FROM (SELECT count(*) AS c FROM {relation} GROUP BY indicator_code, subsection, object_oktmo, year)
+), statuses AS (
+  SELECT unnest([
+    'ok',
+    CASE WHEN n < 1900000 THEN 'warn' ELSE 'ok' END,
+    CASE WHEN n_unknown > 0 THEN 'fail' WHEN n > 0 AND n_ok::DOUBLE / n < 0.8 THEN 'warn' ELSE 'ok' END,
+    CASE WHEN n = 0 THEN 'fail' WHEN year_min > 2001 OR year_max < 2020 THEN 'warn' ELSE 'ok' END,
+    CASE WHEN n_leak > 0 THEN 'fail' ELSE 'ok' END,
+    CASE WHEN n_dup > 0 THEN 'warn' ELSE 'ok' END,
+    CASE WHEN n_nulls > 0 THEN 'warn' ELSE 'ok' END
+  ]) AS status
+  FROM stats, dup
+)
+SELECT count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       count(*) FILTER (WHERE status = 'warn') AS n_warn,
+       0::BIGINT AS n_ignored,
+       count(*) FILTER (WHERE status = 'fail') AS n_fail,
+       count(*) FILTER (WHERE status = 'fail') = 0 AS passed
+FROM statuses"""
+
+
+QUALITY_GATE_SQL = spec.LABELLED_OBSERVATIONS_SQL + gate_sql("labelled")

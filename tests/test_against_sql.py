@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from panelkit.operators import conflicts, dimensions, explore, profile, release, rows, sampling
+from panelkit.operators import conflicts, dimensions, explore, profile, quality, release, rows, sampling
 from panelkit.plans import runs
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -52,6 +52,12 @@ CASES = {
     "apply_release": (runs.merged, release.APPLY_RELEASE_SQL),
     "release_diff": (runs.run_release_diff, release.RELEASE_DIFF_SQL),
     "latest_edition_values": (runs.run_latest_edition_values, release.LATEST_EDITION_VALUES_SQL),
+    "release_comparison": (runs.run_release_comparison, release.RELEASE_COMPARISON_SQL),
+    "release_catalogue_diff": (runs.run_release_catalogue_diff, release.RELEASE_CATALOGUE_DIFF_SQL),
+    "validate_release": (runs.run_validate_release, release.VALIDATE_RELEASE_SQL),
+    "quality_gate": (runs.run_quality_gate, quality.QUALITY_GATE_SQL),
+    "validate_dataset": (runs.run_validate_dataset, quality.QUALITY_GATE_SQL),
+    "search_catalogue": (runs.run_search_catalogue, explore.SEARCH_CATALOGUE_SQL),
 }
 
 
