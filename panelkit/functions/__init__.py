@@ -6,6 +6,7 @@ from panelkit.functions.expressions import (
     edition_year,
     is_nan,
     is_ok,
+    key_hash,
     known_unit,
     nan_last_desc,
     nan_to_null,
@@ -23,6 +24,7 @@ __all__ = [
     "edition_year",
     "is_nan",
     "is_ok",
+    "key_hash",
     "known_unit",
     "nan_last_desc",
     "nan_to_null",

@@ -109,3 +109,16 @@ def nan_last_desc(value: str = "indicator_value") -> list[Column]:
     sort; the NaN flag goes first to push those rows to the end.
     """
     return [is_nan(value).asc(), F.col(value).desc_nulls_last()]
+
+
+def key_hash(*columns: str) -> Column:
+    """A 64-bit hash of key columns in which a null differs from every value.
+
+    Grouping by this hash first, then by the columns themselves, keeps groups
+    exact while letting a sort-based aggregation compare one long instead of
+    several strings for almost every pair of rows.
+    """
+    parts = []
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.xxhash64(*parts)

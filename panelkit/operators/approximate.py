@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit import spec
-from panelkit.functions import is_nan, is_ok
+from panelkit.functions import is_nan, is_ok, key_hash
 from panelkit.operators.profile import HLL_LG_CONFIG_K
 
 # Quantile sketch accuracy: the rank error is at most n / accuracy.
@@ -41,10 +41,7 @@ def approx_value_quantiles(labelled: DataFrame, accuracy: int = QUANTILE_ACCURAC
 
 def series_hash(columns=spec.SERIES_COLUMNS):
     """A 64-bit hash of a series' columns in which a null differs from any value."""
-    parts = []
-    for c in columns:
-        parts += [F.col(c), F.col(c).isNull()]
-    return F.xxhash64(*parts)
+    return key_hash(*columns)
 
 
 def approx_distinct_series(df: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit import spec
-from panelkit.functions import count_where, is_ok, known_unit, percent_text, round_half_even, year_span
+from panelkit.functions import count_where, is_ok, key_hash, known_unit, percent_text, round_half_even, year_span
 
 
 def primary_unit(df: DataFrame) -> DataFrame:
@@ -43,11 +43,12 @@ def first_row_per_key(df: DataFrame, keys=("indicator_code",), order_col: str =
     """The first whole row, in load order, for each value of the key.
 
     Nulls in key columns form one group.  `min_by` on a struct takes every column
-    from the same row, and is computed partially before the shuffle.
+    from the same row, and is computed partially before the shuffle; a leading
+    hash of the key speeds up the sort-based aggregation (see `key_hash`).
     """
     keys = list(keys)
     first = F.min_by(F.struct(*df.columns), F.col(order_col)).alias("_first")
-    return df.groupBy(*keys).agg(first).select("_first.*")
+    return df.withColumn("_key", key_hash(*keys)).groupBy("_key", *keys).agg(first).select("_first.*")
 
 
 def indicator_catalogue(df: DataFrame, order_col: str = spec.ORDER_COL) -> DataFrame:

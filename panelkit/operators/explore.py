@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit import spec
-from panelkit.functions import contains_all, is_nan, is_ok, nan_last_desc, nan_to_null, round_half_even
+from panelkit.functions import contains_all, is_nan, is_ok, key_hash, nan_last_desc, nan_to_null, round_half_even
 from panelkit.operators.dimensions import catalogue_sql as _catalogue_sql
 
 SEARCH_FIELDS = ("indicator_name", "section", "indicator_code", "primary_unit")
@@ -187,8 +187,11 @@ def top_latest_every_indicator(labelled: DataFrame, k: int = 10, level: str = sp
     rows = labelled.where(
         is_ok() & (F.col("object_level") == F.lit(level)) & F.col("indicator_code").isNotNull()
     )
-    firsts = rows.groupBy("indicator_code", "year", "object_name").agg(
-        F.min_by(F.struct("row_seq", "indicator_value", "indicator_unit"), F.col("row_seq")).alias("r")
+    firsts = (
+        rows.withColumn("_key", key_hash("indicator_code", "year", "object_name"))
+        .groupBy("_key", "indicator_code", "year", "object_name")
+        .agg(F.min_by(F.struct("row_seq", "indicator_value", "indicator_unit"), F.col("row_seq")).alias("r"))
+        .drop("_key")
     )
     latest = firsts.withColumn("_latest", F.max("year").over(Window.partitionBy("indicator_code")))
     ranked = (

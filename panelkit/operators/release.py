@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit import spec
-from panelkit.functions import edition_year, is_nan, is_ok, status_of
+from panelkit.functions import edition_year, is_nan, is_ok, key_hash, status_of
 from panelkit.operators.dimensions import catalogue_sql, indicator_catalogue
 from panelkit.operators.profile import PROFILE_METRICS, dataset_profile, profile_sql
 from panelkit.operators.quality import gate_sql, quality_report
@@ -169,7 +169,8 @@ def latest_edition_values(labelled: DataFrame, order_col: str = spec.ORDER_COL)
     rank = F.struct(F.coalesce(edition_year("source"), F.lit(-(2**31))), F.col(order_col))
     picked = (
         labelled.where(is_ok() & ~is_nan("indicator_value"))
-        .groupBy(*key)
+        .withColumn("_key", key_hash(*key))
+        .groupBy("_key", *key)
         .agg(F.max_by(F.struct(order_col, "source", "indicator_value", "indicator_unit"), rank).alias("r"))
     )
     return picked.select(*key, "r.*")
@@ -375,7 +376,8 @@ def latest_edition_values(labelled: DataFrame, order_col: str = spec.ORDER_COL)
     rank = F.struct(F.coalesce(edition_year("source"), F.lit(-(2**31))), F.col(order_col))
     picked = (
         labelled.where(is_ok() & ~is_nan("indicator_value"))
-        .groupBy(*key)
+        .withColumn("_key", key_hash(*key))
+        .groupBy("_key", *key)
         .agg(F.max_by(F.struct(order_col, "source", "indicator_value", "indicator_unit"), rank).alias("r"))
     )
     return picked.select(*key, "r.*")
