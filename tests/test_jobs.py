@@ -211,3 +211,19 @@ def test_search_job_writes_answers_and_rejections(spark, scratch):
     assert [r.request_id for r in answers.collect()] == [1]
     rejected = {r.request_id: r.reason for r in spark.read.parquet(os.path.join(scratch, "rejected.parquet")).collect()}
     assert set(rejected) == {2, 3} and all(rejected.values())
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "csv.gz"])
+def test_sinks_round_trip_the_odd_tables_exactly(spark, scratch, fmt):
+    lab = read_labelled(spark, table_path(_dir("odd"), "observations"))
+    path = os.path.join(scratch, "facts." + fmt)
+    if fmt == "parquet":
+        write_parquet(lab, path)
+        back = spark.read.schema(spec.LABELLED_SCHEMA).parquet(path)
+    else:
+        write_csv(lab, path, gzip=fmt.endswith("gz"))
+        back = read_csv(spark, path, spec.LABELLED_SCHEMA)
+    assert back.count() == lab.count()
+    # NaN equals NaN under Spark's set semantics, so an empty difference both ways
+    # means every row came back with equal values, nulls and text.
+    assert back.exceptAll(lab).count() == 0 and lab.exceptAll(back).count() == 0
