@@ -57,6 +57,7 @@ from panelkit.operators.quality import quality_gate, quality_report, single_chec
 from panelkit.operators.release import (
     apply_release,
     catalogue_diff,
+    edition_value_disagreements,
     latest_edition_values,
     release_catalogue_diff,
     release_comparison,

@@ -209,6 +209,29 @@ def release_quality_diff(before: DataFrame, after: DataFrame, **check_params) ->
         changed.alias("changed"),
     )
 
+def edition_value_disagreements(labelled: DataFrame) -> DataFrame:
+    """Series-years that several editions report with different valid values.
+
+    Key: indicator, breakdown, the four territory columns and year (nulls equal).
+    Over ok, non-NaN rows with a named edition: editions (distinct sources),
+    distinct_values, and the smallest and largest value with their spread.  Only
+    keys with two or more editions and two or more values are listed: these are
+    the rows where the choice of edition (see `latest_edition_values`) matters.
+    """
+    key = list(spec.SERIES_COLUMNS) + ["year"]
+    return (
+        labelled.where(is_ok() & ~is_nan("indicator_value") & F.col("source").isNotNull())
+        .groupBy(*key)
+        .agg(
+            F.countDistinct("source").alias("editions"),
+            F.countDistinct("indicator_value").alias("distinct_values"),
+            F.min("indicator_value").alias("value_min"),
+            F.max("indicator_value").alias("value_max"),
+        )
+        .where((F.col("editions") >= 2) & (F.col("distinct_values") >= 2))
+        .withColumn("spread", F.col("value_max") - F.col("value_min"))
+    )
+
 # DuckDB statements of the results above, used by the tests as independent oracles.
 _LABEL = """CASE WHEN indicator_value = -99999999 THEN 'no_data'
               WHEN indicator_value = -77777777 THEN 'hidden'
@@ -493,3 +516,12 @@ WHERE in_b IS NULL OR in_a IS NULL
    OR old_name IS DISTINCT FROM new_name OR old_section IS DISTINCT FROM new_section
    OR old_unit IS DISTINCT FROM new_unit"""
 )
+EDITION_VALUE_DISAGREEMENTS_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
+SELECT indicator_code, subsection, object_name, object_level, object_oktmo, object_okato, year,
+       count(DISTINCT source) AS editions, count(DISTINCT indicator_value) AS distinct_values,
+       min(indicator_value) AS value_min, max(indicator_value) AS value_max,
+       max(indicator_value) - min(indicator_value) AS spread
+FROM labelled
+WHERE value_status = 'ok' AND NOT isnan(indicator_value) AND source IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT source) >= 2 AND count(DISTINCT indicator_value) >= 2"""

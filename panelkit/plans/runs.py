@@ -398,6 +398,10 @@ def run_release_catalogue_diff(spark, data_dir):
     return op.release_catalogue_diff(observations(spark, data_dir), release_rows(spark, data_dir))
 
 
+def run_edition_value_disagreements(spark, data_dir):
+    return op.edition_value_disagreements(labelled(spark, data_dir))
+
+
 def run_latest_edition_values(spark, data_dir):
     return op.latest_edition_values(labelled(spark, data_dir))
 
