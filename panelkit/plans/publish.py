@@ -110,10 +110,17 @@ def publish_merged_release(merged: DataFrame, out_dir: str, codec: str = "zstd",
     know which row came first.  Catalogue, objects and sections are derived from the
     written facts, so a rerun after a stop rebuilds the same tables.  Returns the
     path of the written facts.
+
+    The merge must not read the folder it replaces: an overwrite deletes the old
+    files first, so a stop in the middle would leave nothing to rerun from.  Merge
+    from the kept raw releases (or a previous version's folder) into a new folder.
     """
     spark = merged.sparkSession
     base = out_dir.rstrip("/")
-    facts_path = write_parquet(merged, f"{base}/facts.parquet", codec, level)
+    target = f"{base}/facts.parquet"
+    if any(_inside(f, target) for f in merged.inputFiles()):
+        raise ValueError(f"the merged facts read {target}, which this job would replace; write to a new folder")
+    facts_path = write_parquet(merged, target, codec, level)
     facts = spark.read.schema(spec.LABELLED_SCHEMA).parquet(facts_path)
     tables = {
         "catalogue": indicator_catalogue(facts),
@@ -123,3 +130,12 @@ def publish_merged_release(merged: DataFrame, out_dir: str, codec: str = "zstd",
     for name, table in tables.items():
         write_parquet(table, f"{base}/{name}.parquet", codec, level)
     return facts_path
+
+
+def _inside(file_uri: str, folder: str) -> bool:
+    """True when a file URI lies inside a folder given as a path or URI."""
+    path = file_uri.split(":", 1)[1] if ":" in file_uri.split("/", 1)[0] else file_uri
+    path = "/" + path.lstrip("/")
+    folder_path = folder.split(":", 1)[1] if ":" in folder.split("/", 1)[0] else folder
+    folder_path = "/" + folder_path.lstrip("/").rstrip("/")
+    return path == folder_path or path.startswith(folder_path + "/")

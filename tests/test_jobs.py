@@ -227,3 +227,15 @@ def test_sinks_round_trip_the_odd_tables_exactly(spark, scratch, fmt):
     # NaN equals NaN under Spark's set semantics, so an empty difference both ways
     # means every row came back with equal values, nulls and text.
     assert back.exceptAll(lab).count() == 0 and lab.exceptAll(back).count() == 0
+
+
+def test_merge_refuses_to_replace_its_own_input(spark, scratch):
+    from panelkit.plans.publish import publish_merged_release
+
+    obs = read_observations(spark, table_path(_dir(), "observations"))
+    rel = read_observations(spark, table_path(_dir(), "release_update"))
+    facts = write_parquet(op.apply_release(obs, rel), os.path.join(scratch, "facts.parquet"))
+    published = spark.read.schema(spec.LABELLED_SCHEMA).parquet(facts)
+    with pytest.raises(ValueError):
+        publish_merged_release(op.apply_release(published, rel), scratch)
+    assert spark.read.parquet(facts).count() == published.count()
