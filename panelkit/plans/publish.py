@@ -9,9 +9,9 @@ Outputs, under one folder:
 * `preview.csv` — the sample with its heavy text columns cut.
 
 Every output is written in parallel and replaces an earlier one whole, so a rerun
-after a stop yields the same data set.  Reference tables and the sample are
-derived from the labelled input, not from a re-read of the written facts, because
-the facts are published without their load order.
+after a stop yields the same data set.  The catalogue and the sample are derived
+from the labelled input, because the facts are published without their load order
+and both depend on it; territories and sections are derived from the written facts.
 """
 
 from __future__ import annotations
@@ -62,12 +62,15 @@ def publish_labelled(
     if csv_gzip:
         write_csv(spark.read.parquet(paths["facts"]), f"{base}/facts.csv.gz", gzip=True)
 
+    # Objects and sections need no load order, so they read the written facts (split
+    # into many files); the catalogue's first-seen rule needs row_seq from the input.
+    written_facts = spark.read.parquet(paths["facts"])
     tables = {
         "catalogue": indicator_catalogue(labelled).orderBy(F.col("indicator_code").asc_nulls_last()),
-        "objects": territory_reference(labelled).orderBy(
+        "objects": territory_reference(written_facts).orderBy(
             F.col("object_level").asc_nulls_last(), F.col("object_name").asc_nulls_last()
         ),
-        "sections": section_coverage(labelled).orderBy(F.col("row_count").desc(), F.col("section").asc()),
+        "sections": section_coverage(written_facts).orderBy(F.col("row_count").desc(), F.col("section").asc()),
     }
     for name, table in tables.items():
         write_parquet(table, paths[name], codec, level)
