@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     se.add_argument("--catalogue", required=True)
     se.add_argument("--query", required=True)
     se.add_argument("--field", default="indicator_name", choices=list(op.explore.SEARCH_FIELDS))
+    se.add_argument("--literal", action="store_true", help="match the query as plain text")
 
     info = sub.add_parser("info", help="list the published datasets")
     info.add_argument("--published", required=True)
@@ -84,7 +85,7 @@ def main(argv=None) -> int:
         return 0
     if args.command == "search":
         catalogue = read_parquet(spark, args.catalogue)
-        op.search_catalogue(catalogue, args.query, args.field).show(100, truncate=False)
+        op.search_catalogue(catalogue, args.query, args.field, args.literal).show(100, truncate=False)
         return 0
     if args.command == "info":
         paths = published_paths(args.published)

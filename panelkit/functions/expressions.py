@@ -90,18 +90,30 @@ def known_unit(unit: str = "indicator_unit") -> Column:
     return F.when(u.isNotNull() & ~u.isin(*spec.UNIT_PLACEHOLDERS), u)
 
 
-def contains_all(text: str, patterns, flags: str = "") -> Column:
+def contains_all(text: str, patterns, flags: str = "", literal: bool = False) -> Column:
     """True where the text matches every regular expression, found anywhere.
 
     A null text never matches.  `flags` is an inline flag group such as "(?iU)".
+    With `literal`, patterns are plain text: without flags the test is a substring
+    test that Parquet filter pushdown understands, with flags the text is quoted.
     """
     c = F.col(text)
     cond = c.isNotNull()
     for p in patterns:
-        cond = cond & c.rlike(flags + p)
+        if literal and not flags:
+            cond = cond & c.contains(p)
+        elif literal:
+            cond = cond & c.rlike(flags + quote_regex(p))
+        else:
+            cond = cond & c.rlike(flags + p)
     return F.coalesce(cond, F.lit(False))
 
 
+def quote_regex(text: str) -> str:
+    """A regular expression matching `text` literally (Java \\Q...\\E quoting)."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def nan_last_desc(value: str = "indicator_value") -> list[Column]:
     """Sort keys for 'largest first, NaN after every number'.
 

@@ -26,14 +26,17 @@ SEARCH_FIELDS = ("indicator_name", "section", "indicator_code", "primary_unit")
 SEARCH_FLAGS = "(?iU)"
 
 
-def indicator_slice(labelled: DataFrame, patterns=spec.PRODUCT_PATTERNS, level: str = spec.LEVEL_REGION) -> DataFrame:
+def indicator_slice(
+    labelled: DataFrame, patterns=spec.PRODUCT_PATTERNS, level: str = spec.LEVEL_REGION, literal: bool = False
+) -> DataFrame:
     """Ok rows at one territory level whose indicator_name matches every pattern.
 
-    Patterns are case-sensitive regular expressions found anywhere; a null name
-    never matches.  The level test is an equality that reaches the Parquet scan.
+    Patterns are case-sensitive regular expressions found anywhere (plain text with
+    `literal`, for names holding parentheses or dots); a null name never matches.
+    The level test, and literal patterns, reach the Parquet scan as filters.
     """
     return labelled.where(
-        (F.col("object_level") == F.lit(level)) & is_ok() & contains_all("indicator_name", patterns)
+        (F.col("object_level") == F.lit(level)) & is_ok() & contains_all("indicator_name", patterns, literal=literal)
     )
 
 
@@ -229,17 +232,18 @@ def latest_year_by_indicator(labelled: DataFrame, level: str = spec.LEVEL_REGION
     )
 
 
-def search_catalogue(catalogue: DataFrame, query: str = "заработная плата", field: str = "indicator_name") -> DataFrame:
+def search_catalogue(
+    catalogue: DataFrame, query: str = "заработная плата", field: str = "indicator_name", literal: bool = False
+) -> DataFrame:
     """Catalogue rows whose field matches a regular expression, ignoring case.
 
     `field` is one of indicator_name, section, indicator_code or primary_unit;
-    another is a ValueError.  Null field values never match.
+    another is a ValueError.  Null field values never match.  With `literal` the
+    query is plain text, so "Малые (семейные)" finds its parentheses.
     """
     if field not in SEARCH_FIELDS:
         raise ValueError(f"unknown search field {field!r}; use one of {SEARCH_FIELDS}")
-    return catalogue.where(F.coalesce(F.col(field).rlike(SEARCH_FLAGS + query), F.lit(False))).select(
-        *spec.CATALOGUE_COLUMNS
-    )
+    return catalogue.where(contains_all(field, [query], SEARCH_FLAGS, literal)).select(*spec.CATALOGUE_COLUMNS)
 
 
 def _valid_regex(pattern):

@@ -478,3 +478,16 @@ def test_bucketed_ranking_equals_a_full_sort(spark):
         part = sorted((r._u, r.row_seq) for r in df.where(F.col("section") == s).collect())
         expected += [rs for _, rs in part[:150]]
     assert ids == sorted(expected)
+
+
+def test_literal_mode_matches_metacharacters_as_text(spark):
+    name = "Крестьянские (фермерские) хозяйства: площадь"
+    df = labelled(spark, [{"indicator_name": name}, {"indicator_name": "Крестьянские фермерские хозяйства"}])
+    assert op.indicator_slice(df, ["(фермерские)"], literal=True).count() == 1
+    assert op.indicator_slice(df, ["(фермерские)"]).count() == 2
+    cat = spark.createDataFrame(
+        [("1", name, "s", "u"), ("2", "a\\Eb", "s", "u")],
+        "indicator_code string, indicator_name string, section string, primary_unit string",
+    )
+    assert [r.indicator_code for r in op.search_catalogue(cat, "(ФЕРМЕРСКИЕ)", literal=True).collect()] == ["1"]
+    assert [r.indicator_code for r in op.search_catalogue(cat, "a\\Eb", literal=True).collect()] == ["2"]
