@@ -3,8 +3,9 @@
 A release republishes whole editions (the `source` column): every edition it
 carries replaces its old rows wholesale, and a release row also replaces any old
 row with the same load sequence.  The merge is an anti-join on the (few) editions,
-plus an anti-join on load sequence that shuffles only the key column; merging
-the same release twice gives the same facts.
+plus an anti-join on load sequence restricted to the release's range of load
+sequences, which shuffles only the key column; merging the same release twice
+gives the same facts.
 """
 
 from __future__ import annotations
@@ -38,10 +39,16 @@ def apply_release(observations: DataFrame, release: DataFrame, order_col: str =
     old = observations.select(*raw_cols)
     new = release.select(*raw_cols)
     kept = old.join(release_editions(release), on="source", how="left_anti")
-    # Only the key column crosses the network to find clashing load sequences;
-    # their set is usually empty and is broadcast once its size is known.
-    clashes = kept.select(order_col).join(new.select(order_col), on=order_col, how="left_semi")
-    kept = kept.join(clashes, on=order_col, how="left_anti")
+    # A release row replaces an old row with the same load sequence.  Only old rows
+    # inside the release's range of load sequences can clash: the range (two
+    # numbers) becomes a filter that Parquet statistics use to skip row groups, so
+    # a release of new sequences reads and shuffles nothing here.  Within the range
+    # only the key column crosses the network.
+    lo, hi = new.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is not None:
+        in_range = kept.select(order_col).where(F.col(order_col).between(lo, hi))
+        clashes = in_range.join(new.select(order_col), on=order_col, how="left_semi")
+        kept = kept.join(clashes, on=order_col, how="left_anti")
     merged = kept.select(*raw_cols).unionByName(new)
     return merged.withColumn(spec.STATUS_COL, status_of("indicator_value"))
 
@@ -268,10 +275,16 @@ def apply_release(observations: DataFrame, release: DataFrame, order_col: str =
     old = observations.select(*raw_cols)
     new = release.select(*raw_cols)
     kept = old.join(release_editions(release), on="source", how="left_anti")
-    # Only the key column crosses the network to find clashing load sequences;
-    # their set is usually empty and is broadcast once its size is known.
-    clashes = kept.select(order_col).join(new.select(order_col), on=order_col, how="left_semi")
-    kept = kept.join(clashes, on=order_col, how="left_anti")
+    # A release row replaces an old row with the same load sequence.  Only old rows
+    # inside the release's range of load sequences can clash: the range (two
+    # numbers) becomes a filter that Parquet statistics use to skip row groups, so
+    # a release of new sequences reads and shuffles nothing here.  Within the range
+    # only the key column crosses the network.
+    lo, hi = new.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is not None:
+        in_range = kept.select(order_col).where(F.col(order_col).between(lo, hi))
+        clashes = in_range.join(new.select(order_col), on=order_col, how="left_semi")
+        kept = kept.join(clashes, on=order_col, how="left_anti")
     merged = kept.select(*raw_cols).unionByName(new)
     return merged.withColumn(spec.STATUS_COL, status_of("indicator_value"))
 
