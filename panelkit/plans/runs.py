@@ -24,6 +24,7 @@ from panelkit.sources.readers import (
     read_observations,
     read_search_requests,
     scan_full_or_sample,
+    spread,
     table_path,
 )
 from panelkit.sources.sinks import read_csv, write_csv, write_parquet
@@ -49,6 +50,17 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return label(observations(spark, data_dir))
 
 
+def spread_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled observations spread over the cores when the scan splits into few tasks.
+
+    Used by the runs of heavy aggregations over a few columns (many distinct
+    counts, sort-based first/last rows), where per-row work outweighs one extra
+    shuffle of the pruned columns; light and wide queries read the table as is.
+    On a large input `spread` changes nothing.
+    """
+    return spread(labelled(spark, data_dir))
+
+
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.apply_release(observations(spark, data_dir), release_rows(spark, data_dir))
 
@@ -145,7 +157,7 @@ def run_first_row_per_key(spark, data_dir):
 
 
 def run_indicator_catalogue(spark, data_dir):
-    return op.indicator_catalogue(observations(spark, data_dir))
+    return op.indicator_catalogue(spread_labelled(spark, data_dir))
 
 
 def run_territory_reference(spark, data_dir):
@@ -314,11 +326,11 @@ def run_district_year_means(spark, data_dir):
 
 
 def run_top_latest_every_indicator(spark, data_dir):
-    return op.top_latest_every_indicator(labelled(spark, data_dir))
+    return op.top_latest_every_indicator(spread_labelled(spark, data_dir))
 
 
 def run_latest_year_by_indicator(spark, data_dir):
-    return op.latest_year_by_indicator(labelled(spark, data_dir))
+    return op.latest_year_by_indicator(spread_labelled(spark, data_dir))
 
 
 def run_search_catalogue(spark, data_dir):
@@ -351,7 +363,7 @@ def run_stratified_sample(spark, data_dir):
 
 
 def run_duplicate_key_groups(spark, data_dir):
-    return op.duplicate_key_groups(labelled(spark, data_dir))
+    return op.duplicate_key_groups(spread_labelled(spark, data_dir))
 
 
 def run_territory_code_conflicts(spark, data_dir):
@@ -403,7 +415,7 @@ def run_edition_value_disagreements(spark, data_dir):
 
 
 def run_latest_edition_values(spark, data_dir):
-    return op.latest_edition_values(labelled(spark, data_dir))
+    return op.latest_edition_values(spread_labelled(spark, data_dir))
 
 
 # Streaming --------------------------------------------------------------------------
