@@ -98,3 +98,21 @@ def test_command_line_publishes_and_validates(spark, scratch):
     failed = verdict.where("status = 'fail'").count()
     assert code == (1 if failed else 0)
     assert cli(["info", "--published", out]) == 0
+
+
+def test_sample_laws_hold_on_the_tables(spark):
+    for folder in ("odd", "sf0.01"):
+        labelled = runs.labelled(spark, os.path.join(data_root(), folder))
+        quotas = {(r.section, r.object_level): r.quota for r in op.stratum_quotas(labelled).collect()}
+        sample = op.stratified_sample(labelled).collect()
+        ids = [r.row_seq for r in sample]
+        assert len(ids) == len(set(ids)) == min(1000, sum(quotas.values()))
+        per = {}
+        for r in sample:
+            assert r.section is not None and r.object_level is not None
+            per[(r.section, r.object_level)] = per.get((r.section, r.object_level), 0) + 1
+        assert all(per[k] <= quotas[k] for k in per)
+        again = op.stratified_sample(labelled.repartition(5, "year")).collect()
+        assert sorted(ids) == sorted(r.row_seq for r in again)
+        originals = {r.row_seq: r for r in labelled.collect()}
+        assert all(tuple(originals[r.row_seq]) == tuple(r) for r in sample if r.indicator_value == r.indicator_value)
