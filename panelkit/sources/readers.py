@@ -6,7 +6,6 @@ their leading zeros, whatever the file format would infer.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit import spec
@@ -70,13 +69,30 @@ def read_search_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, spec.SEARCH_REQUEST_SCHEMA)
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop FileSystem serving a path, and the path as a Hadoop Path."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when Spark can list the path (a file, a folder or a glob with matches)."""
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """True when a file or folder exists at the path (one metadata call, no listing)."""
+    fs, jpath = _filesystem(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob, sorted by name (the matches only, not their contents)."""
+    fs, jpath = _filesystem(spark, pattern)
+    statuses = fs.globStatus(jpath)
+    return sorted(str(st.getPath().toString()) for st in statuses) if statuses else []
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when the path names a single file rather than a folder."""
+    fs, jpath = _filesystem(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
 
 
 def scan_full_or_sample(
@@ -87,21 +103,11 @@ def scan_full_or_sample(
     `sample_glob` names the stored samples (e.g. `.../samples/sample_*.parquet`); the
     lexicographically first match wins.  Returns the table and the path it read, so a
     caller can say which one it was.  With neither present, raises FileNotFoundError.
+    Only file-system metadata is consulted to choose, never the tables' contents.
     """
     if path_exists(spark, full_path):
         return read_parquet(spark, full_path, schema), full_path
-    if path_exists(spark, sample_glob):
-        # Only the file names of the matching samples reach the driver, never rows.
-        names = (
-            spark.read.format("binaryFile")
-            .load(sample_glob)
-            .selectExpr("regexp_extract(path, '^(.*?\\\\.parquet)', 1) AS dataset")
-            .distinct()
-            .orderBy("dataset")
-            .limit(1)
-            .collect()
-        )
-        if names and names[0].dataset:
-            first = names[0].dataset
-            return read_parquet(spark, first, schema), first
+    samples = glob_paths(spark, sample_glob)
+    if samples:
+        return read_parquet(spark, samples[0], schema), samples[0]
     raise FileNotFoundError(f"neither {full_path} nor a sample matching {sample_glob} exists")

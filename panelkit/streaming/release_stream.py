@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelkit import spec
 from panelkit.functions import count_where, is_ok, round_half_even, status_of
+from panelkit.sources.readers import is_file
 from panelkit.sources.sinks import write_parquet
 
 
@@ -34,17 +35,12 @@ def read_release_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if _is_single_file(spark, path):
+    if is_file(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
-    return len(files) == 1 and files[0].path.rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
-
-
 def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
