@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--codec", default="zstd", choices=["zstd", "snappy", "lz4", "none"])
     pub.add_argument("--level", type=int, default=3)
     pub.add_argument("--no-csv-gz", action="store_true")
+    pub.add_argument("--partition-by-year", action="store_true", help="one facts folder per year")
 
     val = sub.add_parser("validate", help="write quality reports and give a verdict")
     val.add_argument("--input", required=True, help="published facts or a stored sample (Parquet)")
@@ -68,7 +69,15 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"panelkit-{args.command}").getOrCreate()
     if args.command == "publish":
         publish_dataset(
-            spark, args.input, args.out, args.sample_n, args.seed, args.codec, args.level, not args.no_csv_gz
+            spark,
+            args.input,
+            args.out,
+            args.sample_n,
+            args.seed,
+            args.codec,
+            args.level,
+            not args.no_csv_gz,
+            args.partition_by_year,
         ).show(truncate=False)
         return 0
     if args.command == "validate":

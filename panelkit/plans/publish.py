@@ -50,15 +50,27 @@ def publish_labelled(
     codec: str = "zstd",
     level: int | None = 3,
     csv_gzip: bool = True,
+    partition_by_year: bool = False,
 ) -> dict[str, str]:
-    """Write every output of the data set from labelled facts (with row_seq)."""
+    """Write every output of the data set from labelled facts (with row_seq).
+
+    With `partition_by_year` the facts are written in one folder per year, so
+    readers filtering on year skip whole folders (the year column then comes last
+    when the facts are read back).
+    """
     spark = labelled.sparkSession
     base = out_dir.rstrip("/")
     paths = published_paths(base)
     # Encoding the full facts is the heaviest step; an input that splits into fewer
     # tasks than cores is spread first, and the CSV copy reads the written Parquet
     # (already split into many files) instead of decoding the raw input again.
-    write_parquet(published_columns(spread(labelled)), paths["facts"], codec, level)
+    write_parquet(
+        published_columns(spread(labelled)),
+        paths["facts"],
+        codec,
+        level,
+        partition_by=["year"] if partition_by_year else None,
+    )
     if csv_gzip:
         write_csv(spark.read.parquet(paths["facts"]), f"{base}/facts.csv.gz", gzip=True)
 
@@ -95,6 +107,7 @@ def publish_dataset(
     codec: str = "zstd",
     level: int | None = 3,
     csv_gzip: bool = True,
+    partition_by_year: bool = False,
 ) -> DataFrame:
     """Publish a raw observations release and list what was written.
 
@@ -102,7 +115,7 @@ def publish_dataset(
     and returns one row per published dataset as read back: dataset, rows, columns.
     """
     labelled = read_labelled(spark, observations_path)
-    paths = publish_labelled(labelled, out_dir, sample_n, seed, codec, level, csv_gzip)
+    paths = publish_labelled(labelled, out_dir, sample_n, seed, codec, level, csv_gzip, partition_by_year)
     return dataset_inventory(spark, paths).select("dataset", "rows", "columns")
 
 

@@ -239,3 +239,20 @@ def test_merge_refuses_to_replace_its_own_input(spark, scratch):
     with pytest.raises(ValueError):
         publish_merged_release(op.apply_release(published, rel), scratch)
     assert spark.read.parquet(facts).count() == published.count()
+
+
+def test_facts_partitioned_by_year_prune_on_read(spark, scratch):
+    import contextlib
+    import io
+
+    obs = table_path(_dir(), "observations")
+    got = {r.dataset: (r.rows, r.columns) for r in publish_dataset(spark, obs, scratch, csv_gzip=False, partition_by_year=True).collect()}
+    lab = read_labelled(spark, obs)
+    assert got["facts"] == (lab.count(), 15)
+    facts = spark.read.parquet(os.path.join(scratch, "facts.parquet"))
+    assert sorted(facts.columns) == sorted(spec.PUBLISHED_COLUMNS)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        facts.where("year = 2020").explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(year" in out.getvalue()
+    assert facts.where("year = 2020").count() == lab.where("year = 2020").count()
