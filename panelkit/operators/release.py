@@ -188,7 +188,7 @@ def release_quality_diff(before: DataFrame, after: DataFrame, **check_params) ->
 
     `before` and `after` are published facts (labelled, without row_seq).  One row
     per check position, with both outcomes and whether status or metric changed
-    (two null metrics count as equal), so a reviewer sees what a release breaks.
+    (two null metrics count as equal), showing what a release breaks.
     """
     b = quality_report(before, **check_params).select(
         "position",
@@ -256,215 +256,6 @@ WITH merged AS (
 """
 APPLY_RELEASE_SQL = MERGED_FACTS_SQL + "SELECT * FROM merged_labelled"
 VALIDATE_RELEASE_SQL = MERGED_FACTS_SQL + gate_sql("merged_labelled")
-_IDENTITY = ("source",) + spec.NATURAL_KEY[:2] + spec.TERRITORY_COLUMNS + ("year",)
-
-
-def release_editions(release: DataFrame) -> DataFrame:
-    """The non-null editions (source values) a release carries."""
-    return release.where(F.col("source").isNotNull()).select("source").distinct()
-
-
-def apply_release(observations: DataFrame, release: DataFrame, order_col: str = spec.ORDER_COL) -> DataFrame:
-    """Merged, relabelled facts: old rows of editions the release does not carry,
-    plus every release row, one row per load sequence.
-
-    Rows with a null source are never replaced by edition; a release row replaces
-    an old row with the same load sequence.  Repeated content rows stay repeated.
-    """
-    raw_cols = [c for c in observations.columns if c != spec.STATUS_COL]
-    old = observations.select(*raw_cols)
-    new = release.select(*raw_cols)
-    kept = old.join(release_editions(release), on="source", how="left_anti")
-    # A release row replaces an old row with the same load sequence.  Only old rows
-    # inside the release's range of load sequences can clash: the range (two
-    # numbers) becomes a filter that Parquet statistics use to skip row groups, so
-    # a release of new sequences reads and shuffles nothing here.  Within the range
-    # only the key column crosses the network.
-    lo, hi = new.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is not None:
-        in_range = kept.select(order_col).where(F.col(order_col).between(lo, hi))
-        clashes = in_range.join(new.select(order_col), on=order_col, how="left_semi")
-        kept = kept.join(clashes, on=order_col, how="left_anti")
-    merged = kept.select(*raw_cols).unionByName(new)
-    return merged.withColumn(spec.STATUS_COL, status_of("indicator_value"))
-
-
-def release_diff(observations: DataFrame, release: DataFrame) -> DataFrame:
-    """Observations a release adds, withdraws or restates within its editions.
-
-    Per identity (edition, indicator, breakdown, territory, year) the old and new
-    values are compared as sorted lists (nulls first, NaN last and equal to NaN);
-    equal lists are left out.  Values are first counted per identity and value, so
-    a list is built only for identities that changed and only from distinct values.
-    """
-    ident = list(RELEASE_IDENTITY)
-    old = observations.join(release_editions(release), on="source", how="left_semi")
-    new = release.where(F.col("source").isNotNull())
-    both = old.select(*ident, "indicator_value", F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
-        new.select(*ident, "indicator_value", F.lit(0).alias("_old"), F.lit(1).alias("_new"))
-    )
-    per_value = both.groupBy(*ident, "indicator_value").agg(
-        F.sum("_old").alias("o"), F.sum("_new").alias("n")
-    )
-    per_id = (
-        per_value.groupBy(*ident)
-        .agg(
-            F.sum("o").alias("n_old"),
-            F.sum("n").alias("n_new"),
-            F.max((F.col("o") != F.col("n")).cast("int")).alias("_differs"),
-            F.sort_array(F.collect_list(F.struct("indicator_value", "o", "n"))).alias("_vals"),
-        )
-        .where(F.col("_differs") == 1)
-    )
-
-    def expand(count_field: str):
-        return F.flatten(
-            F.transform("_vals", lambda x: F.array_repeat(x["indicator_value"], x[count_field].cast("int")))
-        )
-
-    return per_id.select(
-        *ident,
-        F.col("n_old").cast("long").alias("n_old"),
-        F.col("n_new").cast("long").alias("n_new"),
-        expand("o").alias("old_values"),
-        expand("n").alias("new_values"),
-        F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "withdrawn").otherwise("restated").alias(
-            "change"
-        ),
-    )
-
-
-def _profile_long(profile: DataFrame, side: str) -> DataFrame:
-    structs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias(side)) for m in PROFILE_METRICS]
-    return profile.select(F.inline(F.array(*structs)))
-
-
-def release_comparison(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Profile metrics before and after a merge, and whether each changed.
-
-    `before` and `after` are labelled facts; two nulls count as equal.
-    """
-    b = _profile_long(dataset_profile(before), "before")
-    a = _profile_long(dataset_profile(after), "after")
-    return b.join(a, on="metric").select(
-        "metric", "before", "after", (~F.col("before").eqNullSafe(F.col("after"))).alias("changed")
-    )
-
-
-def catalogue_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Indicator codes added, removed or changed (name, section or unit) between catalogues.
-
-    Codes compare as exact text, the null code included (null-safe join).
-    """
-    b = before.select(
-        F.col("indicator_code").alias("_code_b"),
-        F.col("indicator_name").alias("old_name"),
-        F.col("section").alias("old_section"),
-        F.col("primary_unit").alias("old_unit"),
-        F.lit(True).alias("_in_b"),
-    )
-    a = after.select(
-        F.col("indicator_code").alias("_code_a"),
-        F.col("indicator_name").alias("new_name"),
-        F.col("section").alias("new_section"),
-        F.col("primary_unit").alias("new_unit"),
-        F.lit(True).alias("_in_a"),
-    )
-    j = b.join(a, b["_code_b"].eqNullSafe(a["_code_a"]), "full_outer")
-    same = (
-        F.col("old_name").eqNullSafe(F.col("new_name"))
-        & F.col("old_section").eqNullSafe(F.col("new_section"))
-        & F.col("old_unit").eqNullSafe(F.col("new_unit"))
-    )
-    change = (
-        F.when(F.col("_in_b").isNull(), "added").when(F.col("_in_a").isNull(), "removed").when(~same, "changed")
-    )
-    return (
-        j.withColumn("change", change)
-        .where(F.col("change").isNotNull())
-        .select(
-            F.when(F.col("_in_b"), F.col("_code_b")).otherwise(F.col("_code_a")).alias("indicator_code"),
-            "change",
-            "old_name",
-            "new_name",
-            "old_section",
-            "new_section",
-            "old_unit",
-            "new_unit",
-        )
-    )
-
-
-def release_catalogue_diff(observations: DataFrame, release: DataFrame) -> DataFrame:
-    """How the indicator catalogue changes when the release is merged."""
-    return catalogue_diff(indicator_catalogue(observations), indicator_catalogue(apply_release(observations, release)))
-
-
-def latest_edition_values(labelled: DataFrame, order_col: str = spec.ORDER_COL) -> DataFrame:
-    """One valid value per series and year: the one from the latest edition.
-
-    Series key: indicator, breakdown, the four territory columns and year (nulls
-    equal).  The edition year is the four digits ending the source; a source
-    without them ranks below every year.  Ties go to the row loaded later.  NaN
-    values are left out.
-    """
-    key = list(spec.SERIES_COLUMNS) + ["year"]
-    rank = F.struct(F.coalesce(edition_year("source"), F.lit(-(2**31))), F.col(order_col))
-    picked = (
-        labelled.where(is_ok() & ~is_nan("indicator_value"))
-        .withColumn("_key", key_hash(*key))
-        .groupBy("_key", *key)
-        .agg(F.max_by(F.struct(order_col, "source", "indicator_value", "indicator_unit"), rank).alias("r"))
-    )
-    return picked.select(*key, "r.*")
-
-
-def release_quality_diff(before: DataFrame, after: DataFrame, **check_params) -> DataFrame:
-    """The seven quality checks of the facts before and after a merge, side by side.
-
-    `before` and `after` are published facts (labelled, without row_seq).  One row
-    per check position, with both outcomes and whether status or metric changed
-    (two null metrics count as equal), so a reviewer sees what a release breaks.
-    """
-    b = quality_report(before, **check_params).select(
-        "position",
-        F.col("name").alias("name_before"),
-        F.col("status").alias("status_before"),
-        F.col("metric").alias("metric_before"),
-    )
-    a = quality_report(after, **check_params).select(
-        "position",
-        F.col("name").alias("name_after"),
-        F.col("status").alias("status_after"),
-        F.col("metric").alias("metric_after"),
-    )
-    changed = ~(F.col("status_before").eqNullSafe(F.col("status_after"))) | ~(
-        F.col("metric_before").eqNullSafe(F.col("metric_after"))
-    )
-    return b.join(a, on="position").select(
-        "position",
-        "name_before",
-        "name_after",
-        "status_before",
-        "status_after",
-        "metric_before",
-        "metric_after",
-        changed.alias("changed"),
-    )
-
-# DuckDB statements of the results above, used by the tests as independent oracles.
-_LABEL = """CASE WHEN indicator_value = -99999999 THEN 'no_data'
-              WHEN indicator_value = -77777777 THEN 'hidden'
-              WHEN indicator_value IS NOT NULL THEN 'ok' END"""
-APPLY_RELEASE_SQL = f"""
-WITH merged AS (
-  SELECT * FROM observations o
-  WHERE (o.source IS NULL OR o.source NOT IN (SELECT source FROM release_update WHERE source IS NOT NULL))
-    AND o.row_seq NOT IN (SELECT row_seq FROM release_update)
-  UNION ALL
-  SELECT * FROM release_update
-)
-SELECT *, {_LABEL} AS value_status FROM merged"""
 _IDENTITY = "source, indicator_code, subsection, object_name, object_level, object_oktmo, object_okato, year"
 _ID_COLS = _IDENTITY.split(", ")
 _ID_MATCH = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in _ID_COLS)

@@ -1,10 +1,10 @@
-"""Data contract of an indicator panel.
+"""Data model of an indicator panel.
 
 An indicator panel is a long fact table: one row per reported value of a
 statistical indicator for one territory and one year.  Missing values are coded
 in-band with sentinel numbers, and text placeholders stand for "none".  Every
 operator in the package takes its column names and constants from here, so the
-whole library follows one contract.
+whole library follows one model.
 """
 
 from __future__ import annotations
