@@ -1,8 +1,8 @@
 """Validation job: checks, profile and section summary, then a pass/fail verdict.
 
 The reports are written first (checks, profile, profile metrics, section
-summary), and the verdict is computed from the written checks, so whoever checks a release can
-always read why a data set was rejected.
+summary), and the verdict is computed from the written checks, so the reason for
+a rejection can always be read back.
 """
 
 from __future__ import annotations
