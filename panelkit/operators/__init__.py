@@ -59,10 +59,12 @@ from panelkit.operators.release import (
     catalogue_diff,
     edition_value_disagreements,
     latest_edition_values,
+    region_rank_history,
     release_catalogue_diff,
     release_comparison,
     release_diff,
     release_quality_diff,
+    series_year_changes,
 )
 from panelkit.operators.rows import known_units, label_value_status, preview_truncate, published_columns, valid_rows
 from panelkit.operators.sampling import stratified_sample, stratum_quotas

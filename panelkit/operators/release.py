@@ -10,7 +10,7 @@ gives the same facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit import spec
@@ -239,6 +239,56 @@ def edition_value_disagreements(labelled: DataFrame) -> DataFrame:
         .withColumn("spread", F.col("value_max") - F.col("value_min"))
     )
 
+def series_year_changes(labelled: DataFrame) -> DataFrame:
+    """Year-over-year change of each series' latest-edition valid value.
+
+    One row per series and year with a value (see `latest_edition_values`), with
+    the previous year that has a value, its value, the change and the change as a
+    share of the previous value's magnitude (null when that is zero or absent).
+    The window runs over one series' years, never over raw rows.
+    """
+    series = list(spec.SERIES_COLUMNS)
+    by_year = Window.partitionBy(*series).orderBy("year")
+    latest = latest_edition_values(labelled)
+    prev_value = F.lag("indicator_value").over(by_year)
+    return (
+        latest.select(
+            *series,
+            "year",
+            "indicator_value",
+            F.lag("year").over(by_year).alias("prev_year"),
+            prev_value.alias("prev_value"),
+        )
+        .withColumn("change", F.col("indicator_value") - F.col("prev_value"))
+        .withColumn("change_share", F.try_divide(F.col("change"), F.abs(F.col("prev_value"))))
+    )
+
+
+def region_rank_history(labelled: DataFrame, level: str = spec.LEVEL_REGION) -> DataFrame:
+    """Each region's rank per indicator breakdown and year, by latest-edition value.
+
+    Ranks run from 1 for the largest value; equal values share a rank.  `regions`
+    is the number of ranked territories, so a rank can be read as a position out
+    of them.  Territories are named rows at the given level; the window holds one
+    breakdown-year's territories.
+    """
+    latest = latest_edition_values(labelled).where(
+        (F.col("object_level") == F.lit(level)) & F.col("indicator_code").isNotNull()
+    )
+    group = Window.partitionBy("indicator_code", "subsection", "year")
+    ranked = group.orderBy(F.col("indicator_value").desc())
+    return latest.select(
+        "indicator_code",
+        "subsection",
+        "year",
+        "object_name",
+        "object_oktmo",
+        "object_okato",
+        "indicator_value",
+        F.rank().over(ranked).alias("rank"),
+        F.count(F.lit(1)).over(group).alias("regions"),
+    )
+
 # DuckDB statements of the results above, used by the tests as independent oracles.
 _LABEL = """CASE WHEN indicator_value = -99999999 THEN 'no_data'
               WHEN indicator_value = -77777777 THEN 'hidden'
@@ -329,3 +379,18 @@ FROM labelled
 WHERE value_status = 'ok' AND NOT isnan(indicator_value) AND source IS NOT NULL
 GROUP BY ALL
 HAVING count(DISTINCT source) >= 2 AND count(DISTINCT indicator_value) >= 2"""
+_LATEST_VALUES = LATEST_EDITION_VALUES_SQL.replace(spec.LABELLED_OBSERVATIONS_SQL, "", 1)
+SERIES_YEAR_CHANGES_SQL = spec.LABELLED_OBSERVATIONS_SQL + f""", latest AS ({_LATEST_VALUES})
+SELECT indicator_code, subsection, object_name, object_level, object_oktmo, object_okato, year, indicator_value,
+       lag(year) OVER w AS prev_year, lag(indicator_value) OVER w AS prev_value,
+       indicator_value - lag(indicator_value) OVER w AS change,
+       CASE WHEN abs(lag(indicator_value) OVER w) > 0
+            THEN (indicator_value - lag(indicator_value) OVER w) / abs(lag(indicator_value) OVER w) END AS change_share
+FROM latest
+WINDOW w AS (PARTITION BY indicator_code, subsection, object_name, object_level, object_oktmo, object_okato
+             ORDER BY year)"""
+REGION_RANK_HISTORY_SQL = spec.LABELLED_OBSERVATIONS_SQL + f""", latest AS ({_LATEST_VALUES})
+SELECT indicator_code, subsection, year, object_name, object_oktmo, object_okato, indicator_value,
+       rank() OVER (PARTITION BY indicator_code, subsection, year ORDER BY indicator_value DESC)::INTEGER AS rank,
+       count(*) OVER (PARTITION BY indicator_code, subsection, year) AS regions
+FROM latest WHERE object_level = 'Регион' AND indicator_code IS NOT NULL"""

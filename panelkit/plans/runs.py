@@ -414,6 +414,14 @@ def run_edition_value_disagreements(spark, data_dir):
     return op.edition_value_disagreements(labelled(spark, data_dir))
 
 
+def run_series_year_changes(spark, data_dir):
+    return op.series_year_changes(spread_labelled(spark, data_dir))
+
+
+def run_region_rank_history(spark, data_dir):
+    return op.region_rank_history(spread_labelled(spark, data_dir))
+
+
 def run_latest_edition_values(spark, data_dir):
     return op.latest_edition_values(spread_labelled(spark, data_dir))
 

@@ -53,6 +53,8 @@ CASES = {
     "release_diff": (runs.run_release_diff, release.RELEASE_DIFF_SQL),
     "latest_edition_values": (runs.run_latest_edition_values, release.LATEST_EDITION_VALUES_SQL),
     "edition_value_disagreements": (runs.run_edition_value_disagreements, release.EDITION_VALUE_DISAGREEMENTS_SQL),
+    "series_year_changes": (runs.run_series_year_changes, release.SERIES_YEAR_CHANGES_SQL),
+    "region_rank_history": (runs.run_region_rank_history, release.REGION_RANK_HISTORY_SQL),
     "release_comparison": (runs.run_release_comparison, release.RELEASE_COMPARISON_SQL),
     "release_catalogue_diff": (runs.run_release_catalogue_diff, release.RELEASE_CATALOGUE_DIFF_SQL),
     "validate_release": (runs.run_validate_release, release.VALIDATE_RELEASE_SQL),
