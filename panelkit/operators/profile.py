@@ -69,11 +69,10 @@ def _region_name():
     return F.when(F.col("object_level") == F.lit(spec.LEVEL_REGION), F.col("object_name"))
 
 
-def dataset_profile(labelled: DataFrame) -> DataFrame:
-    """The thirteen headline metrics in one row (distinct counts are exact).
+def profile_aggregates() -> dict:
+    """The thirteen profile metrics as aggregate columns, by metric name.
 
-    Distinct counts skip nulls; total_regions counts names at region level.  Valid
-    value min, max and mean skip NaN and are null when no valid value remains.
+    Exposed so a job can compute them in the same aggregation as other metrics.
     """
     m = _exact_and_value_metrics()
     m.update(
@@ -84,7 +83,16 @@ def dataset_profile(labelled: DataFrame) -> DataFrame:
             "source_count": F.countDistinct("source"),
         }
     )
-    return labelled.agg(*[m[k].alias(k) for k in PROFILE_METRICS])
+    return {k: m[k].alias(k) for k in PROFILE_METRICS}
+
+
+def dataset_profile(labelled: DataFrame) -> DataFrame:
+    """The thirteen headline metrics in one row (distinct counts are exact).
+
+    Distinct counts skip nulls; total_regions counts names at region level.  Valid
+    value min, max and mean skip NaN and are null when no valid value remains.
+    """
+    return labelled.agg(*profile_aggregates().values())
 
 
 def approx_dataset_profile(labelled: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:

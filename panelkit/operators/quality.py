@@ -63,28 +63,32 @@ def _fmt_int(c: Column) -> Column:
     return F.format_number(c.cast("long"), 0)
 
 
-def _stats(df: DataFrame, null_columns: list[str]) -> DataFrame:
-    """One aggregate row holding everything checks 2-5 and 7 need."""
-    cols = set(df.columns)
-    aggs = [F.count(F.lit(1)).alias("n")]
+def check_aggregates(columns) -> dict[str, Column]:
+    """The aggregate columns checks 2-5 and 7 read, by name, for a table with these columns.
+
+    Exposed so a job can compute them in the same aggregation as other metrics
+    and pass the one-row result to `quality_report(..., stats=...)`.
+    """
+    cols = set(columns)
+    null_columns = [c for c in spec.PUBLISHED_COLUMNS if c in cols and c != "indicator_value"]
+    aggs = {"n": F.count(F.lit(1))}
     if spec.STATUS_COL in cols:
         s = F.col(spec.STATUS_COL)
         unknown = s.isNull() | ~s.isin(*spec.KNOWN_STATUSES)
         shown = F.coalesce(s, F.lit("<null>"))
-        aggs += [
-            count_where(s == F.lit(spec.STATUS_OK)).alias("n_ok"),
-            count_where(unknown).alias("n_unknown"),
-            F.min(F.when(unknown, shown)).alias("unknown_lo"),
-            F.max(F.when(unknown, shown)).alias("unknown_hi"),
-        ]
+        aggs["n_ok"] = count_where(s == F.lit(spec.STATUS_OK))
+        aggs["n_unknown"] = count_where(unknown)
+        aggs["unknown_lo"] = F.min(F.when(unknown, shown))
+        aggs["unknown_hi"] = F.max(F.when(unknown, shown))
         if "indicator_value" in cols:
             leak = (s == F.lit(spec.STATUS_OK)) & F.col("indicator_value").isin(*spec.SENTINELS)
-            aggs.append(count_where(leak).alias("n_leak"))
+            aggs["n_leak"] = count_where(leak)
     if "year" in cols:
-        aggs += [F.min("year").alias("year_min"), F.max("year").alias("year_max")]
+        aggs["year_min"] = F.min("year")
+        aggs["year_max"] = F.max("year")
     for c in null_columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"null__{c}"))
-    return df.agg(*aggs)
+        aggs[f"null__{c}"] = F.count_if(F.col(c).isNull())
+    return {name: col.alias(name) for name, col in aggs.items()}
 
 
 def _null_detail(null_columns: list[str]) -> Column:
@@ -103,11 +107,13 @@ def quality_report(
     year_start_at_most: int = spec.YEAR_START_AT_MOST,
     year_end_at_least: int = spec.YEAR_END_AT_LEAST,
     checks=CHECK_ORDER,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """The seven checks, positions 1 to 7, in a fixed order.
 
     `checks` selects some of them (by the names in CHECK_ORDER); only the
-    aggregates those need are computed.
+    aggregates those need are computed.  `stats` is an already computed one-row
+    table of `check_aggregates(df.columns)`, for jobs that share one scan.
 
     1 Schema: fail on a missing published column, else warn on extra columns.
     2 Row count: warn below `min_rows`; always ok in sample mode.
@@ -122,7 +128,7 @@ def quality_report(
     cols = list(df.columns)
     present = set(cols)
     null_columns = [c for c in spec.PUBLISHED_COLUMNS if c in present and c != "indicator_value"]
-    st = _stats(df, null_columns)
+    st = stats if stats is not None else df.agg(*check_aggregates(cols).values())
     n = F.col("n")
 
     # 2: row count.

@@ -129,6 +129,14 @@ def test_validation_writes_reports_and_gives_a_verdict(spark, scratch):
         assert spark.read.parquet(os.path.join(scratch, f"{name}.parquet")).count() > 0
     checks = {r.name: r.status for r in spark.read.parquet(os.path.join(scratch, "checks.parquet")).collect()}
     assert checks["Row count"] == "warn"
+    facts = op.published_columns(lab)
+    profile = spark.read.parquet(os.path.join(scratch, "profile.parquet")).collect()[0].asDict()
+    expected = op.dataset_profile(facts).collect()[0].asDict()
+    assert profile.keys() == expected.keys()
+    assert all(math.isclose(profile[k], v) if isinstance(v, float) else profile[k] == v for k, v in expected.items())
+    report = {r.position: (r.name, r.status, r.metric) for r in op.quality_report(facts).collect()}
+    written = {r.position: (r.name, r.status, r.metric) for r in spark.read.parquet(os.path.join(scratch, "checks.parquet")).collect()}
+    assert written == report
     s = validate_sample(lab, os.path.join(scratch, "sample")).collect()[0]
     sample_checks = spark.read.parquet(os.path.join(scratch, "sample", "checks.parquet"))
     assert sample_checks.where("name = 'Row count'").collect()[0].status == "ok"
