@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from panelkit import spec
 from panelkit.operators.dimensions import section_summary
-from panelkit.operators.profile import PROFILE_METRICS, dataset_profile, profile_aggregates, profile_metrics
-from panelkit.operators.quality import check_aggregates, quality_gate, quality_report
+from panelkit.operators.profile import dataset_profile, profile_metrics
+from panelkit.operators.quality import quality_gate, quality_report
 from panelkit.operators.rows import published_columns
 from panelkit.operators.sampling import stratified_sample
 from panelkit.sources.sinks import write_parquet
@@ -27,25 +27,17 @@ def validate_facts(
 ) -> DataFrame:
     """Write the quality reports of published facts to `out_dir` and return the verdict.
 
-    Outputs: `checks.parquet`, `profile.parquet`, `profile_metrics.parquet`,
-    `section_summary.parquet` and, for facts with every published column,
-    `summary.parquet` (the one aggregate row behind checks and profile).  The
-    verdict row holds n_ok, n_warn, n_ignored, n_fail and passed.
+    Outputs: `checks.parquet`, `profile.parquet`, `profile_metrics.parquet` and
+    `section_summary.parquet`.  The verdict row holds n_ok, n_warn, n_ignored,
+    n_fail and passed.
     """
     spark = facts.sparkSession
     base = out_dir.rstrip("/")
-    if set(spec.PUBLISHED_COLUMNS) <= set(facts.columns):
-        # The checks' aggregates and the profile come from one scan: their one-row
-        # result is written once and both reports are derived from it.
-        aggs = check_aggregates(facts.columns)
-        aggs.update({name: c for name, c in profile_aggregates().items() if name not in aggs})
-        summary_path = write_parquet(facts.agg(*aggs.values()), f"{base}/summary.parquet")
-        summary = spark.read.parquet(summary_path)
-        write_parquet(quality_report(facts, sample_mode=sample_mode, stats=summary), f"{base}/checks.parquet")
-        profile_path = write_parquet(summary.select(*PROFILE_METRICS), f"{base}/profile.parquet")
-    else:
-        write_parquet(quality_report(facts, sample_mode=sample_mode), f"{base}/checks.parquet")
-        profile_path = write_parquet(dataset_profile(facts), f"{base}/profile.parquet")
+    # The checks and the profile are two aggregations on purpose: folded into one,
+    # the profile's distinct counts make Spark expand every row for all the checks'
+    # aggregates too, which measured several times slower than two scans.
+    write_parquet(quality_report(facts, sample_mode=sample_mode), f"{base}/checks.parquet")
+    profile_path = write_parquet(dataset_profile(facts), f"{base}/profile.parquet")
     write_parquet(profile_metrics(spark.read.parquet(profile_path)), f"{base}/profile_metrics.parquet")
     write_parquet(section_summary(facts), f"{base}/section_summary.parquet")
     checks = spark.read.parquet(f"{base}/checks.parquet")
