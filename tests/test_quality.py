@@ -124,3 +124,13 @@ def test_gate_strict_mode_ignored_warnings_and_fails(spark):
     g = _gate(spark, failing, ignore_warn=["c2"])
     assert g.passed is False and g.n_fail == 1 and g.n_ignored == 0
     assert g.n_ok + g.n_warn + g.n_ignored + g.n_fail == 7
+
+
+def test_precomputed_stats_give_the_same_report(spark):
+    from panelkit.operators.quality import check_aggregates
+
+    df = _published(spark, [{"indicator_unit": None}, {"year": 2001, "indicator_value": -99999999.0}])
+    stats = df.agg(*check_aggregates(df.columns).values())
+    a = sorted(map(tuple, op.quality_report(df).collect()))
+    b = sorted(map(tuple, op.quality_report(df, stats=stats).collect()))
+    assert a == b
