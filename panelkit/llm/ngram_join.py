@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.cells import column_sets, deal_cells, map_cells, overlaps
 from panelkit.llm.components import block_links, connected_components
 from panelkit.llm.tables import materialise
+from panelkit.llm.words import hash_words, mix, slices
 
 #: Smallest shingle hashes kept for each document.
 KEPT = 40
@@ -35,30 +36,7 @@ KEPT = 40
 LEAST_SHARED = 12
 #: Rows of a block of the matrix product.
 BLOCK_ROWS = 1000
-#: Texts are hashed in slices of about this many bytes.
-SLICE_BYTES = 1 << 21
-
-_random = np.random.default_rng(20240229)
-_BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_STEP, _WORD_STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-#: Modular inverse of _STEP.
-_BACK = np.uint64(pow(int(_STEP), -1, 2**64))
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit numbers over all bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
@@ -67,38 +45,23 @@ def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
     Words are runs of anything but ASCII white space, with A-Z in lower case.  A text of
     fewer words is one shingle; a text without words, or null, has none.
     """
-    sets: list[np.ndarray] = []
-    part: list[bytes] = []
-    size = 0
-    for text in texts:
-        part.append((text or "").encode())
-        size += len(part[-1])
-        if size >= SLICE_BYTES:
-            sets += _slice_sets(part, words)
-            part, size = [], 0
-    return sets + _slice_sets(part, words)
+    return [found for part in slices(texts) for found in _slice_sets(part, words)]
 
 
 def _slice_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
-    data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
-    ends = np.cumsum([len(t) + 1 for t in texts]) if texts else np.zeros(0, int)
-    space = _SPACE[data]
-    edge = np.flatnonzero(np.diff(space, prepend=True))
-    first, last = edge[0::2], edge[1::2]
-    summed = np.cumsum(np.concatenate([np.zeros(1, np.uint64), _BYTE[data] * _powers(_STEP, len(data))]), dtype=np.uint64)
-    word = _mix((summed[last] - summed[first]) * _powers(_BACK, len(data))[first] + (last - first).astype(np.uint64))
+    word, ends = hash_words(texts)[:2]
     joined = np.zeros(max(0, len(word) - words + 1), dtype=np.uint64)
     for k in range(words):
-        joined = joined * _WORD_STEP + word[k : k + len(joined)]
-    joined = _mix(joined)
+        joined = joined * _STEP + word[k : k + len(joined)]
+    joined = mix(joined)
     out, start = [], 0
-    for stop in np.searchsorted(first, ends):
+    for stop in ends:
         if stop - start >= words:
             out.append(np.unique(joined[start : stop - words + 1]))
         elif stop > start:
             short = np.uint64(stop - start)
             for w in word[start:stop]:
-                short = _mix(short.reshape(1) * _WORD_STEP + w)[0]
+                short = mix(short.reshape(1) * _STEP + w)[0]
             out.append(np.array([short], dtype=np.uint64))
         else:
             out.append(np.zeros(0, dtype=np.uint64))
@@ -127,7 +90,7 @@ def _signature(text: Column | str, words: int) -> Column:
     def signed(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts.to_pylist(), words)
         total = np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-        mixed = np.array([_mix(s ^ _STEP).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
+        mixed = np.array([mix(s ^ _STEP).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
         size = pa.array(np.array([len(s) for s in sets], dtype=np.int64))
         return pa.StructArray.from_arrays(
             [size, pa.array(total.view(np.int64)), pa.array(mixed.view(np.int64)), _lists([s[: KEPT + 1] for s in sets])],
