@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import byte_bpe, ngram_join, packing, pivot_index, quality, secret_scan, toxicity
+from panelkit.llm import byte_bpe, context_mixing, ngram_join, packing, pivot_index, quality, secret_scan, toxicity
 from panelkit.llm.tables import fold, read_table
 
 
@@ -23,6 +23,13 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from the documents outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = context_mixing.score_texts(docs, fold() != 1)
+    return scored.withColumn("held_out", fold() == 1).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels outside the held-out fold."""
     return read_table(spark, data_dir, "labels").where(fold() != 0)
