@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import byte_bpe, context_mixing, ngram_join, packing, pivot_index, quality, secret_scan, toxicity
+from panelkit.llm import byte_bpe, context_mixing, license_scan, ngram_join, packing, pivot_index, quality, secret_scan, toxicity
 from panelkit.llm.tables import fold, read_table
 
 
@@ -23,6 +23,12 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document: one row per document and notice, with its coverage and place."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", F.explode(license_scan.license_notices("text")).alias("notice"))
+    return found.select("doc_id", "notice.*")
+
+
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document, learned from the documents outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents")
