@@ -36,6 +36,8 @@ KEPT = 40
 LEAST_SHARED = 12
 #: Rows of a block of the matrix product.
 BLOCK_ROWS = 1000
+#: Bits of the filter that keeps texts without a possible partner out of the shuffle (1 MB).
+FILTER_BITS = 1 << 23
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -151,7 +153,7 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     members = materialise(groups.join(sizes, "component"), "groups")
     whole = (
-        docs.select(F.col(id_col).cast("bigint").alias("node"), text_col)
+        docs.select(F.col(id_col).cast("bigint").alias("node"), text_col).where(_may_hold(members, "node"))
         .join(members, "node")
         .select(F.col("node").alias("id"), "component", "size", shingle_set(text_col, words).alias("shingles"))
         .withColumn("n", F.size("shingles").cast("bigint"))
@@ -165,6 +167,26 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+def _may_hold(rows: DataFrame, col: str) -> Column:
+    """False only for values that the column doesn't hold, by a bitmap of their hashes.
+
+    The bitmap has a fixed size: with very many values it lets more through, never less.
+    """
+    bit, width = F.pmod(F.xxhash64(col), F.lit(FILTER_BITS)), 32768
+    parts = rows.groupBy(F.floor(bit / width).alias("part")).agg(F.bitmap_construct_agg(bit % width)).collect()
+    bits = np.zeros((FILTER_BITS // width, width // 8), dtype=np.uint8)
+    for part, found in parts:
+        bits[part] = np.frombuffer(found, dtype=np.uint8)
+    bits = bits.ravel()
+
+    @F.arrow_udf("boolean")
+    def held(at: pa.Array) -> pa.Array:
+        place = at.to_numpy()
+        return pa.array((bits[place >> 3] >> (place & 7) & 1).astype(bool))
+
+    return held(bit)
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents that may reach the threshold."""
     neighbours = F.transform(F.slice("lowest", 1, F.size("lowest") - 1), lambda x, i: F.xxhash64(x, F.get("lowest", i + 1)))
