@@ -9,8 +9,8 @@
 Every subcommand runs Spark jobs on the session `SparkSession.builder.getOrCreate()`
 returns (use spark-submit options or SPARK_* settings to point it at a cluster).
 `validate` exits with 1 when the verdict is a rejection; with `--sample` it validates a
-stored sample in sample mode.  `examples` reads a table that still carries row_seq
-(raw or merged observations), since "first row" means load order.
+stored sample in sample mode.  `examples` reads raw observations, published facts or a
+sample; without row_seq, "first row" means file order.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql import SparkSession
 from panelkit import spec
 from panelkit import operators as op
 from panelkit.plans.analyses import standard_analyses
-from panelkit.plans.publish import publish_dataset, published_paths
-from panelkit.plans.validate import validate_facts
+from panelkit.plans.publish import current_version, publish_dataset, published_paths
+from panelkit.plans.validate import validate_chosen
 from panelkit.sources.inventory import dataset_inventory
-from panelkit.sources.readers import read_labelled, read_parquet
+from panelkit.sources.readers import label, read_in_file_order, read_parquet
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,14 +44,16 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--partition-by-year", action="store_true", help="one facts folder per year")
 
     val = sub.add_parser("validate", help="write quality reports and give a verdict")
-    val.add_argument("--input", required=True, help="published facts or a stored sample (Parquet)")
+    which = val.add_mutually_exclusive_group(required=True)
+    which.add_argument("--input", help="facts or a sample (Parquet)")
+    which.add_argument("--published", help="published data set: its facts, or its first sample with --sample")
     val.add_argument("--out", required=True)
     val.add_argument("--sample", action="store_true", help="the input is a sample: row count always passes")
     val.add_argument("--strict", action="store_true", help="reject on any warning not ignored")
     val.add_argument("--ignore", action="append", default=[], help="name of a warning to ignore")
 
     ex = sub.add_parser("examples", help="show the four stock analyses")
-    ex.add_argument("--input", required=True, help="observations with row_seq (Parquet)")
+    ex.add_argument("--input", required=True, help="observations, published facts or a sample (Parquet)")
 
     se = sub.add_parser("search", help="search the indicator catalogue")
     se.add_argument("--catalogue", required=True)
@@ -64,6 +66,11 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _print(df) -> None:
+    """Show every row of a result."""
+    df.show(max(1, df.count()), truncate=False)
+
+
 def main(argv=None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"panelkit-{args.command}").getOrCreate()
@@ -81,23 +88,24 @@ def main(argv=None) -> int:
         ).show(truncate=False)
         return 0
     if args.command == "validate":
-        facts = read_parquet(spark, args.input)
-        verdict = validate_facts(facts, args.out, args.sample, args.strict, args.ignore)
+        published = current_version(spark, args.published or "")
+        verdict = validate_chosen(spark, published, args.out, args.input, args.sample, args.strict, args.ignore)
         row = verdict.collect()[0]
         verdict.show(truncate=False)
         return 0 if row.passed else 1
     if args.command == "examples":
-        facts = read_labelled(spark, args.input)
+        facts = read_in_file_order(spark, args.input)
+        facts = facts if spec.STATUS_COL in facts.columns else label(facts)
         for name, df in standard_analyses(facts).items():
             print(f"== {name}")
-            df.show(50, truncate=False)
+            _print(df)
         return 0
     if args.command == "search":
         catalogue = read_parquet(spark, args.catalogue)
-        op.search_catalogue(catalogue, args.query, args.field, args.literal).show(100, truncate=False)
+        _print(op.search_catalogue(catalogue, args.query, args.field, args.literal))
         return 0
     if args.command == "info":
-        paths = published_paths(args.published)
+        paths = published_paths(current_version(spark, args.published))
         names = {
             "Full dataset": paths["facts"],
             "Catalogue": paths["catalogue"],
@@ -106,7 +114,7 @@ def main(argv=None) -> int:
             "Sample": paths["sample"],
         }
         dataset_inventory(spark, names).show(truncate=False)
-        spark.read.parquet(paths["sections"]).show(200, truncate=False)
+        _print(spark.read.parquet(paths["sections"]))
         return 0
     return 2
 

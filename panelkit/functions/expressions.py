@@ -80,7 +80,7 @@ def year_span(lo: Column, hi: Column) -> Column:
 
 def edition_year(source: str = "source") -> Column:
     """The four digits that end a source edition name, as an integer; else null."""
-    digits = F.regexp_extract(F.col(source), r"([0-9]{4})$", 1)
+    digits = F.regexp_extract(F.col(source), r"([0-9]{4})\z", 1)
     return F.when(digits != F.lit(""), digits.cast("int"))
 
 

@@ -7,11 +7,17 @@ reaches the reducers as one partial row per map task, never as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions import count_where, is_ok, key_hash, known_unit, percent_text, round_half_even, year_span
+from panelkit.sources.workspace import written
+
+
+def _commonest_unit() -> Column:
+    """The unit with most rows among counted units; the smallest in code-point order wins a tie."""
+    return F.min_by("unit", F.when(F.col("unit").isNotNull(), F.struct(-F.col("n"), F.col("unit"))))
 
 
 def primary_unit(df: DataFrame) -> DataFrame:
@@ -20,33 +26,35 @@ def primary_unit(df: DataFrame) -> DataFrame:
     Units 'ND', 'CD' and null are ignored; ties go to the smallest unit in
     code-point order.  Codes with no real unit are absent.
     """
-    return (
-        df.where(F.col("indicator_code").isNotNull())
-        .select("indicator_code", known_unit().alias("unit"))
-        .where(F.col("unit").isNotNull())
-        .groupBy("indicator_code")
-        .agg(F.mode("unit", deterministic=True).alias("primary_unit"))
+    counted = (
+        df.select("indicator_code", known_unit().alias("unit"))
+        .where(F.col("indicator_code").isNotNull() & F.col("unit").isNotNull())
+        .groupBy("indicator_code", "unit")
+        .agg(F.count("*").alias("n"))
     )
+    return counted.groupBy("indicator_code").agg(_commonest_unit().alias("primary_unit"))
 
 
 def attach_primary_unit(df: DataFrame) -> DataFrame:
     """Every row plus its indicator's primary unit (null when there is none).
 
-    The unit table has one row per indicator; adaptive execution sees its real size
-    at run time and broadcasts it when it is small, so the facts are not shuffled.
+    The unit table is written first: it has one row per indicator, so Spark knows that
+    it is small and broadcasts it, and the facts are not shuffled.
     """
-    units = primary_unit(df)
+    units = written(primary_unit(df), "units")
     return df.join(units, on="indicator_code", how="left").select(*df.columns, "primary_unit")
 
 
 def first_row_per_key(df: DataFrame, keys=("indicator_code",), order_col: str = spec.ORDER_COL) -> DataFrame:
     """The first whole row, in load order, for each value of the key.
 
-    Nulls in key columns form one group.  `min_by` on a struct takes every column
-    from the same row, and is computed partially before the shuffle; a leading
-    hash of the key speeds up the sort-based aggregation (see `key_hash`).
+    Nulls in key columns form one group.  The smallest load sequence of each key is found
+    first; only the rows that have it are then aggregated whole, so long rows are
+    not sorted.
     """
     keys = list(keys)
+    least = written(df.groupBy(*keys).agg(F.min(order_col).alias(order_col)).select(order_col), "first-rows")
+    df = df.join(least, on=order_col, how="left_semi").select(*df.columns)
     first = F.min_by(F.struct(*df.columns), F.col(order_col)).alias("_first")
     return df.withColumn("_key", key_hash(*keys)).groupBy("_key", *keys).agg(first).select("_first.*")
 
@@ -54,13 +62,17 @@ def first_row_per_key(df: DataFrame, keys=("indicator_code",), order_col: str =
 def indicator_catalogue(df: DataFrame, order_col: str = spec.ORDER_COL) -> DataFrame:
     """One row per indicator code: first-seen name and section, and primary unit.
 
-    Rows with a null code form one more row, whose primary unit is null.  Name,
-    section and unit come out of a single aggregation over the facts.
+    Rows with a null code form one more row, whose primary unit is null.  The facts are
+    counted per code, name, section and unit by a hash aggregation; the few rows that
+    gives decide the rest.
     """
-    agg = df.groupBy("indicator_code").agg(
-        F.min_by(F.struct("indicator_name", "section"), F.col(order_col)).alias("_first"),
-        F.mode(known_unit(), deterministic=True).alias("_unit"),
+    counted = df.groupBy("indicator_code", "indicator_name", "section", known_unit().alias("unit")).agg(
+        F.min(order_col).alias("first"), F.count("*").alias("n")
+    )
+    by_unit = counted.groupBy("indicator_code", "unit").agg(
+        F.min_by(F.struct("indicator_name", "section"), "first").alias("names"), F.min("first").alias("first"), F.sum("n").alias("n")
     )
+    agg = by_unit.groupBy("indicator_code").agg(F.min_by("names", "first").alias("_first"), _commonest_unit().alias("_unit"))
     return agg.select(
         "indicator_code",
         F.col("_first.indicator_name").alias("indicator_name"),

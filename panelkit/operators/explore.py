@@ -278,8 +278,8 @@ def search_catalogue_batch(catalogue: DataFrame, requests: DataFrame) -> DataFra
 
     The catalogue is unpivoted to (field, value) and joined to the requests on the
     field, so each request meets only the values of its own field; the regular
-    expression is a JVM filter on the joined pairs.  Repeated requests are answered
-    independently.
+    expression is a JVM filter on the joined pairs.  Each distinct search is
+    matched once, then given to all requests that ask it.
     """
     accepted = review_search_requests(requests).where(F.col("reason").isNull())
     long = catalogue.select(
@@ -288,12 +288,10 @@ def search_catalogue_batch(catalogue: DataFrame, requests: DataFrame) -> DataFra
             F.array(*[F.struct(F.lit(f).alias("search_field"), F.col(f).alias("value")) for f in SEARCH_FIELDS])
         ).alias("kv"),
     ).select(*spec.CATALOGUE_COLUMNS, "kv.search_field", "kv.value")
-    matched = long.where(F.col("value").isNotNull()).join(
-        accepted.select("request_id", "search_field", "pattern"), on="search_field"
-    )
-    return matched.where(F.regexp_like(F.col("value"), F.col("pattern"))).select(
-        "request_id", *spec.CATALOGUE_COLUMNS
-    )
+    searches = accepted.select("search_field", "pattern").distinct()
+    matched = long.where(F.col("value").isNotNull()).join(searches, on="search_field")
+    answers = matched.where(F.regexp_like(F.col("value"), F.col("pattern")))
+    return answers.join(accepted, on=["search_field", "pattern"]).select("request_id", *spec.CATALOGUE_COLUMNS)
 
 
 # DuckDB statements of the results above, used by the tests as independent oracles.

@@ -225,8 +225,7 @@ def quality_report(
             from_stats.insert(0, rows["check_schema"])
         parts.append(st.select(F.inline(F.array(*from_stats))))
     elif "check_schema" in wanted:
-        # The schema check reads no data: it compares column names only.
-        parts.append(df.sparkSession.range(1).select(F.inline(F.array(rows["check_schema"]))))
+        parts.append(df.agg(F.count("*")).select(F.inline(F.array(rows["check_schema"]))))
     if "check_duplicate_key" in wanted:
         parts.append(_duplicate_key_check(df))
     report = parts[0]

@@ -18,10 +18,14 @@ from panelkit.functions import edition_year, is_nan, is_ok, key_hash, status_of
 from panelkit.operators.dimensions import catalogue_sql, indicator_catalogue
 from panelkit.operators.profile import PROFILE_METRICS, dataset_profile, profile_sql
 from panelkit.operators.quality import gate_sql, quality_report
+from panelkit.sources.workspace import written
 
 # An observation's identity inside an edition; nulls equal nulls, text exact.
 RELEASE_IDENTITY = ("source",) + spec.NATURAL_KEY[:2] + spec.TERRITORY_COLUMNS + ("year",)
 
+#: Relative difference below which two metrics count as equal.
+SAME_WITHIN = 1e-9
+
 
 def release_editions(release: DataFrame) -> DataFrame:
     """The non-null editions (source values) a release carries."""
@@ -38,7 +42,7 @@ def apply_release(observations: DataFrame, release: DataFrame, order_col: str =
     raw_cols = [c for c in observations.columns if c != spec.STATUS_COL]
     old = observations.select(*raw_cols)
     new = release.select(*raw_cols)
-    kept = old.join(release_editions(release), on="source", how="left_anti")
+    kept = old.join(written(release_editions(release), "editions"), on="source", how="left_anti")
     # A release row replaces an old row with the same load sequence.  Only old rows
     # inside the release's range of load sequences can clash: the range (two
     # numbers) becomes a filter that Parquet statistics use to skip row groups, so
@@ -62,7 +66,7 @@ def release_diff(observations: DataFrame, release: DataFrame) -> DataFrame:
     a list is built only for identities that changed and only from distinct values.
     """
     ident = list(RELEASE_IDENTITY)
-    old = observations.join(release_editions(release), on="source", how="left_semi")
+    old = observations.join(written(release_editions(release), "editions"), on="source", how="left_semi")
     new = release.where(F.col("source").isNotNull())
     both = old.select(*ident, "indicator_value", F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
         new.select(*ident, "indicator_value", F.lit(0).alias("_old"), F.lit(1).alias("_new"))
@@ -106,13 +110,15 @@ def _profile_long(profile: DataFrame, side: str) -> DataFrame:
 def release_comparison(before: DataFrame, after: DataFrame) -> DataFrame:
     """Profile metrics before and after a merge, and whether each changed.
 
-    `before` and `after` are labelled facts; two nulls count as equal.
+    `before` and `after` are labelled facts; two nulls count as equal, and so do values
+    that differ only in how a mean was rounded.
     """
     b = _profile_long(dataset_profile(before), "before")
     a = _profile_long(dataset_profile(after), "after")
-    return b.join(a, on="metric").select(
-        "metric", "before", "after", (~F.col("before").eqNullSafe(F.col("after"))).alias("changed")
-    )
+    before, after = F.col("before"), F.col("after")
+    close = F.abs(before - after) <= SAME_WITHIN * F.greatest(F.abs(before), F.abs(after))
+    same = before.eqNullSafe(after) | F.coalesce(close, F.lit(False))
+    return b.join(a, on="metric").select("metric", "before", "after", (~same).alias("changed"))
 
 
 def catalogue_diff(before: DataFrame, after: DataFrame) -> DataFrame:

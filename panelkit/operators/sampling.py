@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit import spec
-from panelkit.sources.workspace import checkpoint_dir
+from panelkit.sources.workspace import checkpoint_dir, written
 
 _TWO_POW_53 = float(2**53)
 # Safety margin of the candidate bound, in standard deviations of the candidate count.
@@ -95,7 +95,7 @@ def stratified_sample(
     spark = labelled.sparkSession
     strata = list(strata)
     columns = labelled.columns
-    quotas = stratum_quotas(labelled, n, strata)
+    quotas = written(stratum_quotas(labelled, n, strata), "quotas")
     q = F.col("quota").cast("double")
     bound = F.least(
         F.lit(1.0),

@@ -9,13 +9,17 @@ Outputs, under one folder:
 * `preview.csv` — the sample with its heavy text columns cut.
 
 Every output is written in parallel and replaces an earlier one whole, so a rerun
-after a stop yields the same data set.  The catalogue and the sample are derived
+after a stop yields the same data set.  Merged releases are published as versions, each in a
+folder of its own that counts once it is complete.  The catalogue and the sample are derived
 from the labelled input, because the facts are published without their load order
 and both depend on it; territories and sections are derived from the written facts.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +28,11 @@ from panelkit.operators.dimensions import indicator_catalogue, section_coverage,
 from panelkit.operators.rows import preview_truncate, published_columns
 from panelkit.operators.sampling import stratified_sample
 from panelkit.sources.inventory import dataset_inventory
-from panelkit.sources.readers import read_labelled, spread
+from panelkit.sources.readers import glob_paths, mark_complete, read_labelled
 from panelkit.sources.sinks import write_csv, write_parquet
 
+#: Empty file that marks a version as complete.
+COMPLETE = "_COMPLETE"
 PUBLISHED = {
     "facts": "facts.parquet",
     "catalogue": "catalogue.parquet",
@@ -61,11 +67,10 @@ def publish_labelled(
     spark = labelled.sparkSession
     base = out_dir.rstrip("/")
     paths = published_paths(base)
-    # Encoding the full facts is the heaviest step; an input that splits into fewer
-    # tasks than cores is spread first, and the CSV copy reads the written Parquet
-    # (already split into many files) instead of decoding the raw input again.
+    # The facts are written in load order, which their files keep without row_seq.  The
+    # CSV copy reads the written Parquet instead of decoding the raw input again.
     write_parquet(
-        published_columns(spread(labelled)),
+        published_columns(labelled.orderBy(spec.ORDER_COL)),
         paths["facts"],
         codec,
         level,
@@ -120,38 +125,21 @@ def publish_dataset(
 
 
 def publish_merged_release(merged: DataFrame, out_dir: str, codec: str = "zstd", level: int | None = 3) -> str:
-    """Write merged facts (from `apply_release`) and rebuild the reference tables from them.
-
-    The merged facts keep their load sequence, so later catalogue rebuilds still
-    know which row came first.  Catalogue, objects and sections are derived from the
-    written facts, so a rerun after a stop rebuilds the same tables.  Returns the
-    path of the written facts.
+    """Publish merged facts (from `apply_release`) as a new version of the data set.
 
-    The merge must not read the folder it replaces: an overwrite deletes the old
-    files first, so a stop in the middle would leave nothing to rerun from.  Merge
-    from the kept raw releases (or a previous version's folder) into a new folder.
+    The version holds everything `publish_labelled` writes, and `working.parquet`, the
+    facts with their load sequence for the next merge.  It gets a new folder, so the merge may
+    read the current version; `current_version` names the new one only when all of
+    it is written, and after a stop still the old one.  Returns the path of the working copy.
     """
-    spark = merged.sparkSession
-    base = out_dir.rstrip("/")
-    target = f"{base}/facts.parquet"
-    if any(_inside(f, target) for f in merged.inputFiles()):
-        raise ValueError(f"the merged facts read {target}, which this job would replace; write to a new folder")
-    facts_path = write_parquet(merged, target, codec, level)
-    facts = spark.read.schema(spec.LABELLED_SCHEMA).parquet(facts_path)
-    tables = {
-        "catalogue": indicator_catalogue(facts),
-        "objects": territory_reference(facts),
-        "sections": section_coverage(facts),
-    }
-    for name, table in tables.items():
-        write_parquet(table, f"{base}/{name}.parquet", codec, level)
-    return facts_path
+    folder = f"{out_dir.rstrip('/')}/versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    working = write_parquet(merged, f"{folder}/working.parquet", codec, level)
+    publish_labelled(merged.sparkSession.read.schema(merged.schema).parquet(working), folder, codec=codec, level=level)
+    mark_complete(merged.sparkSession, f"{folder}/{COMPLETE}")
+    return working
 
 
-def _inside(file_uri: str, folder: str) -> bool:
-    """True when a file URI lies inside a folder given as a path or URI."""
-    path = file_uri.split(":", 1)[1] if ":" in file_uri.split("/", 1)[0] else file_uri
-    path = "/" + path.lstrip("/")
-    folder_path = folder.split(":", 1)[1] if ":" in folder.split("/", 1)[0] else folder
-    folder_path = "/" + folder_path.lstrip("/").rstrip("/")
-    return path == folder_path or path.startswith(folder_path + "/")
+def current_version(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the newest complete version, or `out_dir` itself before the first merge."""
+    complete = glob_paths(spark, f"{out_dir.rstrip('/')}/versions/*/{COMPLETE}")
+    return complete[-1].removesuffix(f"/{COMPLETE}") if complete else out_dir.rstrip("/")

@@ -14,21 +14,20 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit import operators as op
-from panelkit.plans.analyses import analysis_sizes, standard_analyses
+from panelkit.plans.analyses import analyse_published, analysis_rows, standard_analyses
 from panelkit.plans.publish import publish_dataset, publish_merged_release, published_paths
 from panelkit.plans.search import answer_search_requests
-from panelkit.plans.validate import validate_dataset, validate_facts, validate_sample
+from panelkit.plans.validate import validate_chosen, validate_facts, validate_sample
 from panelkit.sources.inventory import dataset_inventory
 from panelkit.sources.readers import (
     label,
     read_observations,
     read_search_requests,
     scan_full_or_sample,
-    spread,
     table_path,
 )
 from panelkit.sources.sinks import read_csv, write_csv, write_parquet
-from panelkit.sources.workspace import new_run_dir
+from panelkit.sources.workspace import new_run_dir, written
 from panelkit.streaming.release_stream import (
     drain,
     read_release_stream,
@@ -50,15 +49,13 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return label(observations(spark, data_dir))
 
 
-def spread_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled observations spread over the cores when the scan splits into few tasks.
+def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations with the columns that the file has, labelled, without their load sequence.
 
-    Used by the runs of heavy aggregations over a few columns (many distinct
-    counts, sort-based first/last rows), where per-row work outweighs one extra
-    shuffle of the pruned columns; light and wide queries read the table as is.
-    On a large input `spread` changes nothing.
+    The quality checks read these, so that they see a missing or an extra column.
     """
-    return spread(labelled(spark, data_dir))
+    facts = spark.read.parquet(table_path(data_dir, "observations")).drop(spec.ORDER_COL)
+    return label(facts) if "indicator_value" in facts.columns else facts
 
 
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +154,7 @@ def run_first_row_per_key(spark, data_dir):
 
 
 def run_indicator_catalogue(spark, data_dir):
-    return op.indicator_catalogue(spread_labelled(spark, data_dir))
+    return op.indicator_catalogue(labelled(spark, data_dir))
 
 
 def run_territory_reference(spark, data_dir):
@@ -243,12 +240,12 @@ def run_approx_distinct_series(spark, data_dir):
 
 
 def _report(spark, data_dir):
-    return op.quality_report(op.published_columns(labelled(spark, data_dir)))
+    return op.quality_report(stored_facts(spark, data_dir))
 
 
 def _check(name):
     def run(spark, data_dir):
-        return op.single_check(op.published_columns(labelled(spark, data_dir)), name)
+        return op.single_check(stored_facts(spark, data_dir), name)
 
     run.__name__ = f"run_{name}"
     run.__doc__ = f"The {name.removeprefix('check_').replace('_', ' ')} check over the published facts."
@@ -273,7 +270,7 @@ def run_quality_gate(spark, data_dir):
 
 
 def run_validate_dataset(spark, data_dir):
-    return validate_dataset(labelled(spark, data_dir), new_run_dir(spark, "validate"))
+    return validate_facts(stored_facts(spark, data_dir), new_run_dir(spark, "validate"))
 
 
 def run_validate_sample(spark, data_dir):
@@ -281,7 +278,8 @@ def run_validate_sample(spark, data_dir):
 
 
 def run_validate_release(spark, data_dir):
-    return validate_facts(op.published_columns(merged(spark, data_dir)), new_run_dir(spark, "validate_release"))
+    facts = written(op.published_columns(merged(spark, data_dir)), "merged")
+    return validate_facts(facts, new_run_dir(spark, "validate_release"))
 
 
 # Exploration ------------------------------------------------------------------------
@@ -326,11 +324,11 @@ def run_district_year_means(spark, data_dir):
 
 
 def run_top_latest_every_indicator(spark, data_dir):
-    return op.top_latest_every_indicator(spread_labelled(spark, data_dir))
+    return op.top_latest_every_indicator(labelled(spark, data_dir))
 
 
 def run_latest_year_by_indicator(spark, data_dir):
-    return op.latest_year_by_indicator(spread_labelled(spark, data_dir))
+    return op.latest_year_by_indicator(labelled(spark, data_dir))
 
 
 def run_search_catalogue(spark, data_dir):
@@ -345,7 +343,7 @@ def run_search_catalogue_batch(spark, data_dir):
 
 
 def run_standard_analyses(spark, data_dir):
-    return analysis_sizes(standard_analyses(labelled(spark, data_dir)))
+    return analysis_rows(standard_analyses(labelled(spark, data_dir)))
 
 
 # Sampling ---------------------------------------------------------------------------
@@ -363,7 +361,7 @@ def run_stratified_sample(spark, data_dir):
 
 
 def run_duplicate_key_groups(spark, data_dir):
-    return op.duplicate_key_groups(spread_labelled(spark, data_dir))
+    return op.duplicate_key_groups(labelled(spark, data_dir))
 
 
 def run_territory_code_conflicts(spark, data_dir):
@@ -382,6 +380,26 @@ def run_unit_conflicts(spark, data_dir):
     return op.unit_conflicts(observations(spark, data_dir))
 
 
+def run_published_analyses(spark, data_dir):
+    """Publish the observations and analyse the stored facts, which carry no load sequence."""
+    out = new_run_dir(spark, "published_analyses")
+    publish_dataset(spark, table_path(data_dir, "observations"), out, csv_gzip=False)
+    return analysis_rows(analyse_published(spark, out))
+
+
+def run_validate_chosen_input(spark, data_dir):
+    """Validate a release at a path of its own, the published sample and the published facts."""
+    out = new_run_dir(spark, "validate_chosen")
+    publish_dataset(spark, table_path(data_dir, "observations"), out, csv_gzip=False)
+    release = write_parquet(op.published_columns(label(release_rows(spark, data_dir))), f"{out}/release.parquet")
+    cases = {"explicit": (release, True), "sample": (None, True), "full": (None, False)}
+    verdicts = [
+        validate_chosen(spark, out, f"{out}/reports/{name}", path, sample).select(F.lit(name).alias("choice"), "*")
+        for name, (path, sample) in cases.items()
+    ]
+    return verdicts[0].union(verdicts[1]).union(verdicts[2])
+
+
 # Releases ---------------------------------------------------------------------------
 
 
@@ -397,9 +415,7 @@ def run_release_comparison(spark, data_dir):
 
 
 def run_release_quality_diff(spark, data_dir):
-    return op.release_quality_diff(
-        op.published_columns(labelled(spark, data_dir)), op.published_columns(merged(spark, data_dir))
-    )
+    return op.release_quality_diff(stored_facts(spark, data_dir), written(op.published_columns(merged(spark, data_dir)), "merged"))
 
 
 def run_release_diff(spark, data_dir):
@@ -415,15 +431,15 @@ def run_edition_value_disagreements(spark, data_dir):
 
 
 def run_series_year_changes(spark, data_dir):
-    return op.series_year_changes(spread_labelled(spark, data_dir))
+    return op.series_year_changes(labelled(spark, data_dir))
 
 
 def run_region_rank_history(spark, data_dir):
-    return op.region_rank_history(spread_labelled(spark, data_dir))
+    return op.region_rank_history(labelled(spark, data_dir))
 
 
 def run_latest_edition_values(spark, data_dir):
-    return op.latest_edition_values(spread_labelled(spark, data_dir))
+    return op.latest_edition_values(labelled(spark, data_dir))
 
 
 # Streaming --------------------------------------------------------------------------

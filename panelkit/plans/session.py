@@ -36,9 +36,3 @@ def recommended_conf(total_cores: int, input_bytes: int | None = None) -> dict[s
         "spark.sql.parquet.aggregatePushdown": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
-
-
-def apply_conf(spark, conf: dict[str, str]) -> None:
-    """Set runtime SQL settings on a running session."""
-    for key, value in conf.items():
-        spark.conf.set(key, value)

@@ -7,7 +7,8 @@ a rejection can always be read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.operators.dimensions import section_summary
@@ -15,6 +16,7 @@ from panelkit.operators.profile import dataset_profile, profile_metrics
 from panelkit.operators.quality import quality_gate, quality_report
 from panelkit.operators.rows import published_columns
 from panelkit.operators.sampling import stratified_sample
+from panelkit.sources.readers import glob_paths
 from panelkit.sources.sinks import write_parquet
 
 
@@ -60,3 +62,21 @@ def validate_sample(
     """Validate the stratified sample in sample mode (the row-count check always passes)."""
     sample = published_columns(stratified_sample(labelled, n, seed))
     return validate_facts(sample, out_dir, True, fail_on_warn, ignore_warn)
+
+
+def validate_chosen(
+    spark: SparkSession, published: str, out_dir: str, path: str | None = None, sample_mode: bool = False,
+    fail_on_warn: bool = False, ignore_warn=(),
+) -> DataFrame:
+    """Validate an explicit path, else the first published sample in sample mode, else the full facts.
+
+    Returns the number of rows read and the verdict; a missing input is an error.
+    """
+    if path is None and sample_mode:
+        samples = glob_paths(spark, f"{published.rstrip('/')}/sample*.parquet")
+        if not samples:
+            raise FileNotFoundError(f"no sample in {published}")
+        path = samples[0]
+    facts = spark.read.parquet(path or f"{published.rstrip('/')}/facts.parquet").drop(spec.ORDER_COL)
+    verdict = validate_facts(facts, out_dir, sample_mode, fail_on_warn, ignore_warn)
+    return verdict.select(F.lit(facts.count()).cast("bigint").alias("rows"), "*")

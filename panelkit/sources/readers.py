@@ -7,6 +7,7 @@ their leading zeros, whatever the file format would infer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions import status_of
@@ -33,27 +34,14 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     """The raw observations exactly as stored: row_seq plus the fourteen raw columns.
 
     Sentinels, nulls, NaN, edge spaces and repeated rows are all kept.  A missing
-    path is an error, never an empty table.
+    path or column is an error, never an empty table or a column of nulls.
     """
+    missing = set(spec.RAW_SCHEMA.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks columns: {', '.join(sorted(missing))}")
     return read_parquet(spark, path, spec.RAW_SCHEMA)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None, key: str = spec.ORDER_COL) -> DataFrame:
-    """Spread a scan that splits into fewer tasks than the cluster has cores.
-
-    A Parquet file with one large row group is read by a single task, which then
-    does all the decoding, hashing and encoding alone.  Such a scan is hash
-    partitioned on the load sequence into `min_partitions` parts (default: the
-    cluster's parallelism).  Large inputs already split into many more tasks than
-    cores, so for them nothing changes and no shuffle is added.  Column pruning and
-    filters still reach the scan through the repartition.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)
-
-
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
     """Raw observations with the value_status label appended."""
     return label(read_observations(spark, path))
@@ -69,6 +57,20 @@ def read_search_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, spec.SEARCH_REQUEST_SCHEMA)
 
 
+def read_in_file_order(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table with its rows' places in the files as load sequence.
+
+    Published facts carry no row_seq, but are written in load order: by number of the part
+    file, then by row.  An existing row_seq is kept.
+    """
+    facts = spark.read.parquet(path)
+    if spec.ORDER_COL in facts.columns:
+        return facts
+    part = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).try_cast("bigint")
+    place = F.coalesce(part, F.lit(0)) * (1 << 40) + F.col("_metadata.row_index")
+    return facts.select("*", place.alias(spec.ORDER_COL))
+
+
 def _filesystem(spark: SparkSession, path: str):
     """The Hadoop FileSystem serving a path, and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
@@ -89,6 +91,12 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(st.getPath().toString()) for st in statuses) if statuses else []
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Create an empty file, in one step that readers see whole or not at all."""
+    fs, jpath = _filesystem(spark, path)
+    fs.create(jpath).close()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when the path names a single file rather than a folder."""
     fs, jpath = _filesystem(spark, path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -42,3 +42,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint directory for one run of a job."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/panelkit-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a working table to the shared folder and read it back.
+
+    This cuts the lineage, computes a table used twice once, and tells Spark the table's
+    real size, so that joins with a small one broadcast it and leave the other side in place.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

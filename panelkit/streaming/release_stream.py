@@ -23,6 +23,9 @@ from panelkit.functions import count_where, is_ok, round_half_even, status_of
 from panelkit.sources.readers import is_file
 from panelkit.sources.sinks import write_parquet
 
+#: Files up to this much older than the newest one are read; Spark's default drops them after a week.
+KEEP_FILES = "36500d"
+
 
 def read_release_stream(
     spark: SparkSession, path: str, schema=spec.RAW_SCHEMA, max_files_per_trigger: int | None = None
@@ -30,9 +33,10 @@ def read_release_stream(
     """Release rows as a stream of Parquet files.
 
     `path` is a folder that receives files, or one Parquet file; a single file is
-    streamed by watching its folder with a file-name filter.
+    streamed by watching its folder with a file-name filter.  Files count however
+    old they are compared with others.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if is_file(spark, path):

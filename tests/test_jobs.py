@@ -2,12 +2,14 @@
 
 import math
 import os
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from panelkit import operators as op
 from panelkit import spec
+from panelkit.plans import runs
 from panelkit.plans.publish import publish_dataset
 from panelkit.plans.validate import validate_dataset, validate_sample
 from panelkit.sources.inventory import dataset_inventory
@@ -185,23 +187,22 @@ def test_single_file_streams(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "t")).count() == read_observations(spark, path).count()
 
 
-def test_merged_release_is_written_with_rebuilt_reference_tables(spark, scratch):
-    from panelkit.plans.publish import publish_merged_release
+def test_merged_release_is_a_complete_version(spark, scratch):
+    from panelkit.plans.publish import current_version, publish_merged_release
 
     obs = read_observations(spark, table_path(_dir(), "observations"))
     rel = read_observations(spark, table_path(_dir(), "release_update"))
     merged = op.apply_release(obs, rel)
-    path = publish_merged_release(merged, scratch)
-    back = spark.read.schema(spec.LABELLED_SCHEMA).parquet(path)
+    back = spark.read.parquet(publish_merged_release(merged, scratch))
     rows = back.count()
     assert rows == merged.count() == back.select("row_seq").distinct().count()
-    cat = spark.read.parquet(os.path.join(scratch, "catalogue.parquet"))
+    folder = current_version(spark, scratch)
+    assert spark.read.parquet(folder + "/facts.parquet").columns == list(spec.PUBLISHED_COLUMNS)
+    assert read_csv(spark, folder + "/facts.csv.gz", spec.PUBLISHED_SCHEMA).count() == rows
+    cat = spark.read.parquet(folder + "/catalogue.parquet")
     assert sorted(map(tuple, cat.collect()), key=repr) == sorted(
         map(tuple, op.indicator_catalogue(merged).collect()), key=repr
     )
-    # Publishing the same merge again gives the same facts.
-    publish_merged_release(op.apply_release(obs, rel), scratch)
-    assert spark.read.parquet(path).count() == rows
 
 
 def test_search_job_writes_answers_and_rejections(spark, scratch):
@@ -237,16 +238,70 @@ def test_sinks_round_trip_the_odd_tables_exactly(spark, scratch, fmt):
     assert back.exceptAll(lab).count() == 0 and lab.exceptAll(back).count() == 0
 
 
-def test_merge_refuses_to_replace_its_own_input(spark, scratch):
-    from panelkit.plans.publish import publish_merged_release
-
-    obs = read_observations(spark, table_path(_dir(), "observations"))
-    rel = read_observations(spark, table_path(_dir(), "release_update"))
-    facts = write_parquet(op.apply_release(obs, rel), os.path.join(scratch, "facts.parquet"))
-    published = spark.read.schema(spec.LABELLED_SCHEMA).parquet(facts)
-    with pytest.raises(ValueError):
-        publish_merged_release(op.apply_release(published, rel), scratch)
-    assert spark.read.parquet(facts).count() == published.count()
+@pytest.mark.parametrize("folder", ["plain", "with space", "relative"])
+def test_merging_into_published_facts_keeps_every_row(spark, scratch, folder):
+    from panelkit.plans.publish import COMPLETE, current_version, publish_merged_release
+
+    out = os.path.relpath(os.path.join(scratch, folder)) if folder == "relative" else os.path.join(scratch, folder)
+    obs = read_observations(spark, table_path(_dir("sf0.001"), "observations"))
+    rel = read_observations(spark, table_path(_dir("sf0.001"), "release_update"))
+    first = spark.read.parquet(publish_merged_release(op.apply_release(obs, rel), out))
+    old, rows = current_version(spark, out), first.count()
+    again = publish_merged_release(op.apply_release(first, rel), out)
+    assert spark.read.parquet(again).count() == first.count() == rows
+    new = current_version(spark, out)
+    assert new != old
+    # A version that a stop left without its mark does not count.
+    half = os.path.join(out, "versions", "9" * 20 + "-half")
+    os.makedirs(half)
+    assert not os.path.exists(os.path.join(half, COMPLETE)) and current_version(spark, out) == new
+
+
+def test_streams_read_files_of_any_age(spark, scratch):
+    rows = read_observations(spark, table_path(_dir("sf0.001"), "release_update"))
+    for k, days in enumerate((0, 30)):
+        part = os.path.join(scratch, f"part{k}")
+        rows.where(f"row_seq % 2 = {k}").coalesce(1).write.parquet(part)
+        os.makedirs(os.path.join(scratch, "in"), exist_ok=True)
+        file = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        os.rename(os.path.join(part, file), os.path.join(scratch, "in", f"{k}.parquet"))
+        when = time.time() - days * 86400
+        os.utime(os.path.join(scratch, "in", f"{k}.parquet"), (when, when))
+    source = os.path.join(scratch, "in")
+    drain(stream_label_append(read_release_stream(spark, source, max_files_per_trigger=1), os.path.join(scratch, "t"), os.path.join(scratch, "c")))
+    assert spark.read.parquet(os.path.join(scratch, "t")).count() == rows.count()
+
+
+def test_published_facts_give_the_same_analyses_as_observations(spark, scratch):
+    got, want = runs.run_published_analyses(spark, _dir()), runs.run_standard_analyses(spark, _dir())
+    rows = sorted(map(tuple, got.collect()), key=repr)
+    assert rows == sorted(map(tuple, want.collect()), key=repr)
+    assert {r[0] for r in rows} == {"product", "population", "sections", "wages"}
+    top = runs.run_top_latest_first_row(spark, _dir()).orderBy("position").collect()
+    assert [(r[1], r[2]) for r in sorted(r for r in rows if r[0] == "product")] == [(r.position, r.object_name) for r in top]
+
+
+def test_each_chosen_input_is_validated(spark):
+    got = {r.choice: r for r in runs.run_validate_chosen_input(spark, _dir()).collect()}
+    assert got["full"].rows == read_observations(spark, table_path(_dir(), "observations")).count()
+    assert got["explicit"].rows == read_observations(spark, table_path(_dir(), "release_update")).count()
+    assert got["sample"].rows <= spec.SAMPLE_SIZE
+    assert all(r.n_ok + r.n_warn + r.n_ignored + r.n_fail == 7 for r in got.values())
+
+
+def test_stored_columns_decide_the_schema_check(spark, scratch):
+    obs = read_observations(spark, table_path(_dir("sf0.001"), "observations"))
+    for name, table, status in (("less", obs.drop("comment"), "fail"), ("more", obs.selectExpr("*", "1 as extra"), "warn")):
+        table.write.parquet(os.path.join(scratch, name, "observations.parquet"))
+        assert runs.run_check_schema(spark, os.path.join(scratch, name)).first().status == status
+        assert runs.run_quality_report(spark, os.path.join(scratch, name)).count() == 7
+    with pytest.raises(ValueError, match="comment"):
+        read_observations(spark, os.path.join(scratch, "less", "observations.parquet"))
+
+
+def test_equal_data_in_other_partitions_has_not_changed(spark):
+    facts = read_labelled(spark, table_path(_dir(), "observations"))
+    assert op.release_comparison(facts, facts.repartition(7, "object_name")).where("changed").count() == 0
 
 
 def test_facts_partitioned_by_year_prune_on_read(spark, scratch):

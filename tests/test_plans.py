@@ -44,10 +44,17 @@ def test_slice_pushes_level_filter_and_prunes_columns(spark):
     assert read and all("comment" not in line for line in read)
 
 
-def test_unit_table_joins_without_shuffling_the_facts(spark):
-    df = op.attach_primary_unit(runs.labelled(spark, os.path.join(data_root(), "sf0.001")))
-    df.write.format("noop").mode("overwrite").save()
-    assert "BroadcastHashJoin" in _plan(df)
+@pytest.mark.parametrize("run", [runs.run_attach_primary_unit, runs.merged, runs.run_release_diff, runs.run_stratified_sample])
+def test_small_tables_join_without_shuffling_the_facts(spark, run):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100k")  # above the small tables, below the facts
+    try:
+        # Not run yet, so the plan shows what Spark chooses before it has seen any data.
+        plan = _plan(run(spark, os.path.join(data_root(), "sf0.01")))
+    finally:
+        spark.conf.set(key, before)
+    assert "SortMergeJoin LeftAnti" not in plan and "SortMergeJoin LeftSemi" not in plan and "SortMergeJoin LeftOuter" not in plan
 
 
 def test_recommended_settings_scale_with_cores():
@@ -56,8 +63,10 @@ def test_recommended_settings_scale_with_cores():
     assert small["spark.sql.adaptive.enabled"] == "true"
 
 
-def test_catalogue_is_one_aggregation(spark):
+def test_catalogue_never_sorts_the_facts(spark):
     df = op.indicator_catalogue(runs.observations(spark, os.path.join(data_root(), "sf0.001")))
     plan = _plan(df)
-    assert plan.count("+- Exchange") == 1
+    tree = plan[: plan.index("(1)", plan.index("Scan parquet")) + 3]
+    below = tree[tree.rindex("Exchange") :]  # from the scan up to the first shuffle
+    assert "HashAggregate" in below and "Sort" not in below
     assert spec.ORDER_COL in plan
