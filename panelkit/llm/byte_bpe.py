@@ -45,14 +45,17 @@ class ByteBPE:
         self.split = regex.compile(pattern).findall
         self.neighbours: dict[tuple[int, int], bool] = {}
         self.pieces = _Remembered(self._encode_piece)
-        self.chunks = _Remembered(lambda chunk: b"".join(map(self.pieces.__getitem__, self.split(chunk))))
+        self.after_space = _Remembered(lambda chunk: self._encode_split(" " + chunk))
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as packed 32-bit integers."""
         if _INNER_SPACE.search(text):
-            return b"".join(map(self.pieces.__getitem__, self.split(text)))
+            return self._encode_split(text)
         first, *rest = text.split(" ")
-        return self.chunks[first] + b"".join([self.chunks[" " + chunk] for chunk in rest])
+        return self._encode_split(first) + b"".join(map(self.after_space.__getitem__, rest))
+
+    def _encode_split(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
