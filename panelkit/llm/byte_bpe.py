@@ -25,7 +25,7 @@ from panelkit.llm.tables import tokenizer_file
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Remembered pieces, and pairs of tokens, per Python worker.
-MEMORY = 600_000
+MEMORY = 400_000
 
 #: A space inside or at the end of a run of white space; elsewhere a piece can start at a space.
 _INNER_SPACE = regex.compile(r"[\s\x1c-\x1f] (?:[\s\x1c-\x1f]|\Z)")
