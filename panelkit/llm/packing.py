@@ -24,7 +24,7 @@ BLOCK_TOKENS = 6_000_000
 #: Sequences with more free places than this share of their length are packed again with the next block.
 REPACK_SHARE = 0.002
 #: Remembered words per Python worker.
-MEMORY = 200_000
+MEMORY = 400_000
 
 
 @lru_cache(maxsize=2)
@@ -44,8 +44,8 @@ def word_tokens(texts: list[str | None], vocabulary: bytes) -> list[bytes]:
     """
     tokenizer, known = _tokenizer(vocabulary)
     out = []
-    for start in range(0, len(texts), 64):
-        words = [(t or "").split(" ") for t in texts[start : start + 64]]
+    for start in range(0, len(texts), 256):
+        words = [(t or "").split(" ") for t in texts[start : start + 256]]
         if len(known) > MEMORY:
             known.clear()
         new = list(set().union(*words).difference(known))
