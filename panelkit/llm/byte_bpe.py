@@ -113,16 +113,14 @@ class ByteBPE:
 
 
 class _Remembered(dict):
-    """Results of a function by argument; forgets all when full."""
+    """Results of a function by argument; when full it keeps those it has, the frequent ones."""
 
     def __init__(self, function):
         self.function = function
 
     def __missing__(self, key):
-        if len(self) >= MEMORY:
-            self.clear()
         out = self.function(key)
-        if len(key) <= 64:
+        if len(key) <= 64 and len(self) < MEMORY:
             self[key] = out
         return out
 

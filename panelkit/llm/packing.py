@@ -46,12 +46,13 @@ def word_tokens(texts: list[str | None], vocabulary: bytes) -> list[bytes]:
     out = []
     for start in range(0, len(texts), 256):
         words = [(t or "").split(" ") for t in texts[start : start + 256]]
-        if len(known) > MEMORY:
-            known.clear()
         new = list(set().union(*words).difference(known))
         for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = np.array(found.ids, dtype="<u4").tobytes()
         out += [b"".join(map(known.__getitem__, w)) for w in words]
+        if len(known) > MEMORY:  # the words met first are the frequent ones
+            for word in new:
+                del known[word]
     return out
 
 
