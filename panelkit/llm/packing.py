@@ -7,6 +7,8 @@ it leaves more tightly.
 
 from __future__ import annotations
 
+import re
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,6 +18,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from panelkit.llm.tables import tokenizer_file
 
@@ -27,33 +31,45 @@ REPACK_SHARE = 0.002
 MEMORY = 400_000
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(vocabulary: bytes):
-    from tokenizers import Tokenizer
+#: A word of letters whose lower case is the same in every library, with the signs after it.
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿА-я]+)([.,;:!?]*)")
 
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+
+class _WordTokens(dict):
+    """Packed token ids by written word; when full it keeps the words met first, the frequent ones."""
+
+    def __init__(self, vocabulary: bytes):
+        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        alphabet, others = set(ByteLevel.alphabet()), iter(range(256, 512))
+        self.signs = {byte: byte if chr(byte) in alphabet else next(others) for byte in range(256)}
+
+    def __missing__(self, written: str) -> bytes:
+        word = _WORD.fullmatch(written)
+        if word is None:
+            out = array("I", self.tokenizer.encode(written, add_special_tokens=False).ids).tobytes()
+        elif word[2]:
+            out = self[word[1]] + self[word[2]]
+        else:
+            signs = written.lower().encode().decode("latin-1").translate(self.signs)
+            out = array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+        if len(self) < MEMORY and len(written) <= 64:
+            self[written] = out
+        return out
+
+
+_word_tokens = lru_cache(maxsize=2)(_WordTokens)
 
 
 def word_tokens(texts: list[str | None], vocabulary: bytes) -> list[bytes]:
     """Token ids of each text as packed 32-bit integers, without special tokens.
 
-    For tokenizers that drop white space: words between spaces are encoded on their own
-    and remembered.
+    For byte-level tokenizers that lower-case, drop white space and part letters from
+    punctuation: words between spaces are encoded on their own and remembered.
     """
-    tokenizer, known = _tokenizer(vocabulary)
-    out = []
-    for start in range(0, len(texts), 256):
-        words = [(t or "").split(" ") for t in texts[start : start + 256]]
-        new = list(set().union(*words).difference(known))
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        out += [b"".join(map(known.__getitem__, w)) for w in words]
-        if len(known) > MEMORY:  # the words met first are the frequent ones
-            for word in new:
-                del known[word]
-    return out
+    known = _word_tokens(vocabulary)
+    return [b"".join(map(known.__getitem__, (t or "").replace("\n", " ").split(" "))) for t in texts]
 
 
 def best_two_fit(sizes: list[int], capacity: int) -> list[list[int]]:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from panelkit.llm import byte_bpe, context_mixing, fingerprint, license_scan, packing, quality, secret_scan, toxicity
 from panelkit.llm.tables import fold, read_table, tokenizer_file
@@ -116,7 +117,8 @@ def test_packing_places_every_token_once(spark):
     texts = [*ODD, *("some words " * n for n in range(1, 900, 7))]
     docs = frame(spark, texts, "tokens").coalesce(1)
     rows = packing.pack_documents(docs).collect()
-    tokenizer, _ = packing._tokenizer(tokenizer_file("word_bpe_49k.json"))
+    tokenizer = Tokenizer.from_buffer(tokenizer_file("word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
     want = Counter((r.doc_id, tuple(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + (1,)) for r in docs.where("doc_id > 0").collect())
     pieces: dict = {}
     for r in sorted((r for r in rows if r.doc_id), key=lambda r: (r.doc_id, r.piece)):
@@ -131,6 +133,16 @@ def test_packing_places_every_token_once(spark):
     assert max(places.values()) <= 4096 and len(places) <= math.ceil(sum(places.values()) / 4096 * 1.02) + 1
 
 
+def test_word_tokens_equal_those_of_whole_texts():
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_buffer(vocabulary)
+    tokenizer.encode_special_tokens = True
+    letters, pick = "aB É\nñßçÀ's.,;!?0İΣσς\x1c\x85\xa0e\u0301ЙйЁё-ÿŸ😀ıſ<|>", random.Random(3)
+    texts = ["".join(pick.choices(letters, k=pick.randrange(30))) for _ in range(5000)]
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(t, "<u4").tolist() for t in packing.word_tokens(texts, vocabulary)] == want
+
+
 def test_two_small_items_replace_a_looser_one():
     assert sorted(map(sorted, packing.best_two_fit([6, 3, 2, 2], 10))) == [[0, 2, 3], [1]]
 
