@@ -24,8 +24,8 @@ from panelkit.llm.tables import tokenizer_file
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Remembered pieces, and pairs of tokens, per Python worker.
-MEMORY = 400_000
+#: Remembered pairs of tokens, words after a space, and other pieces, per Python worker.
+PAIRS, WORDS, PIECES = 400_000, 700_000, 100_000
 
 #: A space inside or at the end of a run of white space; elsewhere a piece can start at a space.
 _INNER_SPACE = regex.compile(r"[\s\x1c-\x1f] (?:[\s\x1c-\x1f]|\Z)")
@@ -44,8 +44,8 @@ class ByteBPE:
         self.automaton.make_automaton()
         self.split = regex.compile(pattern).findall
         self.neighbours: dict[tuple[int, int], bool] = {}
-        self.pieces = _Remembered(self._encode_piece)
-        self.after_space = _Remembered(lambda chunk: self._encode_split(" " + chunk))
+        self.pieces = _Remembered(self._encode_piece, PIECES)
+        self.after_space = _Remembered(self._encode_after_space, WORDS)
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as packed 32-bit integers."""
@@ -57,6 +57,13 @@ class ByteBPE:
     def _encode_split(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
+    def _encode_after_space(self, chunk: str) -> bytes:
+        first, *rest = self.split(" " + chunk)
+        if not rest:
+            return self._encode_piece(first)
+        start = self.after_space[first[1:]] if len(first) > 1 else self.pieces[first]
+        return start + b"".join(map(self.pieces.__getitem__, rest))
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -95,7 +102,7 @@ class ByteBPE:
         """Whether merging the joined bytes of two tokens gives back these two tokens."""
         known = self.neighbours.get((left, right))
         if known is None:
-            if len(self.neighbours) >= MEMORY:
+            if len(self.neighbours) >= PAIRS:
                 self.neighbours.clear()
             known = self.neighbours[left, right] = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
         return known
@@ -115,12 +122,12 @@ class ByteBPE:
 class _Remembered(dict):
     """Results of a function by argument; when full it keeps those it has, the frequent ones."""
 
-    def __init__(self, function):
-        self.function = function
+    def __init__(self, function, size: int):
+        self.function, self.size = function, size
 
     def __missing__(self, key):
         out = self.function(key)
-        if len(key) <= 64 and len(self) < MEMORY:
+        if len(key) <= 64 and len(self) < self.size:
             self[key] = out
         return out
 
