@@ -103,6 +103,16 @@ def test_classifiers_on_held_out_labels(spark, name):
     assert [toxic.plain(w) for w in ("1d10t", "i.d.i.o.t", "idiiiooot", "cl0wn!!", "plain,")] == ["idiot", "idiot", "idiot", "clown", "plain"]
 
 
+def test_toxic_words_in_spaced_or_stretched_spelling():
+    # Made-up texts with deliberately distorted spelling.
+    letters = toxicity.CharacterModel.of({"you": 500, "are": 500, "a": 900, "an": 300, "as": 400, "clown": 3, "idiot": 3, "stupid": 3, "ass": 2, "plain": 50, "s": 5})
+    model = toxicity.ToxicityModel({"|clown|": 0.9, "|idiot|": 0.9, "|ass|": 0.9}, 0.0, letters)
+    toxic = ["you are a c l o w n", "s t u p i d i d i o t", "an a s s!", "c  l  0  w  n", "c - l - o - w - n", "i d i i i i o t", "cl" + "o" * 60 + "wn", "i" + "." * 50 + "diot"]
+    assert [model.score(t) > 0.5 for t in toxic] == [True] * len(toxic)
+    assert [model.score(t) for t in ("you are a plain", "4 5 5", "a b c", "- a - " * 20_000, "x y " * 20_000)] == [0.0] * 5
+    assert letters.split("a n i d i o t") == ["an", "idiot"]
+
+
 def test_classifiers_without_labels(spark):
     docs, none = frame(spark, ODD), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     scores = docs.select(quality.quality_score("text", quality.fit_quality(docs, none)).alias("a"), toxicity.toxicity_score("text", toxicity.fit_toxicity(docs, none)).alias("b"))
