@@ -8,17 +8,46 @@ The share of the template's words that align is its coverage.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Texts of common license notices, as their licenses word them.
+#: Notices of common licenses, one per line, as their licenses or their users word them.  Words in
+#: brackets tell licenses apart: they must stand in the text as they are, one after the other.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
-    "MIT": "Released under the MIT License",
+    "Apache-2.0": """Licensed under the [Apache License, Version 2.0]
+        under the [Apache License 2.0]
+        [Apache License Version 2.0]
+        SPDX-License-Identifier: [Apache-2.0]""",
+    **{
+        name: f"""under the terms of the [GNU {kind} Public License] as published by the Free Software Foundation; either [version {version}] of the License
+        under the terms of the [GNU {kind} Public License version {version}] as published by the Free Software Foundation
+        licensed under the [GNU {kind} Public License, version {version}]
+        [GNU {kind} Public License version {version}]
+        [GNU {kind} Public License v{version}]
+        under the [GNU {short} v{version}]
+        under the [{short}v{version}]
+        under the [{short} {version}]
+        SPDX-License-Identifier: [{short}-{number}]"""
+        for name, kind, short, version, number in (
+            ("GPL-3.0", "General", "GPL", "3", "3.0"),
+            ("GPL-2.0", "General", "GPL", "2", "2.0"),
+            ("LGPL-3.0", "Lesser General", "LGPL", "3", "3.0"),
+            ("LGPL-2.1", "Lesser General", "LGPL", "2.1", "2.1"),
+            ("AGPL-3.0", "Affero General", "AGPL", "3", "3.0"),
+        )
+    },
+    "MIT": """Released under the [MIT License]
+        Licensed under the [MIT License]
+        Distributed under the [MIT License]
+        under the terms of the [MIT License]
+        under the [MIT License]
+        [The MIT License]
+        [MIT License] Copyright
+        SPDX-License-Identifier: [MIT]""",
     "MIT-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
         "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
@@ -27,14 +56,33 @@ NOTICES = {
     "BSD-text": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
     ),
+    "BSD": """Licensed under the [BSD License]
+        Use of this source code is governed by a [BSD style license]
+        under the [BSD License]
+        under a [BSD style license]
+        under the [BSD 2-Clause] License
+        under the [BSD 3-Clause] License
+        SPDX-License-Identifier: [BSD-2-Clause]
+        SPDX-License-Identifier: [BSD-3-Clause]""",
+    "ISC": """under the [ISC License]
+        SPDX-License-Identifier: [ISC]""",
     "ISC-text": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
         "provided that the above copyright notice and this permission notice appear in all copies"
     ),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "CC-BY-NC-4.0": """Licensed under [CC BY-NC 4.0]
+        under a [Creative Commons Attribution-NonCommercial 4.0] International License
+        SPDX-License-Identifier: [CC-BY-NC-4.0]""",
+    "CC-BY-SA-4.0": """Licensed under [CC BY-SA 4.0]
+        under a [Creative Commons Attribution-ShareAlike 4.0] International License
+        SPDX-License-Identifier: [CC-BY-SA-4.0]""",
+    "CC-BY-4.0": """Licensed under [CC BY 4.0]
+        under a [Creative Commons Attribution 4.0] International License
+        SPDX-License-Identifier: [CC-BY-4.0]""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]
+        under the [Mozilla Public License, Version 2.0]
+        under the [Mozilla Public License 2.0]
+        SPDX-License-Identifier: [MPL-2.0]""",
 }
 #: Words that must align, as a share of the template's and of the text's between the first and the last.
 COVERAGE = 0.9
@@ -96,27 +144,69 @@ def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def find_notices(text: str | None, notices: dict[str, list[bytes]], coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
+@dataclass(frozen=True)
+class Template:
+    """Words of a notice, and the runs of words (start, end) that must stand in the text as they are."""
+
+    words: list[bytes]
+    fixed: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, notice: str) -> Template:
+        words: list[bytes] = []
+        fixed = []
+        for k, part in enumerate(notice.replace("]", "[").split("[")):
+            found = license_words(part)
+            if k % 2 and found:
+                fixed.append((len(words), len(words) + len(found)))
+            words += found
+        return cls(words, fixed)
+
+    def match(self, text: list[bytes], coverage: float) -> tuple[float, int, int] | None:
+        """Coverage, first and last aligned word of the notice in a stretch of text, if enough aligns."""
+        pairs = align(text, self.words)
+        share = len(pairs) / max(len(self.words), pairs[-1][0] - pairs[0][0] + 1) if pairs else 0
+        if share < coverage:
+            return None
+        place = {c: a for a, c in pairs}
+        for start, end in self.fixed:
+            if any(place.get(c, -1) != place.get(start, -2) + c - start for c in range(start, end)):
+                return None
+        return share, pairs[0][0], pairs[-1][0]
+
+
+def templates_of(notices: dict[str, str]) -> dict[str, list[Template]]:
+    """Templates of each license, one per line of its notices."""
+    return {name: [Template.of(line) for line in lines.splitlines() if license_words(line)] for name, lines in notices.items()}
+
+
+def find_notices(text: str | None, notices: dict[str, list[Template]], coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
     """Notices in a text: name, coverage, and the first and last aligned word."""
     words = license_words(text or "")
-    present = set().union(*notices.values()).intersection(words)
+    known = {w for templates in notices.values() for t in templates for w in t.words}
+    times = Counter(w for w in words if w in known)
     out = []
-    for name, template in notices.items():
-        distinct = set(template)
-        if len(distinct & present) < coverage * len(distinct):
-            continue
-        rare = min(distinct & present, key=words.count)
-        at, best = -1, None
-        for _ in range(words.count(rare)):  # a notice lies around each place of its rarest word
-            at = words.index(rare, at + 1)
-            reach = int(len(template) / coverage)
-            start = max(0, at - reach)
-            pairs = align(words[start : at + reach + 1], template)
-            share = len(pairs) / max(len(template), pairs[-1][0] - pairs[0][0] + 1) if pairs else 0
-            if share >= coverage and (best is None or share > best[1]):
-                best = (name, share, start + pairs[0][0], start + pairs[-1][0])
-        if best:
-            out.append(best)
+    for name, templates in notices.items():
+        found: set[tuple[float, int, int]] = set()
+        for template in templates:
+            size = len(template.words)
+            missing = int(size * (1 - coverage) + 1e-9)
+            if sum(w not in times for w in template.words) > missing or any(w not in times for a, b in template.fixed for w in template.words[a:b]):
+                continue
+            # A word that must align marks every notice; of others, one more than may be missing.
+            sure = {w for a, b in template.fixed for w in template.words[a:b]}
+            marks = sorted(sure or set(template.words), key=lambda w: (times[w], w))[: 1 if sure else missing + 1]
+            spare = int(size / coverage + 1e-9) - size
+            for mark in marks:
+                at = -1
+                for _ in range(times[mark]):
+                    at = words.index(mark, at + 1)
+                    for place in (i for i, w in enumerate(template.words) if w == mark):
+                        start = max(0, at - place - spare)
+                        if match := template.match(words[start : at - place + size + spare], coverage):
+                            found.add((match[0], start + match[1], start + match[2]))
+        if found:
+            out.append((name, *max(found, key=lambda m: (m[0], m[2] - m[1], -m[1]))))
     return out
 
 
@@ -124,8 +214,9 @@ def license_notices(text: Column | str, notices: dict[str, str] | None = None, c
     """License notices in each whole text: array of (name, coverage, first_word, last_word).
 
     Of a notice that occurs several times, the best match counts.  Null or empty texts have none.
+    `notices` holds the notices of each license as NOTICES does.
     """
-    templates = {name: license_words(notice) for name, notice in (notices or NOTICES).items()}
+    templates = templates_of(notices or NOTICES)
 
     @F.arrow_udf("array<struct<name:string,coverage:double,first_word:int,last_word:int>>")
     def scan(texts: pa.Array) -> pa.Array:

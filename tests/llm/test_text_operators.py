@@ -54,6 +54,21 @@ def test_license_notices_are_found_with_small_edits(spark):
     assert not any(got[i] for i in range(4, len(texts)))
 
 
+def test_common_license_notices_are_named():
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    want = {
+        "Licensed under the MIT License": ["MIT"], "Released under the MIT License": ["MIT"], "// SPDX-License-Identifier: MIT": ["MIT"],
+        gpl.format("General", "3"): ["GPL-3.0"], gpl.format("General", "2"): ["GPL-2.0"], gpl.format("Affero General", "3"): ["AGPL-3.0"],
+        gpl.format("Lesser General", "2.1"): ["LGPL-2.1"], gpl.format("Lesser General", "3"): ["LGPL-3.0"],
+        "licensed under the GNU General Public License, version 2": ["GPL-2.0"], "SPDX-License-Identifier: LGPL-3.0-only": ["LGPL-3.0"],
+        "Licensed under the Apache License, Version 2.0 (the \"License\")": ["Apache-2.0"], "Licensed under the Apache License, Version 1.1": [],
+        "Use of this source code is governed by a BSD-style license": ["BSD"], "Licensed under CC BY 4.0": ["CC-BY-4.0"], "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "under the license": [], "The MIT library is open": [],
+    }
+    templates = license_scan.templates_of(license_scan.NOTICES)
+    assert {text: [n[0] for n in license_scan.find_notices(text, templates)] for text in want} == want
+
+
 def test_alignment_keeps_order_and_equal_words():
     draw = random.Random(5)
     for _ in range(300):
