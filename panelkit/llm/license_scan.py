@@ -7,7 +7,7 @@ The share of the template's words that align is its coverage.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from dataclasses import dataclass
 
@@ -181,7 +181,10 @@ def templates_of(notices: dict[str, str]) -> dict[str, list[Template]]:
 
 
 def find_notices(text: str | None, notices: dict[str, list[Template]], coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
-    """Notices in a text: name, coverage, and the first and last aligned word."""
+    """Notices in a text by place: name, coverage, and the first and last aligned word.
+
+    Matches of a license that overlap a better one of the same license are left out.
+    """
     words = license_words(text or "")
     known = {w for templates in notices.values() for t in templates for w in t.words}
     times = Counter(w for w in words if w in known)
@@ -205,15 +208,19 @@ def find_notices(text: str | None, notices: dict[str, list[Template]], coverage:
                         start = max(0, at - place - spare)
                         if match := template.match(words[start : at - place + size + spare], coverage):
                             found.add((match[0], start + match[1], start + match[2]))
-        if found:
-            out.append((name, *max(found, key=lambda m: (m[0], m[2] - m[1], -m[1]))))
-    return out
+        taken: list[int] = []  # first and last words of the kept matches, in order
+        for share, first, last in sorted(found, key=lambda m: (-m[0], m[1] - m[2], m[1])):
+            at = bisect_left(taken, first)
+            if at % 2 == 0 and at == bisect_right(taken, last):
+                taken[at:at] = first, last
+                out.append((name, share, first, last))
+    return sorted(out, key=lambda m: (m[2], m[3], m[0]))
 
 
 def license_notices(text: Column | str, notices: dict[str, str] | None = None, coverage: float = COVERAGE) -> Column:
     """License notices in each whole text: array of (name, coverage, first_word, last_word).
 
-    Of a notice that occurs several times, the best match counts.  Null or empty texts have none.
+    A notice that occurs several times is found at each place.  Null or empty texts have none.
     `notices` holds the notices of each license as NOTICES does.
     """
     templates = templates_of(notices or NOTICES)

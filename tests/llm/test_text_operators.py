@@ -69,6 +69,14 @@ def test_common_license_notices_are_named():
     assert {text: [n[0] for n in license_scan.find_notices(text, templates)] for text in want} == want
 
 
+def test_every_copy_of_a_license_notice_is_found():
+    text = "Released under the MIT License. " * 3 + "some code " * 40 + "Licensed under CC BY 4.0. Released under the MIT License " + (license_scan.NOTICES["MIT-text"] + " ") * 2
+    found = license_scan.find_notices(text, license_scan.templates_of(license_scan.NOTICES))
+    size = len(license_scan.license_words(license_scan.NOTICES["MIT-text"]))
+    want = [("MIT", 0, 4), ("MIT", 5, 9), ("MIT", 10, 14), ("CC-BY-4.0", 95, 100), ("MIT", 101, 105), ("MIT-text", 106, 105 + size), ("MIT-text", 106 + size, 105 + 2 * size)]
+    assert [(name, first, last) for name, _, first, last in found] == want
+
+
 def test_alignment_keeps_order_and_equal_words():
     draw = random.Random(5)
     for _ in range(300):
