@@ -136,6 +136,15 @@ def test_toxic_words_in_spaced_or_stretched_spelling():
     assert letters.split("a n i d i o t") == ["an", "idiot"]
 
 
+def test_documents_with_a_shared_passage_all_count_for_toxicity(spark):
+    # Made-up documents: a long passage that all share, and a few words of their own.
+    shared = " ".join(f"word{i}" for i in range(3000))
+    rows = [(i, f"{shared} number{i} {'clown' if i % 2 else 'guest'}", i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert model.score("a clown") > 0.5 > model.score("a guest")
+
+
 def test_classifiers_without_labels(spark):
     docs, none = frame(spark, ODD), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     scores = docs.select(quality.quality_score("text", quality.fit_quality(docs, none)).alias("a"), toxicity.toxicity_score("text", toxicity.fit_toxicity(docs, none)).alias("b"))
