@@ -21,17 +21,24 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: Candidate strings of the entropy scan hold letters and digits.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+#: Candidate strings of the entropy scan hold letters, and mostly digits.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
 #: Characters in the sliding window.
 WINDOW = 20
 #: Entropy in bits from which a window counts as random, by class of characters.
-RANDOM_HEX, RANDOM_MIXED = 2.9, 3.6
-#: Never secrets: UUIDs, letters followed by a number, paths and identifiers made of words, samples.
+RANDOM_HEX, RANDOM_MIXED, RANDOM_LETTERS = 2.9, 3.6, 3.4
+#: Never secrets: samples.
+SAMPLES = "(?i:example|abcdef|0123456|1234567)"
+#: Never secrets among strings with digits: UUIDs, letters followed by a number, paths and identifiers made of words.
 ALLOWED = (
     r"^(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[A-Za-z]+[0-9]{1,8}|[A-Za-z]{2}[0-9]{10,32}"
-    r"|(?:[A-Za-z]*[0-9]{0,4}[-_/=+]+)*[A-Za-z]*[0-9]{0,4})$|(?i:example|abcdef|0123456|1234567)"
+    r"|(?:[A-Za-z]*[0-9]{0,4}[-_/=+]+)*[A-Za-z]*[0-9]{0,4})$"
 )
+#: Letters alone are an identifier if their capitals begin words or stand together, and if they can be
+#: read: no five consonants in a row (common groups count as one), no q or j before a consonant.
+CAPITALISED = r"^[-_/+]*+[a-z]?(?:[A-Z]*+[a-z]{2,}+|[A-Z]{2,}+|(?:An|As|At|By|De|Do|Id|If|In|Is|It|No|Of|On|Or|To|Up)(?![a-z])|[-_/+=]++)*+[A-Za-z]?=*$"
+_CONSONANTS = "(?>sch|ch|ck|ph|th|tz|ng|st|[b-df-hj-np-tv-xz]){5}"
+UNREADABLE = f"{_CONSONANTS}|q[^u_/+=-]|j[b-df-hj-np-tv-xz]|(?<![A-Z])(?=[A-Z]{{12}})[A-Z]*?(?i:{_CONSONANTS}|q[^u]|j[b-df-hj-np-tv-xz])"
 #: Elements summed one by one; longer arrays are summed by blocks.
 _BLOCK = 256
 
@@ -126,8 +133,10 @@ def random_strings(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
 
     def random(m: Column) -> Column:
-        least = F.when(m["value"].rlike("^[0-9a-fA-F]+$"), RANDOM_HEX).otherwise(RANDOM_MIXED)
-        return ~m["value"].rlike(ALLOWED) & F.when(~m["value"].rlike(ALLOWED), window_entropy(m["value"]) >= least).otherwise(False)
+        value, letters = m["value"], ~m["value"].rlike("[0-9]")
+        least = F.when(letters, RANDOM_LETTERS).when(value.rlike("^[0-9a-fA-F]+$"), RANDOM_HEX).otherwise(RANDOM_MIXED)
+        identifier = F.when(letters, value.rlike(CAPITALISED) & ~value.rlike(UNREADABLE)).otherwise(value.rlike(ALLOWED))
+        return F.when(~identifier & ~value.rlike(SAMPLES), window_entropy(value) >= least).otherwise(False)
 
     return _spans(F.filter(matches(text, CANDIDATE), random), "entropy", len(KINDS))
 

@@ -226,6 +226,22 @@ def test_secrets_and_redaction(spark):
     assert next(r.clean for r in rows if r.text and r.text.startswith("key Z")) == "key [secret] here"
 
 
+def test_random_letters_are_secrets_and_identifiers_are_not(spark):
+    # Made-up keys.
+    draw = random.Random(4)
+    lower, mixed = "abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = {n: ["".join(draw.choices(letters, k=24)) for _ in range(500)] for n, letters in (("lower", lower), ("upper", lower.upper()), ("mixed", mixed))}
+    names = [
+        "getHTTPSConnectionFactory", "AbstractApplicationContextProvider", "Rechtsschutzversicherungsgesellschaften", "DEFAULT_CONNECTION_TIMEOUT_MS",
+        "path/to/some/source/folder", "internationalization", "anticonstitutionnellement", "state-of-the-art-technology", "------------------------x", "eMailAddressOfTheCustomer",
+    ]
+    rows = [(kind, v) for kind, values in {**keys, "name": names}.items() for v in values]
+    got = spark.createDataFrame(rows, "kind string, v string").select("kind", "v", (F.size(secret_scan.random_strings("v")) > 0).alias("found")).collect()
+    assert [r.v for r in got if r.kind == "name" and r.found] == []
+    share = {kind: np.mean([r.found for r in got if r.kind == kind]) for kind in keys}
+    assert share["mixed"] > 0.98 and share["lower"] > 0.85 and share["upper"] > 0.85, share
+
+
 def test_window_entropy_equals_its_definition(spark):
     draw = random.Random(2)
     values = ["".join(draw.choices("abc123XYZ", k=n)) for n in (20, 21, 35, 80)]
