@@ -104,6 +104,13 @@ def test_language_scores(spark):
     assert context_mixing.score_texts(docs.limit(0), F.lit(True)).collect() == []
 
 
+def test_rarer_languages_have_a_class_of_their_own(spark):
+    rows = [(i, "one two three four", "en") for i in range(6)] + [(i, "eins zwei drei vier", "de") for i in range(6, 9)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").coalesce(1)
+    few, all_classes = ({r.doc_id: r.score for r in context_mixing.score_texts(docs, F.lit(True), classes=n).collect()} for n in (1, 2))
+    assert few == pytest.approx(all_classes)
+
+
 def test_spelling_probabilities_add_up():
     words = ["the", "then", "this", "tin"] * 20
     size = len(context_mixing.ORDERS) << context_mixing.TABLE_BITS
