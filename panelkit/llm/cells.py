@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def deal_cells(df: DataFrame, group: str, size: str, member: str, block_rows: int) -> DataFrame:
+def deal_cells(df: DataFrame, group: str, size: str, member: str, block_rows: int, volume: str | None = None, block_volume: int = 1) -> DataFrame:
     """Add `cell` and `block`: each row once per cell that holds its block.
 
     Rows of a group of at most `block_rows` rows get one cell.  In a cell of two
-    blocks only rows of different blocks need comparing.
+    blocks only rows of different blocks need comparing.  `volume`, the sum of what the rows of a
+    group hold, bounds blocks as well, to about `block_volume`.
     """
     blocks = F.ceil(F.col(size) / block_rows).cast("int")
+    if volume:
+        blocks = F.least(F.greatest(blocks, F.ceil(F.col(volume) / block_volume).cast("int")), F.col(size).cast("int"))
     return (
         df.withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

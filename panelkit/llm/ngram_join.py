@@ -20,6 +20,8 @@ product, never written out.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,14 +36,14 @@ from panelkit.llm.words import hash_words, mix, slices
 KEPT = 40
 #: Of these, two documents at a similarity of 0.75 share fewer than this with a chance below 1e-8.
 LEAST_SHARED = 12
-#: Rows of a block of the matrix product.
-BLOCK_ROWS = 1000
+#: Rows, and about the shingles, of a block of the matrix product.
+BLOCK_ROWS, BLOCK_SHINGLES = 500, 400_000
 #: Bits of the filter that keeps texts without a possible partner out of the shuffle (1 MB).
 FILTER_BITS = 1 << 23
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None] | pa.Array, words: int = 5) -> list[np.ndarray]:
     """Sorted distinct 64-bit shingle hashes of each text.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case.  A text of
@@ -82,7 +84,7 @@ def shingle_set(text: Column | str, words: int = 5) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def hashes(texts: pa.Array) -> pa.Array:
-        return _lists(shingle_sets(texts.to_pylist(), words))
+        return _lists(shingle_sets(texts, words))
 
     return hashes(text)
 
@@ -90,14 +92,13 @@ def shingle_set(text: Column | str, words: int = 5) -> Column:
 def _signature(text: Column | str, words: int) -> Column:
     @F.arrow_udf("n bigint, total bigint, mixed bigint, lowest array<bigint>")
     def signed(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts.to_pylist(), words)
-        total = np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-        mixed = np.array([mix(s ^ _STEP).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-        size = pa.array(np.array([len(s) for s in sets], dtype=np.int64))
-        return pa.StructArray.from_arrays(
-            [size, pa.array(total.view(np.int64)), pa.array(mixed.view(np.int64)), _lists([s[: KEPT + 1] for s in sets])],
-            ["n", "total", "mixed", "lowest"],
-        )
+        sums, lowest = [], []
+        for part in slices(texts):
+            for s in _slice_sets(part, words):
+                sums.append((len(s), s.sum(dtype=np.uint64), mix(s ^ _STEP).sum(dtype=np.uint64)))
+                lowest.append(s[: KEPT + 1].copy())
+        size, total, mixed = np.array(sums, dtype=np.uint64).reshape(-1, 3).T
+        return pa.StructArray.from_arrays([*(pa.array(c.copy().view(np.int64)) for c in (size, total, mixed)), _lists(lowest)], ["n", "total", "mixed", "lowest"])
 
     return signed(text)
 
@@ -150,15 +151,16 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     near = materialise(_candidates(sets, percent), "candidates")
     groups = connected_components(near)
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    sizes = groups.join(sets.select(F.col("id").alias("node"), "n"), "node").groupBy("component").agg(F.count("*").alias("size"), F.sum("n").alias("shingle_count"))
     members = materialise(groups.join(sizes, "component"), "groups")
     whole = (
         docs.select(F.col(id_col).cast("bigint").alias("node"), text_col).where(_may_hold(members, "node"))
         .join(members, "node")
-        .select(F.col("node").alias("id"), "component", "size", shingle_set(text_col, words).alias("shingles"))
+        .select(F.col("node").alias("id"), "component", "size", "shingle_count", shingle_set(text_col, words).alias("shingles"))
         .withColumn("n", F.size("shingles").cast("bigint"))
     )
-    linked = materialise(map_cells(deal_cells(whole, "component", "size", "id", BLOCK_ROWS), _compare_whole(percent), "a bigint, b bigint"), "links")
+    cells = deal_cells(whole, "component", "size", "id", BLOCK_ROWS, "shingle_count", BLOCK_SHINGLES)
+    linked = materialise(map_cells(cells, _compare_whole(percent), "a bigint, b bigint"), "links")
     found = connected_components(linked).withColumnRenamed("node", "id")
     of_set = sets.join(found, "id", "left").select("n", "total", "mixed", F.coalesce("component", "id").alias("component_id"))
     return signed.join(of_set, ["n", "total", "mixed"], "left").select(
@@ -188,9 +190,18 @@ def _may_hold(rows: DataFrame, col: str) -> Column:
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents that may reach the threshold."""
+    """Links between documents that may reach the threshold.
+
+    A key of many documents, such as a common passage, is split by the sizes of their sets before
+    its rows are dealt into blocks: sizes that differ by more than the threshold cannot link.
+    """
     neighbours = F.transform(F.slice("lowest", 1, F.size("lowest") - 1), lambda x, i: F.xxhash64(x, F.get("lowest", i + 1)))
-    keys = sets.where("n > 1").select("id", F.explode(neighbours).alias("key"))
+    keys = sets.where("n > 1").select("id", "n", F.explode(neighbours).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    meeting = keys.join(shared, "key").join(sets.select("id", "n", "lowest"), "id")
+    level = F.floor(F.log("n") / float(np.log(100.001 / min(percent, 99))))
+    met = keys.join(shared, "key")
+    small = met.where(F.col("size") <= BLOCK_ROWS).select("id", "key", "size")
+    split = materialise(met.where(F.col("size") > BLOCK_ROWS).select("id", F.explode(F.array(level, level + 1)).alias("level"), "key").withColumn("key", F.xxhash64("key", "level")), "common-keys")
+    large = split.join(split.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key").select("id", "key", "size")
+    meeting = small.union(large).join(sets.select("id", "n", "lowest"), "id")
     return map_cells(deal_cells(meeting, "key", "size", "id", BLOCK_ROWS), _compare_lowest(percent), "a bigint, b bigint").distinct()

@@ -23,16 +23,16 @@ KINDS = {
 }
 #: Candidate strings of the entropy scan hold letters, and mostly digits.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
-#: Characters in the sliding window.
-WINDOW = 20
+#: Characters in the sliding window, and windows in a stretch of a long string.
+WINDOW, STRETCH = 20, 240
 #: Entropy in bits from which a window counts as random, by class of characters.
 RANDOM_HEX, RANDOM_MIXED, RANDOM_LETTERS = 2.9, 3.6, 3.4
-#: Never secrets: samples.
-SAMPLES = "(?i:example|abcdef|0123456|1234567)"
+#: Never secrets: samples.  In strings of over so many characters these stand by chance.
+SAMPLES, LONGEST_SAMPLE = "(?i:example|abcdef|0123456|1234567)", 100
 #: Never secrets among strings with digits: UUIDs, letters followed by a number, paths and identifiers made of words.
 ALLOWED = (
     r"^(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[A-Za-z]+[0-9]{1,8}|[A-Za-z]{2}[0-9]{10,32}"
-    r"|(?:[A-Za-z]*[0-9]{0,4}[-_/=+]+)*[A-Za-z]*[0-9]{0,4})$"
+    r"|(?:[A-Za-z]*+[0-9]{0,4}+[-_/=+]++)*+[A-Za-z]*+[0-9]{0,4}+)$"
 )
 #: Letters alone are an identifier if their capitals begin words or stand together, and if they can be
 #: read: no five consonants in a row (common groups count as one), no q or j before a consonant.
@@ -90,25 +90,56 @@ def _weight(n: Column) -> Column:
     return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
 
+def _stretches(value: Column, window: int) -> Column:
+    """The string in stretches that overlap by a window less one character, cut in one pass."""
+    cut = F.regexp_extract_all(value, F.lit(f"(?=(.{{1,{STRETCH + window - 1}}})).{{1,{STRETCH}}}"), F.lit(1))
+    return F.filter(cut, lambda s: F.length(s) >= window)
+
+
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits, of any window of a string at least that long."""
+    return F.array_max(F.transform(_stretches(value, window), lambda s: _stretch_entropy(s, window)))
+
+
+def has_random_window(value: Column, least: Column, window: int = WINDOW) -> Column:
+    """Whether any window reaches an entropy; the search ends in the first stretch that has one."""
+    return F.exists(_stretches(value, window), lambda s: _stretch_entropy(s, window) >= least)
+
+
+def _stretch_entropy(stretch: Column, window: int) -> Column:
+    """Highest entropy of the windows of a stretch of characters from `+` to `z`.
 
-    def count(char: Column, text: Column) -> Column:
-        return F.length(text) - F.length(F.replace(text, char, F.lit("")))
+    A text with one place per character holds the counts of the window; each step changes the two
+    of the characters that leave and enter.
+    """
+    place = lambda char: F.ascii(char) - 42
+
+    def counted(counts: Column, char: Column) -> Column:
+        return F.ascii(F.substr(counts, place(char), F.lit(1))) - 65
+
+    def changed(counts: Column, char: Column, by: int) -> Column:
+        return F.overlay(counts, F.char(counted(counts, char) + 65 + by), place(char), F.lit(1))
 
-    first = F.substring(value, 1, window)
-    chars = F.array_distinct(F.filter(F.split(first, ""), lambda c: c != ""))
-    start = F.aggregate(chars, F.lit(0.0), lambda s, c: s + _weight(count(c, first)))
+    def step(state: Column, char: Column, by: int) -> tuple[Column, Column]:
+        n = counted(state["counts"], char)
+        return state["now"] - _weight(n) + _weight(n + by), changed(state["counts"], char, by)
+
+    def enter(state: Column, char: Column) -> Column:
+        now, counts = step(state, char, 1)
+        return F.struct(now.alias("now"), now.alias("least"), counts.alias("counts"))
 
     def slide(state: Column, i: Column) -> Column:
-        leaves, enters = F.substr(value, i, F.lit(1)), F.substr(value, i + window, F.lit(1))
-        kept = F.substr(value, i + 1, F.lit(window - 1))
-        out, into = count(leaves, kept), count(enters, kept)
-        now = state["now"] - _weight(out + 1) + _weight(out) - _weight(into) + _weight(into + 1)
-        return F.struct(now.alias("now"), F.least(state["least"], now).alias("least"))
-
-    steps = F.when(F.length(value) > window, F.sequence(F.lit(1), F.length(value) - window)).otherwise(F.array().cast("array<int>"))
-    least = _let(start, lambda s: F.aggregate(steps, F.struct(s.alias("now"), s.alias("least")), slide, lambda s: s["least"]))
+        def arrive(kept: Column) -> Column:
+            now, counts = step(kept, F.substr(stretch, i + window, F.lit(1)), 1)
+            return F.struct(now.alias("now"), F.least(state["least"], now).alias("least"), counts.alias("counts"))
+
+        now, counts = step(state, F.substr(stretch, i, F.lit(1)), -1)
+        return _let(F.struct(now.alias("now"), counts.alias("counts")), arrive)
+
+    none = F.struct(F.lit(0.0).alias("now"), F.lit(0.0).alias("least"), F.lit("A" * 80).alias("counts"))
+    chars = F.transform(F.sequence(F.lit(1), F.lit(window)), lambda i: F.substr(stretch, i, F.lit(1)))
+    steps = F.when(F.length(stretch) > window, F.sequence(F.lit(1), F.length(stretch) - window)).otherwise(F.array().cast("array<int>"))
+    least = F.aggregate(steps, F.aggregate(chars, none, enter), slide, lambda s: s["least"])
     return F.lit(math.log2(window)) - least / window
 
 
@@ -136,7 +167,8 @@ def random_strings(text: Column | str) -> Column:
         value, letters = m["value"], ~m["value"].rlike("[0-9]")
         least = F.when(letters, RANDOM_LETTERS).when(value.rlike("^[0-9a-fA-F]+$"), RANDOM_HEX).otherwise(RANDOM_MIXED)
         identifier = F.when(letters, value.rlike(CAPITALISED) & ~value.rlike(UNREADABLE)).otherwise(value.rlike(ALLOWED))
-        return F.when(~identifier & ~value.rlike(SAMPLES), window_entropy(value) >= least).otherwise(False)
+        sample = (F.length(value) <= LONGEST_SAMPLE) & value.rlike(SAMPLES)
+        return F.when(~identifier & ~sample, has_random_window(value, least)).otherwise(False)
 
     return _spans(F.filter(matches(text, CANDIDATE), random), "entropy", len(KINDS))
 

@@ -251,7 +251,15 @@ def test_random_letters_are_secrets_and_identifiers_are_not(spark):
 
 def test_window_entropy_equals_its_definition(spark):
     draw = random.Random(2)
-    values = ["".join(draw.choices("abc123XYZ", k=n)) for n in (20, 21, 35, 80)]
+    values = ["".join(draw.choices("abc123XYZ", k=n)) for n in (20, 21, 35, 80, 259, 260, 1000)]
     entropy = lambda w: -sum(n / 20 * math.log2(n / 20) for n in Counter(w).values())
     for r in spark.createDataFrame([(v,) for v in values], "v string").select("v", secret_scan.window_entropy(F.col("v")).alias("e")).collect():
         assert r.e == pytest.approx(max(entropy(r.v[i : i + 20]) for i in range(len(r.v) - 19)))
+
+
+def test_very_long_strings_are_scanned_whole(spark):
+    draw = random.Random(5)
+    key = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30))  # made up
+    values = {"path": "ab1/" * 100_000, "image": "data:image/png;base64," + "".join(draw.choices("ABCDEFabcdef0123456789+/", k=300_000)), "end": "x0" * 5000 + key}
+    got = spark.createDataFrame(list(values.items()), "kind string, text string").select("kind", secret_scan.describe(secret_scan.random_strings("text")).alias("spans")).collect()
+    assert {r.kind: r.spans for r in got} == {"path": "", "image": "entropy:22:300022", "end": f"entropy:0:{10_030}"}
