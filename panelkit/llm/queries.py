@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import byte_bpe, context_mixing, license_scan, ngram_join, packing, pivot_index, quality, secret_scan, toxicity
+from panelkit.llm import byte_bpe, context_mixing, license_scan, ngram_join, packing, phrase_mining, pivot_index, quality, quality_rules, secret_scan, toxicity
 from panelkit.llm.tables import fold, read_table
 
 
@@ -84,3 +84,13 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *map(count, secret_scan.KINDS), F.sha2(secret_scan.describe("base"), 256).alias("base_sha256"),
         secret_scan.describe(secret_scan.find_secrets("base", "random")).alias("spans"),
     )
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether enough of it is left without the lines that its source repeats."""
+    return quality_rules.quality_rules(read_table(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return phrase_mining.mine_phrases(read_table(spark, data_dir, "documents"))
