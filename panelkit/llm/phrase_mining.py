@@ -41,19 +41,21 @@ def phrase_words(texts: list[str]) -> list[bytes]:
     return "\n".join(texts).encode().translate(_LOWER).replace(b"\n", b" . ").split(b" ")
 
 
-def _suffixes(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words with their hashes, the distinct suffixes as numbers of words, and how often each occurs."""
-    words = pa.array([_END, _END, *filter(None, phrase_words(texts)), _END, _END], pa.binary()).dictionary_encode()
-    code = words.indices.to_numpy().astype(np.int64)
-    second = np.where(code[1:-1] == 0, 0, code[2:])
-    first, second, third = code[2:-2], code[3:-1], second[2:]
-    names, inside = words.dictionary, first != 0
-    hashes = hash_words(names.to_pylist(), fold_case=False)[0]
-    if len(names) > 1 << 21:  # a piece of millions of different words
-        suffixes, count = np.unique(np.stack([first, second, third])[:, inside], axis=1, return_counts=True)
-        return names, hashes, suffixes, count
+def _words(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words, the end among them as number 0, their hashes, and the numbers of all words in order."""
+    words = pa.array([_END, *filter(None, phrase_words(texts)), _END, _END], pa.binary()).dictionary_encode()
+    return words.dictionary, hash_words(words.dictionary.to_pylist(), fold_case=False)[0], words.indices.to_numpy().astype(np.int64)
+
+
+def _suffixes(code: np.ndarray, names: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct suffixes of up to three words, as a column of numbers each, and how often each occurs."""
+    first, second = code[:-2], code[1:-1]
+    third = np.where(second == 0, 0, code[2:])
+    inside = first != 0
+    if names > 1 << 21:  # a piece of millions of different words
+        return np.unique(np.stack([first, second, third])[:, inside], axis=1, return_counts=True)
     packed, count = np.unique((first << 42 | second << 21 | third)[inside], return_counts=True)
-    return names, hashes, np.stack([packed >> 42, packed >> 21 & 0x1FFFFF, packed & 0x1FFFFF]), count
+    return np.stack([packed >> 42, packed >> 21 & 0x1FFFFF, packed & 0x1FFFFF]), count
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
@@ -75,29 +77,34 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]
     yield from held.items()
 
 
-def frequent_phrases(suffixes: np.ndarray, weight: np.ndarray, end: int, least: tuple[int, ...]) -> list[tuple[int, int, int]]:
+def frequent_phrases(suffixes: np.ndarray, weight: np.ndarray, least: tuple[int, ...], end: int = 0) -> np.ndarray:
     """Phrases that begin the suffixes (one column each) often enough, by multikey three-way quicksort.
 
-    Returns an example's number, the phrase's length and its count; `least` has the least count by length.
+    All parts of a round are split at once, each by a pivot of its own.  Returns columns: an example's number,
+    the phrase's length and its count.  `least` has the least count by length; smaller parts are abandoned.
     """
-    found = []
-    parts = [(np.arange(suffixes.shape[1]), 0)]
-    while parts:
-        rows, depth = parts.pop()
-        word = suffixes[depth][rows]
-        pivot = word[len(word) // 2]
-        equal = word == pivot
-        same = rows[equal]
-        count = int(weight[same].sum())
-        if pivot != end and count >= least[depth]:
-            found.append((int(same[0]), depth + 1, count))
-            if depth + 1 < len(suffixes):
-                parts.append((same, depth + 1))
-        if len(same) < len(rows):
-            for side in (rows[word < pivot], rows[word > pivot]):
-                if len(side) and (least[depth] == 1 or weight[side].sum() >= least[depth]):
-                    parts.append((side, depth))
-    return found
+    found = [np.zeros((3, 0), np.int64)]
+    rows, size, depth = np.arange(suffixes.shape[1]), np.array([suffixes.shape[1]]), np.array([0])
+    enough = np.array(least)
+    while len(rows):
+        part = np.repeat(np.arange(len(size)), size)
+        word = suffixes[depth[part], rows]
+        pivot = word[np.cumsum(size) - size + size // 2]
+        side = 3 * part + 1 + np.sign(word - pivot[part])  # smaller, equal, larger
+        count = np.bincount(side, weights=weight[rows], minlength=3 * len(size)).astype(np.int64).reshape(-1, 3)
+        keep = count >= np.maximum(enough[depth], 1)[:, None]
+        keep[:, 1] &= pivot != end
+        example = np.zeros(3 * len(size), np.int64)
+        example[side] = rows
+        equal = np.flatnonzero(keep[:, 1])
+        found.append(np.stack([example[3 * equal + 1], depth[equal] + 1, count[equal, 1]]))
+        depth = np.stack([depth, depth + 1, depth], axis=1).ravel()
+        keep = keep.ravel() & (depth < len(suffixes))
+        rows, side = rows[keep[side]], side[keep[side]]
+        order = np.argsort(side, kind="stable")
+        rows, size = rows[order], np.bincount(side, minlength=len(keep))[keep]
+        depth = depth[keep]
+    return np.concatenate(found, axis=1)
 
 
 def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -110,9 +117,9 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for lang, part in _batches(batches):
-            _, hashes, suffixes, count = _suffixes(part)
-            sums = total.setdefault(lang, np.zeros(CLASSES, np.int64))
-            np.add.at(sums, of_class(lang, hashes)[suffixes[0]], count)
+            names, hashes, code = _words(part)
+            count = np.bincount(code, minlength=len(names))[1:]  # without ends
+            total[lang] = total.get(lang, 0) + np.bincount(of_class(lang, hashes[1:]), weights=count, minlength=CLASSES).astype(np.int64)
         for lang, sums in total.items():
             used = np.flatnonzero(sums)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used)), pa.array(used), pa.array(sums[used])], ["lang", "class", "n"])
@@ -120,40 +127,46 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     classes = materialise(texts.mapInArrow(count_classes, "lang string, class bigint, n bigint").groupBy("lang", "class").agg(F.sum("n").alias("n")), "leading-words")
     totals = materialise(classes.groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
     groups = max(1, -(-(totals.agg(F.sum("n")).first()[0] or 0) // GROUP_SUFFIXES))
-    # A bitmap of fixed size, whatever the number of words: classes with more suffixes than a group should hold.
-    crowded = np.zeros(CLASSES, bool)
-    crowded[[r[0] for r in classes.where(F.col("n") > GROUP_SUFFIXES).select("class").distinct().toLocalIterator()]] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(crowded))
+    # One byte per class, whatever the number of words: 1 may hold frequent words, 2 has more suffixes than a group should hold.
+    kind = F.when(F.col("n") > GROUP_SUFFIXES, 2).otherwise(1)
+    of_classes = classes.where(F.col("n") >= LEAST).groupBy("class").agg(F.max(kind).alias("kind")).toArrow()
+    kinds = np.zeros(CLASSES, np.int8)
+    kinds[of_classes["class"].to_numpy()] = of_classes["kind"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(kinds)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split_classes = np.unpackbits(shared.value).astype(bool)
         for lang, part in _batches(batches):
-            names, hashes, suffixes, count = _suffixes(part)
+            names, hashes, code = _words(part)
+            of_word = shared.value[of_class(lang, hashes)]
+            suffixes, count = _suffixes(np.where(of_word[code] > 0, code, 0), len(names))  # a rare word ends all phrases
             if not len(count):
                 continue
-            split = split_classes[of_class(lang, hashes)][suffixes[0]]
+            split = of_word[suffixes[0]] == 2
             key = hashes[suffixes[0]]
             whole = mix(mix(key + hashes[suffixes[1]]) + hashes[suffixes[2]])
             group = (mix(np.where(split, whole, key)) % np.uint64(groups)).astype(np.int64) * 2 + split
             order = np.argsort(group, kind="stable")
-            phrases = pc.binary_join_element_wise(*(names.take(pa.array(s[order])) for s in suffixes), b" ").to_pylist()
             cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
-            times = count[order].astype(np.int32)
-            rows = [(lang, int(group[order[a]]), b" ".join(phrases[a:b]), times[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.string(), pa.int64(), pa.binary(), pa.binary()))], ["lang", "part", "suffixes", "times"])
+            rows = []
+            for own in np.split(order, cuts[1:-1]):
+                used, code = np.unique(suffixes[:, own], return_inverse=True)
+                rows.append((lang, int(group[own[0]]), b" ".join(names.take(pa.array(used)).to_pylist()), code.astype(np.int32).tobytes(), count[own].astype(np.int32).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.string(), pa.int64(), *[pa.binary()] * 3))], ["lang", "part", "names", "suffixes", "times"])
 
     def sort(rows: pa.Table) -> pa.Table:
-        words = pa.chunked_array([pa.array([_END]), *(pa.array(blob.as_py().split(b" ")) for blob in rows["suffixes"])]).combine_chunks().dictionary_encode()
-        suffixes = np.ascontiguousarray(words.indices.to_numpy()[1:].reshape(-1, LONGEST).T)
+        lists = [[_END], *(names.as_py().split(b" ") for names in rows["names"])]
+        words = pa.array([word for names in lists for word in names]).dictionary_encode()
+        number, first = words.indices.to_numpy(), np.cumsum([len(names) for names in lists])
+        suffixes = np.concatenate([number[a:][np.frombuffer(s.as_py(), np.int32).reshape(LONGEST, -1)] for a, s in zip(first, rows["suffixes"])], axis=1)
         weight = np.concatenate([np.frombuffer(t.as_py(), np.int32) for t in rows["times"]]).astype(np.int64)
         # The prefixes of a split word are counted in several groups, so none may be abandoned here.
         least = (1,) * (LONGEST - 1) + (LEAST,) if rows["part"][0].as_py() % 2 else (LEAST,) * LONGEST
-        found = np.array(frequent_phrases(suffixes, weight, 0, least), np.int64).reshape(-1, 3)
-        names = [words.dictionary.take(pa.array(suffixes[k][found[:, 0]])).to_pylist() for k in range(LONGEST)]
-        phrases = [b" ".join(parts[:size]).decode() for size, *parts in zip(found[:, 1].tolist(), *names)]
-        return pa.table([pa.array([rows["lang"][0].as_py()] * len(phrases), pa.string()), pa.array(found[:, 1], pa.int32()), pa.array(phrases, pa.string()), pa.array(found[:, 2])], names=["lang", "words", "phrase", "f"])
+        example, size, count = frequent_phrases(suffixes, weight, least)
+        names = [words.dictionary.take(pa.array(s[example])).to_pylist() for s in suffixes]
+        phrases = [b" ".join(parts[:n]).decode() for n, *parts in zip(size.tolist(), *names)]
+        return pa.table([pa.array([rows["lang"][0].as_py()] * len(phrases), pa.string()), pa.array(size, pa.int32()), pa.array(phrases, pa.string()), pa.array(count)], names=["lang", "words", "phrase", "f"])
 
-    routed = texts.mapInArrow(route, "lang string, part bigint, suffixes binary, times binary")
+    routed = texts.mapInArrow(route, "lang string, part bigint, names binary, suffixes binary, times binary")
     partial = routed.groupBy("lang", "part").applyInArrow(sort, "lang string, words int, phrase string, f bigint")
     counts = partial.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= LEAST)
     return materialise(counts, "phrases"), totals
