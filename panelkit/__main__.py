@@ -1,15 +1,17 @@
 """Command line for the panel jobs.
 
     python -m panelkit publish  --input observations.parquet --out published/
+    python -m panelkit merge    --release release.parquet --published published/
     python -m panelkit validate --input published/facts.parquet --out reports/ [--sample] [--strict] [--ignore NAME]
-    python -m panelkit examples --input observations.parquet
-    python -m panelkit search   --catalogue published/catalogue.parquet --query "заработная плата" [--field section]
+    python -m panelkit examples --published published/
+    python -m panelkit search   --published published/ --query "заработная плата" [--field section]
     python -m panelkit info     --published published/
 
 Every subcommand runs Spark jobs on the session `SparkSession.builder.getOrCreate()`
 returns (use spark-submit options or SPARK_* settings to point it at a cluster).
 `validate` exits with 1 when the verdict is a rejection; with `--sample` it validates a
-stored sample in sample mode.  `examples` reads raw observations, published facts or a
+stored sample in sample mode.  Commands with `--published` use the newest publication in that folder, merged or not;
+`examples --input` reads raw observations, published facts or a
 sample; without row_seq, "first row" means file order.
 """
 
@@ -23,7 +25,7 @@ from pyspark.sql import SparkSession
 from panelkit import spec
 from panelkit import operators as op
 from panelkit.plans.analyses import standard_analyses
-from panelkit.plans.publish import current_version, publish_dataset, published_paths
+from panelkit.plans.publish import current_version, merge_release, mergeable_facts, publish_dataset, published_paths
 from panelkit.plans.validate import validate_chosen
 from panelkit.sources.inventory import dataset_inventory
 from panelkit.sources.readers import label, read_in_file_order, read_parquet
@@ -43,6 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--no-csv-gz", action="store_true")
     pub.add_argument("--partition-by-year", action="store_true", help="one facts folder per year")
 
+    merge = sub.add_parser("merge", help="merge a newer release into the published facts, as a new version")
+    merge.add_argument("--release", required=True, help="raw release rows (Parquet)")
+    merge.add_argument("--published", required=True)
+    merge.add_argument("--no-csv-gz", action="store_true")
+
     val = sub.add_parser("validate", help="write quality reports and give a verdict")
     which = val.add_mutually_exclusive_group(required=True)
     which.add_argument("--input", help="facts or a sample (Parquet)")
@@ -53,10 +60,14 @@ def _parser() -> argparse.ArgumentParser:
     val.add_argument("--ignore", action="append", default=[], help="name of a warning to ignore")
 
     ex = sub.add_parser("examples", help="show the four stock analyses")
-    ex.add_argument("--input", required=True, help="observations, published facts or a sample (Parquet)")
+    source = ex.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="observations, published facts or a sample (Parquet)")
+    source.add_argument("--published", help="published data set")
 
     se = sub.add_parser("search", help="search the indicator catalogue")
-    se.add_argument("--catalogue", required=True)
+    where = se.add_mutually_exclusive_group(required=True)
+    where.add_argument("--catalogue", help="indicator catalogue (Parquet)")
+    where.add_argument("--published", help="published data set")
     se.add_argument("--query", required=True)
     se.add_argument("--field", default="indicator_name", choices=list(op.explore.SEARCH_FIELDS))
     se.add_argument("--literal", action="store_true", help="match the query as plain text")
@@ -87,6 +98,9 @@ def main(argv=None) -> int:
             args.partition_by_year,
         ).show(truncate=False)
         return 0
+    if args.command == "merge":
+        merge_release(spark, args.release, args.published, not args.no_csv_gz).show(truncate=False)
+        return 0
     if args.command == "validate":
         published = current_version(spark, args.published or "")
         verdict = validate_chosen(spark, published, args.out, args.input, args.sample, args.strict, args.ignore)
@@ -94,14 +108,14 @@ def main(argv=None) -> int:
         verdict.show(truncate=False)
         return 0 if row.passed else 1
     if args.command == "examples":
-        facts = read_in_file_order(spark, args.input)
+        facts = mergeable_facts(spark, args.published) if args.published else read_in_file_order(spark, args.input)
         facts = facts if spec.STATUS_COL in facts.columns else label(facts)
         for name, df in standard_analyses(facts).items():
             print(f"== {name}")
             _print(df)
         return 0
     if args.command == "search":
-        catalogue = read_parquet(spark, args.catalogue)
+        catalogue = read_parquet(spark, args.catalogue or published_paths(current_version(spark, args.published))["catalogue"])
         _print(op.search_catalogue(catalogue, args.query, args.field, args.literal))
         return 0
     if args.command == "info":

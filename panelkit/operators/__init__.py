@@ -5,11 +5,13 @@ built only from Spark's own expressions.
 """
 
 from panelkit.operators.approximate import approx_distinct_series, approx_value_quantiles
+from panelkit.operators.comparison import district_region_consistency, indicator_correlations, region_similarity
 from panelkit.operators.conflicts import (
     duplicate_key_groups,
     indicator_name_conflicts,
     territory_code_conflicts,
     territory_name_conflicts,
+    spelling_variants,
     unit_conflicts,
 )
 from panelkit.operators.dimensions import (
@@ -41,6 +43,7 @@ from panelkit.operators.explore import (
     top_latest_rows,
     top_rows_all_years,
 )
+from panelkit.operators.panel import balanced_panel, known_at, values_as_of_edition
 from panelkit.operators.profile import (
     approx_dataset_profile,
     dataset_overview,

@@ -8,7 +8,7 @@ aggregation, so their size follows the number of distinct names or units, not ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit import spec
@@ -105,7 +105,42 @@ def unit_conflicts(df: DataFrame) -> DataFrame:
     )
 
 
+#: Columns whose values people write by hand, in several spellings.
+SPELLED_COLUMNS = ("section", "indicator_name", "subsection", "object_name", "indicator_unit", "source")
+
+
+def folded(text: Column) -> Column:
+    """A name without the differences that spellings have: case, ё, and spaces at the ends or doubled."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), "ё", "е"), " +", " "))
+
+
+def spelling_variants(df: DataFrame) -> DataFrame:
+    """Names written in two or more ways that differ only in case, spaces or the letter ё.
+
+    One row per column and folded name: its spellings in code-point order, the rows with each, and the
+    preferred spelling, the one with the most rows.
+    """
+    named = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in SPELLED_COLUMNS)))
+    counted = df.select(named.alias("v")).select("v.*").where(F.col("spelling").isNotNull()).groupBy("column_name", "spelling").agg(F.count("*").alias("n"))
+    listed = counted.groupBy("column_name", folded(F.col("spelling")).alias("folded")).agg(F.array_sort(F.collect_list(F.struct("spelling", "n"))).alias("s")).where(F.size("s") >= 2)
+    most = F.array_max(F.transform("s", lambda x: x["n"]))
+    return listed.select(
+        "column_name", "folded", F.col("s.spelling").alias("spellings"), F.col("s.n").alias("spelling_rows"),
+        F.filter("s", lambda x: x["n"] == most)[0]["spelling"].alias("preferred"),
+    )
+
+
 # DuckDB statements of the results above, used by the tests as independent oracles.
+SPELLING_VARIANTS_SQL = """
+WITH names AS (
+  UNPIVOT (SELECT section, indicator_name, subsection, object_name, indicator_unit, source FROM observations)
+  ON section, indicator_name, subsection, object_name, indicator_unit, source INTO NAME column_name VALUE spelling
+),
+counted AS (SELECT column_name, spelling, count(*) AS n FROM names GROUP BY ALL)
+SELECT column_name, trim(regexp_replace(replace(lower(spelling), 'ё', 'е'), ' +', ' ', 'g'), ' ') AS folded,
+       list(spelling ORDER BY spelling) AS spellings, list(n ORDER BY spelling) AS spelling_rows,
+       first(spelling ORDER BY n DESC, spelling) AS preferred
+FROM counted GROUP BY 1, 2 HAVING count(*) >= 2"""
 DUPLICATE_KEY_GROUPS_SQL = spec.LABELLED_OBSERVATIONS_SQL + """
 SELECT indicator_code, subsection, object_oktmo, year, count(*) AS rows,
        count(DISTINCT (object_name, object_level))

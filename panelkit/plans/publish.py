@@ -10,7 +10,7 @@ Outputs, under one folder:
 
 Every output is written in parallel and replaces an earlier one whole, so a rerun
 after a stop yields the same data set.  Merged releases are published as versions, each in a
-folder of its own that counts once it is complete.  The catalogue and the sample are derived
+folder of its own that counts once it is complete; the newest publication of either kind is current.  The catalogue and the sample are derived
 from the labelled input, because the facts are published without their load order
 and both depend on it; territories and sections are derived from the written facts.
 """
@@ -25,14 +25,17 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.operators.dimensions import indicator_catalogue, section_coverage, territory_reference
+from panelkit.operators.release import apply_release
 from panelkit.operators.rows import preview_truncate, published_columns
 from panelkit.operators.sampling import stratified_sample
 from panelkit.sources.inventory import dataset_inventory
-from panelkit.sources.readers import glob_paths, mark_complete, read_labelled
+from panelkit.plans.validate import validate_facts
+from panelkit.sources.readers import glob_paths, mark_complete, path_exists, read_in_file_order, read_labelled, read_observations
 from panelkit.sources.sinks import write_csv, write_parquet
+from panelkit.sources.workspace import written
 
-#: Empty file that marks a version as complete.
-COMPLETE = "_COMPLETE"
+#: Empty files that mark a version as complete, and a publication into the folder itself.
+COMPLETE, IN_PLACE = "_COMPLETE", "_IN_PLACE"
 PUBLISHED = {
     "facts": "facts.parquet",
     "catalogue": "catalogue.parquet",
@@ -121,10 +124,16 @@ def publish_dataset(
     """
     labelled = read_labelled(spark, observations_path)
     paths = publish_labelled(labelled, out_dir, sample_n, seed, codec, level, csv_gzip, partition_by_year)
+    mark_complete(spark, f"{_new_version(out_dir)}/{IN_PLACE}")
     return dataset_inventory(spark, paths).select("dataset", "rows", "columns")
 
 
-def publish_merged_release(merged: DataFrame, out_dir: str, codec: str = "zstd", level: int | None = 3) -> str:
+def _new_version(out_dir: str) -> str:
+    """A folder for one publication; their names ascend with time."""
+    return f"{out_dir.rstrip('/')}/versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_merged_release(merged: DataFrame, out_dir: str, codec: str = "zstd", level: int | None = 3, csv_gzip: bool = True) -> str:
     """Publish merged facts (from `apply_release`) as a new version of the data set.
 
     The version holds everything `publish_labelled` writes, and `working.parquet`, the
@@ -132,14 +141,53 @@ def publish_merged_release(merged: DataFrame, out_dir: str, codec: str = "zstd",
     read the current version; `current_version` names the new one only when all of
     it is written, and after a stop still the old one.  Returns the path of the working copy.
     """
-    folder = f"{out_dir.rstrip('/')}/versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    folder = _new_version(out_dir)
     working = write_parquet(merged, f"{folder}/working.parquet", codec, level)
-    publish_labelled(merged.sparkSession.read.schema(merged.schema).parquet(working), folder, codec=codec, level=level)
+    publish_labelled(merged.sparkSession.read.schema(merged.schema).parquet(working), folder, codec=codec, level=level, csv_gzip=csv_gzip)
     mark_complete(merged.sparkSession, f"{folder}/{COMPLETE}")
     return working
 
 
 def current_version(spark: SparkSession, out_dir: str) -> str:
-    """Folder of the newest complete version, or `out_dir` itself before the first merge."""
-    complete = glob_paths(spark, f"{out_dir.rstrip('/')}/versions/*/{COMPLETE}")
-    return complete[-1].removesuffix(f"/{COMPLETE}") if complete else out_dir.rstrip("/")
+    """Folder of the newest publication: a complete version, or `out_dir` itself."""
+    marks = glob_paths(spark, f"{out_dir.rstrip('/')}/versions/*/_*")
+    newest = [m for m in marks if m.endswith((f"/{COMPLETE}", f"/{IN_PLACE}"))][-1:]
+    return newest[0].removesuffix(f"/{COMPLETE}") if newest and newest[0].endswith(COMPLETE) else out_dir.rstrip("/")
+
+
+def mergeable_facts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current facts with a load sequence, ready for `apply_release`.
+
+    A merged version has a working copy.  Facts published in place carry no sequence: they get their places
+    in the files, as negative numbers, so that they stand before every row of a release and clash with none.
+    """
+    folder = current_version(spark, out_dir)
+    if path_exists(spark, f"{folder}/working.parquet"):
+        return spark.read.schema(spec.LABELLED_SCHEMA).parquet(f"{folder}/working.parquet")
+    facts = read_in_file_order(spark, f"{folder}/facts.parquet")
+    return facts.withColumn(spec.ORDER_COL, F.col(spec.ORDER_COL) - (1 << 62)).select(*spec.LABELLED_SCHEMA.names)
+
+
+def merge_release(spark: SparkSession, release_path: str, out_dir: str, csv_gzip: bool = True) -> DataFrame:
+    """Merge a release file into the current facts, publish the result as a new version and list what it holds."""
+    publish_merged_release(apply_release(mergeable_facts(spark, out_dir), read_observations(spark, release_path)), out_dir, csv_gzip=csv_gzip)
+    return dataset_inventory(spark, published_paths(current_version(spark, out_dir))).select("dataset", "rows", "columns")
+
+
+def publish_with_quarantine(merged: DataFrame, out_dir: str, csv_gzip: bool = True) -> tuple[DataFrame, bool]:
+    """Publish the complete rows of merged facts if they pass the quality gate; set incomplete rows aside.
+
+    A row with a null in any published column goes whole to `quarantine/`, with the names of its null columns
+    in `null_columns`, beside the reports of the gate.  If a check fails, the earlier version stays
+    current.  Returns the quarantined rows and whether the others were published.
+    """
+    spark = merged.sparkSession
+    merged = written(merged, "merged")
+    nulls = F.array_compact(F.array(*(F.when(F.col(c).isNull(), F.lit(c)) for c in spec.PUBLISHED_COLUMNS)))
+    folder = _new_version(out_dir).replace("/versions/", "/quarantine/")
+    aside = write_parquet(merged.withColumn("null_columns", nulls).where(F.size("null_columns") > 0), f"{folder}/rows.parquet")
+    complete = merged.where(F.size(nulls) == 0)
+    passed = validate_facts(published_columns(complete), f"{folder}/reports").first().passed
+    if passed:
+        publish_merged_release(complete, out_dir, csv_gzip=csv_gzip)
+    return spark.read.parquet(aside), passed

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelkit import spec
 from panelkit import operators as op
 from panelkit.plans.analyses import analyse_published, analysis_rows, standard_analyses
-from panelkit.plans.publish import publish_dataset, publish_merged_release, published_paths
+from panelkit.plans.publish import publish_dataset, publish_merged_release, publish_with_quarantine, published_paths
 from panelkit.plans.search import answer_search_requests
 from panelkit.plans.validate import validate_chosen, validate_facts, validate_sample
 from panelkit.sources.inventory import dataset_inventory
@@ -400,9 +400,42 @@ def run_validate_chosen_input(spark, data_dir):
     return verdicts[0].union(verdicts[1]).union(verdicts[2])
 
 
+def run_spelling_variants(spark, data_dir):
+    return op.spelling_variants(observations(spark, data_dir))
+
+
+# Comparison and the panel over time ---------------------------------------------------
+
+
+def run_indicator_correlations(spark, data_dir):
+    return op.indicator_correlations(labelled(spark, data_dir))
+
+
+def run_region_similarity(spark, data_dir):
+    return op.region_similarity(labelled(spark, data_dir))
+
+
+def run_district_region_consistency(spark, data_dir):
+    return op.district_region_consistency(labelled(spark, data_dir), spark.read.parquet(table_path(data_dir, "territory_districts")))
+
+
+def run_balanced_panel(spark, data_dir):
+    return op.balanced_panel(labelled(spark, data_dir))
+
+
+def run_values_as_of_edition(spark, data_dir):
+    return op.values_as_of_edition(labelled(spark, data_dir))
+
+
 # Releases ---------------------------------------------------------------------------
 
 
+def run_release_with_quarantine(spark, data_dir):
+    """Merge the release, publish its complete rows and return the incomplete ones."""
+    aside, _ = publish_with_quarantine(merged(spark, data_dir), new_run_dir(spark, "quarantine"), csv_gzip=False)
+    return aside.select("row_seq", "source", "null_columns")
+
+
 def run_apply_release(spark, data_dir):
     """Merge the release, write the merged facts and rebuild the reference tables;
     return the merged facts as read back."""

@@ -61,11 +61,14 @@ def read_in_file_order(spark: SparkSession, path: str) -> DataFrame:
     """A stored table with its rows' places in the files as load sequence.
 
     Published facts carry no row_seq, but are written in load order: by number of the part
-    file, then by row.  An existing row_seq is kept.
+    file, then by row.  An existing row_seq is kept.  Facts in one folder per year have lost the order
+    of rows of different years, so they are refused.
     """
     facts = spark.read.parquet(path)
     if spec.ORDER_COL in facts.columns:
         return facts
+    if glob_paths(spark, f"{path.rstrip('/')}/year=*"):
+        raise ValueError(f"{path} is partitioned by year and keeps no load order; use the observations or a merged version")
     part = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).try_cast("bigint")
     place = F.coalesce(part, F.lit(0)) * (1 << 40) + F.col("_metadata.row_index")
     return facts.select("*", place.alias(spec.ORDER_COL))

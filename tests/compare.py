@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("observations", "release_update", "search_requests")
+TABLES = ("observations", "release_update", "search_requests", "territory_districts")
 
 
 def duckdb_rows(data_dir: str, sql: str):

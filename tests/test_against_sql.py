@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from panelkit.operators import conflicts, dimensions, explore, profile, quality, release, rows, sampling
+from panelkit.operators import comparison, conflicts, dimensions, explore, panel, profile, quality, release, rows, sampling
 from panelkit.plans import runs
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -49,6 +49,12 @@ CASES = {
     "territory_name_conflicts": (runs.run_territory_name_conflicts, conflicts.TERRITORY_NAME_CONFLICTS_SQL),
     "indicator_name_conflicts": (runs.run_indicator_name_conflicts, conflicts.INDICATOR_NAME_CONFLICTS_SQL),
     "unit_conflicts": (runs.run_unit_conflicts, conflicts.UNIT_CONFLICTS_SQL),
+    "spelling_variants": (runs.run_spelling_variants, conflicts.SPELLING_VARIANTS_SQL),
+    "indicator_correlations": (runs.run_indicator_correlations, comparison.INDICATOR_CORRELATIONS_SQL),
+    "region_similarity": (runs.run_region_similarity, comparison.REGION_SIMILARITY_SQL),
+    "district_region_consistency": (runs.run_district_region_consistency, comparison.DISTRICT_REGION_CONSISTENCY_SQL),
+    "balanced_panel": (runs.run_balanced_panel, panel.BALANCED_PANEL_SQL),
+    "values_as_of_edition": (runs.run_values_as_of_edition, panel.VALUES_AS_OF_EDITION_SQL),
     "apply_release": (runs.merged, release.APPLY_RELEASE_SQL),
     "release_diff": (runs.run_release_diff, release.RELEASE_DIFF_SQL),
     "latest_edition_values": (runs.run_latest_edition_values, release.LATEST_EDITION_VALUES_SQL),
