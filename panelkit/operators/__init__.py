@@ -43,7 +43,15 @@ from panelkit.operators.explore import (
     top_latest_rows,
     top_rows_all_years,
 )
-from panelkit.operators.panel import balanced_panel, known_at, values_as_of_edition
+from panelkit.operators.keys import identifying_columns
+from panelkit.operators.panel import (
+    balanced_panel,
+    comparable_panel,
+    implausible_values,
+    known_at,
+    spliced_series,
+    values_as_of_edition,
+)
 from panelkit.operators.profile import (
     approx_dataset_profile,
     dataset_overview,
@@ -57,6 +65,7 @@ from panelkit.operators.profile import (
     territory_coverage,
 )
 from panelkit.operators.quality import quality_gate, quality_report, single_check
+from panelkit.operators.ranked_search import ranked_catalogue_search, review_ranked_requests
 from panelkit.operators.release import (
     apply_release,
     catalogue_diff,

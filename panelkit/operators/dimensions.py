@@ -69,6 +69,11 @@ def indicator_catalogue(df: DataFrame, order_col: str = spec.ORDER_COL) -> DataF
     counted = df.groupBy("indicator_code", "indicator_name", "section", known_unit().alias("unit")).agg(
         F.min(order_col).alias("first"), F.count("*").alias("n")
     )
+    return catalogue_of_counts(counted)
+
+
+def catalogue_of_counts(counted: DataFrame) -> DataFrame:
+    """The indicator catalogue from rows counted by code, name, section and unit, with their first place."""
     by_unit = counted.groupBy("indicator_code", "unit").agg(
         F.min_by(F.struct("indicator_name", "section"), "first").alias("names"), F.min("first").alias("first"), F.sum("n").alias("n")
     )

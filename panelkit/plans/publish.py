@@ -124,11 +124,11 @@ def publish_dataset(
     """
     labelled = read_labelled(spark, observations_path)
     paths = publish_labelled(labelled, out_dir, sample_n, seed, codec, level, csv_gzip, partition_by_year)
-    mark_complete(spark, f"{_new_version(out_dir)}/{IN_PLACE}")
+    mark_complete(spark, f"{new_version(out_dir)}/{IN_PLACE}")
     return dataset_inventory(spark, paths).select("dataset", "rows", "columns")
 
 
-def _new_version(out_dir: str) -> str:
+def new_version(out_dir: str) -> str:
     """A folder for one publication; their names ascend with time."""
     return f"{out_dir.rstrip('/')}/versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -141,7 +141,7 @@ def publish_merged_release(merged: DataFrame, out_dir: str, codec: str = "zstd",
     read the current version; `current_version` names the new one only when all of
     it is written, and after a stop still the old one.  Returns the path of the working copy.
     """
-    folder = _new_version(out_dir)
+    folder = new_version(out_dir)
     working = write_parquet(merged, f"{folder}/working.parquet", codec, level)
     publish_labelled(merged.sparkSession.read.schema(merged.schema).parquet(working), folder, codec=codec, level=level, csv_gzip=csv_gzip)
     mark_complete(merged.sparkSession, f"{folder}/{COMPLETE}")
@@ -184,7 +184,7 @@ def publish_with_quarantine(merged: DataFrame, out_dir: str, csv_gzip: bool = Tr
     spark = merged.sparkSession
     merged = written(merged, "merged")
     nulls = F.array_compact(F.array(*(F.when(F.col(c).isNull(), F.lit(c)) for c in spec.PUBLISHED_COLUMNS)))
-    folder = _new_version(out_dir).replace("/versions/", "/quarantine/")
+    folder = new_version(out_dir).replace("/versions/", "/quarantine/")
     aside = write_parquet(merged.withColumn("null_columns", nulls).where(F.size("null_columns") > 0), f"{folder}/rows.parquet")
     complete = merged.where(F.size(nulls) == 0)
     passed = validate_facts(published_columns(complete), f"{folder}/reports").first().passed

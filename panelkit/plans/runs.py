@@ -16,7 +16,8 @@ from panelkit import spec
 from panelkit import operators as op
 from panelkit.plans.analyses import analyse_published, analysis_rows, standard_analyses
 from panelkit.plans.publish import publish_dataset, publish_merged_release, publish_with_quarantine, published_paths
-from panelkit.plans.search import answer_search_requests
+from panelkit.plans.reference_tables import reference_rows, store_reference_tables, update_reference_tables
+from panelkit.plans.search import answer_ranked_requests, answer_search_requests
 from panelkit.plans.validate import validate_chosen, validate_facts, validate_sample
 from panelkit.sources.inventory import dataset_inventory
 from panelkit.sources.readers import (
@@ -423,6 +424,35 @@ def run_balanced_panel(spark, data_dir):
     return op.balanced_panel(labelled(spark, data_dir))
 
 
+def run_comparable_panel(spark, data_dir):
+    return op.comparable_panel(labelled(spark, data_dir), spark.read.parquet(table_path(data_dir, "territory_districts")))
+
+
+def run_implausible_values(spark, data_dir):
+    return op.implausible_values(labelled(spark, data_dir))
+
+
+def run_spliced_series(spark, data_dir):
+    return op.spliced_series(labelled(spark, data_dir))
+
+
+def run_identifying_columns(spark, data_dir):
+    return op.identifying_columns(observations(spark, data_dir))
+
+
+def run_ranked_catalogue_search(spark, data_dir):
+    """Ranked answers to every stored request; rejected ones are written with their reason beside them."""
+    requests = read_search_requests(spark, table_path(data_dir, "search_requests"))
+    return answer_ranked_requests(op.indicator_catalogue(observations(spark, data_dir)), requests, new_run_dir(spark, "ranked_search"))
+
+
+def run_update_reference_tables(spark, data_dir):
+    """Store the summaries of all editions, then bring them and the tables up to date with the release."""
+    out = new_run_dir(spark, "reference_tables")
+    store_reference_tables(labelled(spark, data_dir), out)
+    return reference_rows(update_reference_tables(observations(spark, data_dir), release_rows(spark, data_dir), out))
+
+
 def run_values_as_of_edition(spark, data_dir):
     return op.values_as_of_edition(labelled(spark, data_dir))
 

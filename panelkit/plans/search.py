@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.explore import review_search_requests, search_catalogue_batch
+from panelkit.operators.ranked_search import ranked_catalogue_search, review_ranked_requests
 from panelkit.sources.sinks import write_parquet
 
 
@@ -27,3 +28,11 @@ def answer_search_requests(catalogue: DataFrame, requests: DataFrame, out_dir: s
     write_parquet(rejected, f"{base}/rejected.parquet")
     answers = write_parquet(search_catalogue_batch(catalogue, requests), f"{base}/answers.parquet")
     return spark.read.parquet(answers)
+
+
+def answer_ranked_requests(catalogue: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Write the ranked answers and the rejected requests with their reasons, and return the answers read back."""
+    spark, base = catalogue.sparkSession, out_dir.rstrip("/")
+    rejected = review_ranked_requests(requests).where("reason is not null").select("request_id", "query", "field", "reason")
+    write_parquet(rejected, f"{base}/rejected.parquet")
+    return spark.read.parquet(write_parquet(ranked_catalogue_search(catalogue, requests), f"{base}/answers.parquet"))

@@ -55,6 +55,8 @@ CASES = {
     "district_region_consistency": (runs.run_district_region_consistency, comparison.DISTRICT_REGION_CONSISTENCY_SQL),
     "balanced_panel": (runs.run_balanced_panel, panel.BALANCED_PANEL_SQL),
     "values_as_of_edition": (runs.run_values_as_of_edition, panel.VALUES_AS_OF_EDITION_SQL),
+    "comparable_panel": (runs.run_comparable_panel, panel.COMPARABLE_PANEL_SQL),
+    "implausible_values": (runs.run_implausible_values, panel.IMPLAUSIBLE_VALUES_SQL),
     "apply_release": (runs.merged, release.APPLY_RELEASE_SQL),
     "release_diff": (runs.run_release_diff, release.RELEASE_DIFF_SQL),
     "latest_edition_values": (runs.run_latest_edition_values, release.LATEST_EDITION_VALUES_SQL),

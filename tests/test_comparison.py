@@ -145,3 +145,84 @@ def test_facts_by_year_are_refused_where_load_order_matters(spark, scratch):
     raw(spark, [{"year": 2001}, {"year": 2002}]).drop("row_seq").write.partitionBy("year").parquet(os.path.join(scratch, "f"))
     with pytest.raises(ValueError, match="partitioned by year"):
         read_in_file_order(spark, os.path.join(scratch, "f"))
+
+
+def _splice(rows):
+    """Editions from new to old: {year: (value, edition, factor)} of one series' {edition: {year: value}}."""
+    result = {}
+    for edition in sorted(rows, key=lambda e: -1 if e is None else e, reverse=True):
+        own = rows[edition]
+        both = [y for y in own if y in result]
+        fits = both and all(own[y] > 0 and result[y][0] > 0 for y in both)
+        factor = 1.0 if not result else sum(result[y][0] for y in both) / sum(own[y] for y in both) if fits else None
+        result |= {y: (v * (1 if factor is None else factor), edition, factor) for y, v in own.items() if y not in result}
+    return result
+
+
+def test_spliced_series_equal_a_plain_loop(spark):
+    lab = runs.labelled(spark, folder("sf0.001"))
+    key = [*spec.SERIES_COLUMNS, "indicator_unit"]
+    series = {}
+    for r in lab.where("value_status = 'ok' and not isnan(indicator_value)").orderBy("row_seq").collect():
+        tail = (r.source or "")[-4:]
+        edition = int(tail) if len(tail) == 4 and tail.isascii() and tail.isdigit() else None
+        series.setdefault(tuple(r[c] for c in key), {}).setdefault(edition, {})[r.year] = r.indicator_value
+    want = {(*k, y): v for k, rows in series.items() for y, v in _splice(rows).items()}
+    got = {(*(r[c] for c in key), r.year): (r.value, r.edition_year, r.factor) for r in op.spliced_series(lab).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == (pytest.approx(v), e, None if f is None else pytest.approx(f)) for k, (v, e, f) in want.items())
+
+
+def test_updated_reference_tables_equal_a_rebuild(spark, scratch):
+    from panelkit.plans.reference_tables import reference_rows, store_reference_tables, update_reference_tables
+
+    for name in ("sf0.001", "odd"):
+        out = os.path.join(scratch, name)
+        store_reference_tables(runs.labelled(spark, folder(name)), out)
+        obs, release = runs.observations(spark, folder(name)), runs.release_rows(spark, folder(name))
+        merged = runs.merged(spark, folder(name))
+        want = reference_rows({"catalogue": op.indicator_catalogue(merged), "objects": op.territory_reference(merged), "sections": op.section_coverage(merged)})
+        once = update_reference_tables(obs, release, out)
+        assert sorted(map(tuple, reference_rows(once).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+        again = update_reference_tables(merged.drop("value_status"), release, out)
+        assert sorted(map(tuple, reference_rows(again).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_identifying_columns_equal_brute_force(spark):
+    from itertools import combinations
+
+    from panelkit.operators.keys import DESCRIPTIVE_COLUMNS as columns
+
+    for df, limit in ((runs.observations(spark, folder()), 0.01), (runs.observations(spark, folder()), 0.0), (raw(spark, [{"year": 1}, {"year": 1}, {"year": 2}]), 0.0), (raw(spark, [{}]).limit(0), 0.0)):
+        rows = df.select(*columns).distinct().toPandas()
+        want = {}
+        for size in range(1, len(columns) + 1) if len(rows) else ():
+            for s in combinations(columns, size):
+                shared = int(rows.duplicated(list(s), keep=False).sum())
+                if shared <= limit * len(rows):
+                    want[", ".join(s)] = shared
+            if want:
+                break
+        assert {r.key_columns: r.shared for r in op.identifying_columns(df, limit).collect()} == want
+
+
+def test_ranked_search_equals_brute_force_and_forgives_a_wrong_letter(spark):
+    import re
+
+    def triples(text):
+        words = re.findall(r"[^\W_]+", text.lower().replace("ё", "е"))
+        return {f"  {w} "[i : i + 3] for w in words for i in range(len(w) + 1)}
+
+    names = ["Среднемесячная заработная плата", "Заработок, всего", "Численность населения", "Ёлки (хвойные)", None]
+    catalogue = spark.createDataFrame([(f"{i:02}", n, "Труд", None) for i, n in enumerate(names)] + [(None, "Заработная плата", None, "рубль")], "indicator_code string, indicator_name string, section string, primary_unit string")
+    queries = [("зароботная плата", None), ("ПЛАТА заработная", "indicator_name"), ("елки", "indicator_name"), ("труд", "section"), ("рубли", "primary_unit"), ("!", None), (None, None), ("x", "unit")]
+    requests = spark.createDataFrame([(i, *q) for i, q in enumerate([*queries, queries[0]])], "request_id bigint, query string, field string")
+    want = []
+    rows = [tuple(r) for r in catalogue.collect()]
+    for i, (query, field) in enumerate([*queries[:6], None, None, queries[0]][:6] + [(None, None), (None, None), queries[0]]):
+        wanted, at = triples(query or ""), ["indicator_code", "indicator_name", "section", "primary_unit"].index(field or "indicator_name")
+        found = [(-len(wanted & triples(r[at])) / len(wanted), len(triples(r[at])), r[0] is None, r[0] or "", r) for r in rows if wanted and r[at]]
+        want += [(i, k + 1, *f[4], -f[0]) for k, f in enumerate(sorted(f for f in found if f[0] <= -0.5))]
+    got = sorted(map(tuple, op.ranked_catalogue_search(catalogue, requests).collect()), key=lambda r: r[:2])
+    assert got == want and any(r[0] == 0 and r[3] == "Заработная плата" for r in got)
+    assert [r.request_id for r in op.review_ranked_requests(requests).where("reason is not null").orderBy("request_id").collect()] == [5, 6, 7]
