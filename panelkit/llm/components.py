@@ -55,8 +55,15 @@ def matrix_components(linked: np.ndarray) -> np.ndarray:
     return root
 
 
-def block_links(ids: np.ndarray, linked: np.ndarray) -> pa.RecordBatch | None:
-    """Links that join the connected rows of a block, one per row at most."""
-    root = matrix_components(linked)
-    rows = np.flatnonzero(root != np.arange(len(root)))
+def block_links(ids: np.ndarray, linked: np.ndarray, block: np.ndarray) -> pa.RecordBatch | None:
+    """Links that join the connected rows of a cell, one per row at most.
+
+    In a cell of two blocks, rows that their own block connects are joined by that block's cell; here one of
+    them stands for all, so a large group of copies gives a few links per cell, not one per row.
+    """
+    row, root = np.arange(len(ids)), matrix_components(linked)
+    new = root != row
+    if new.any() and block.min() != block.max():
+        new &= matrix_components(linked & np.equal.outer(block, block)) == row
+    rows = np.flatnonzero(new)
     return pa.RecordBatch.from_arrays([pa.array(ids[root[rows]]), pa.array(ids[rows])], ["a", "b"]) if len(rows) else None

@@ -114,7 +114,7 @@ def _compare_lowest(percent: int):
         if not possible.any():
             return None
         shared = overlaps([s[:KEPT] for s in column_sets(rows, "lowest")])
-        return block_links(ids, possible & (shared >= np.minimum(LEAST_SHARED, np.ceil(low * percent / 125))))
+        return block_links(ids, possible & (shared >= np.minimum(LEAST_SHARED, np.ceil(low * percent / 125))), rows["block"].to_numpy())
 
     return compare
 
@@ -126,7 +126,7 @@ def _compare_whole(percent: int):
         ids, n = rows["id"].to_numpy(), rows["n"].to_numpy()
         both = overlaps(column_sets(rows, "shingles")).astype(np.int64)
         linked = 100 * both >= percent * (np.add.outer(n, n) - both)
-        return block_links(ids, linked)
+        return block_links(ids, linked, rows["block"].to_numpy())
 
     return compare
 

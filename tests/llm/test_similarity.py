@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from panelkit.llm.components import connected_components
+from panelkit.llm import ngram_join as ngram_join_module
 from panelkit.llm.ngram_join import ngram_join
 from panelkit.llm.pivot_index import near_duplicate_vectors
 from panelkit.llm.tables import read_table
@@ -62,6 +63,18 @@ def test_ngram_join_equals_brute_force(spark):
     assert ngram_join(docs.limit(0)).collect() == []
 
 
+def test_groups_of_many_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join_module, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(ngram_join_module, "BLOCK_SHINGLES", 300)
+    draw = random.Random(8)
+    texts = []
+    for base in ([draw.choice("abcdefghijklmnop") for _ in range(n)] for n in (40, 60, 90)):
+        texts += [" ".join([*base[: draw.randrange(25, len(base) + 1)], f"w{i}", f"v{i}"]) for i in range(60)]  # near copies of several lengths
+    rows = list(enumerate(texts))
+    got = ngram_join(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(30, 16))
