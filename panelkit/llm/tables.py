@@ -11,8 +11,19 @@ from panelkit.sources.readers import table_path
 from panelkit.sources.workspace import new_run_dir
 
 
+#: Rows that Python workers get at once, unless the session sets another number than Spark's default: texts can be long.
+BATCH_ROWS, _SETTING, _DEFAULT = 1000, "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's batches of rows for Python workers to BATCH_ROWS, so that long texts stay within their memory."""
+    if spark.conf.get(_SETTING, _DEFAULT) == _DEFAULT:
+        spark.conf.set(_SETTING, str(BATCH_ROWS))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder, with the schema stored in it."""
+    bound_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -22,6 +33,7 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs its own tasks, not the whole job,
     and a table used twice is computed once.
     """
+    bound_batches(df.sparkSession)
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
