@@ -98,8 +98,9 @@ def test_language_scores(spark):
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert row.base_score == pytest.approx(base) and row.score < 0
-    ordered = [r for r in got if not held[r.doc_id]]
-    assert sum(r.score for r in ordered) > sum(r.base_score for r in ordered)
+    for part in (True, False):
+        rows = [r for r in got if held[r.doc_id] == part]
+        assert sum(r.score for r in rows) > 0.9 * sum(r.base_score for r in rows)
     assert len(context_mixing.score_texts(frame(spark, ODD, "score"), F.lit(True), class_col=None).collect()) == len(ODD) + 2
     assert context_mixing.score_texts(docs.limit(0), F.lit(True)).collect() == []
 
