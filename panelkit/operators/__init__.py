@@ -5,7 +5,7 @@ built only from Spark's own expressions.
 """
 
 from panelkit.operators.approximate import approx_distinct_series, approx_value_quantiles
-from panelkit.operators.comparison import district_region_consistency, indicator_correlations, region_similarity
+from panelkit.operators.comparison import district_region_consistency, indicator_correlations, region_similarity, region_typology
 from panelkit.operators.conflicts import (
     duplicate_key_groups,
     indicator_name_conflicts,
@@ -44,6 +44,7 @@ from panelkit.operators.explore import (
     top_rows_all_years,
 )
 from panelkit.operators.keys import identifying_columns
+from panelkit.operators.forecast import series_forecasts
 from panelkit.operators.panel import (
     balanced_panel,
     comparable_panel,

@@ -99,6 +99,19 @@ def indicator_correlations(labelled: DataFrame) -> DataFrame:
     return pairs.where("points >= 2").withColumnsRenamed({"a": "code_a", "b": "code_b"})
 
 
+def standardised_values(labelled: DataFrame) -> DataFrame:
+    """Each region's values (`value`) without breakdown, standardised over the regions of their indicator and year.
+
+    Where all regions' values are equal they say nothing and are left out.
+    """
+    rows = finite_values(labelled, spec.LEVEL_REGION, breakdown=False).where(F.col("object_name").isNotNull())
+    values = written(latest_of(rows, "indicator_code", "object_name", "year"), "latest-values")
+    spread = values.groupBy("indicator_code", "year").agg(
+        F.avg("indicator_value").alias("mean"), F.stddev_pop("indicator_value").alias("deviation"), F.min("indicator_value").alias("low"), F.max("indicator_value").alias("high")
+    ).where("low < high and deviation > 0")
+    return values.join(spread, ["indicator_code", "year"]).withColumn("value", (F.col("indicator_value") - F.col("mean")) / F.col("deviation"))
+
+
 def region_similarity(labelled: DataFrame) -> DataFrame:
     """How far apart every two regions lie over all indicators and years that both report.
 
@@ -111,16 +124,82 @@ def region_similarity(labelled: DataFrame) -> DataFrame:
         n = known.sum(axis=1)
         return [n, np.sqrt((np.where(known, others - x, 0) ** 2).sum(axis=1) / n)]
 
-    rows = finite_values(labelled, spec.LEVEL_REGION, breakdown=False).where(F.col("object_name").isNotNull())
-    values = written(latest_of(rows, "indicator_code", "object_name", "year"), "latest-values")
-    spread = values.groupBy("indicator_code", "year").agg(
-        F.avg("indicator_value").alias("mean"), F.stddev_pop("indicator_value").alias("deviation"), F.min("indicator_value").alias("low"), F.max("indicator_value").alias("high")
-    ).where("low < high and deviation > 0")
-    standard = values.join(spread, ["indicator_code", "year"]).withColumn("value", (F.col("indicator_value") - F.col("mean")) / F.col("deviation"))
+    standard = standardised_values(labelled)
     cells = standard.select(F.col("object_name").alias("item"), F.struct("indicator_code", "year").alias("cell"), "value")
     return compare_pairs(cells, distance, "cells bigint, distance double").withColumnsRenamed({"a": "region_a", "b": "region_b"})
 
 
+def region_typology(labelled: DataFrame, groups: int = 5, starts: int = 100) -> DataFrame:
+    """Groups of regions with similar profiles over all indicators, by k-means.
+
+    A profile holds the mean standardised value of each indicator over the years; one that a region lacks counts as 0,
+    the average.  One row per region: object_name, type (numbered by the groups' first names) and distance from its
+    group's centre.  With fewer different profiles than `groups`, each gets a type.
+
+    The facts are reduced to profiles by Spark.  One task groups these: they hold one number per region and
+    indicator, however many years, breakdowns and editions the facts have.
+    """
+    profiles = standardised_values(labelled).where(F.abs("value") < float("inf")).groupBy("object_name", "indicator_code").agg(F.avg("value").alias("value"))
+
+    def group(part: pa.Table) -> pa.Table:
+        names, row = np.unique(np.array(part["object_name"].to_pylist(), dtype=object), return_inverse=True)
+        codes, column = np.unique(np.array(part["indicator_code"].to_pylist(), dtype=object), return_inverse=True)
+        matrix = np.zeros((len(names), len(codes)))
+        matrix[row, column] = part["value"].to_numpy()
+        # Sums of the same values in another order differ in the last digits.
+        types, distance = k_means(matrix.round(10), groups, starts)
+        return pa.table({"object_name": pa.array(names, pa.string()), "type": pa.array(types + 1, pa.int32()), "distance": distance})
+
+    return profiles.groupBy().applyInArrow(group, "object_name string, type int, distance double")
+
+
+def k_means(points: np.ndarray, groups: int, starts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Group of each point, numbered by first occurrence, and its distance from the group's centre.
+
+    The best of several starts, each of which spreads its first centres (as k-means++ does) and moves points to the nearest
+    centre until none moves.  No group is empty; there are fewer only if there are fewer different points.
+    """
+    different = np.unique(points, axis=0)
+    groups = min(groups, len(different))
+    best, fewest = None, np.inf
+    for start in range(starts):
+        draw = np.random.default_rng(start)
+        centres = different[draw.integers(len(different))][None]
+        while len(centres) < groups:
+            far = _squares(different, centres).min(axis=1)
+            far[(different[:, None] == centres).all(axis=2).any(axis=1)] = 0
+            centres = np.vstack([centres, different[draw.choice(len(different), p=far / far.sum())]])
+        own = None
+        while True:
+            squares = _squares(points, centres)
+            nearest = squares.argmin(axis=1)
+            if own is not None:
+                # Ties stay, so that every change lowers the sum of squares.
+                rows = np.arange(len(points))
+                nearest = np.where(np.sqrt(squares[rows, nearest]) < np.sqrt(squares[rows, own]) - 1e-8, nearest, own)
+            sizes = np.bincount(nearest, minlength=groups)
+            for empty in np.flatnonzero(sizes == 0):
+                # The point farthest from its centre starts the group again.
+                away = np.where(sizes[nearest] > 1, squares[np.arange(len(points)), nearest], -1).argmax()
+                sizes[nearest[away]] -= 1
+                nearest[away], sizes[empty] = empty, 1
+            if own is not None and (nearest == own).all():
+                break
+            own = nearest
+            centres = np.array([points[own == g].mean(axis=0) for g in range(groups)])
+        distance = np.sqrt(((points - centres[own]) ** 2).sum(axis=1))
+        if (distance**2).sum() < fewest - 1e-9:
+            best, fewest = (own, distance), (distance**2).sum()
+    own, distance = best
+    _, first, place = np.unique(own, return_index=True, return_inverse=True)
+    return first.argsort().argsort()[place], distance
+
+
+def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of each point from each centre."""
+    return np.stack([((points - c) ** 2).sum(axis=1) for c in centres], axis=1)
+
+
 def district_region_consistency(labelled: DataFrame, links: DataFrame) -> DataFrame:
     """Each federal district's published value beside the sum and mean of its regions' values.
 

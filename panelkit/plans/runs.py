@@ -416,6 +416,14 @@ def run_region_similarity(spark, data_dir):
     return op.region_similarity(labelled(spark, data_dir))
 
 
+def run_region_typology(spark, data_dir):
+    return op.region_typology(labelled(spark, data_dir))
+
+
+def run_series_forecasts(spark, data_dir):
+    return op.series_forecasts(labelled(spark, data_dir))
+
+
 def run_district_region_consistency(spark, data_dir):
     return op.district_region_consistency(labelled(spark, data_dir), spark.read.parquet(table_path(data_dir, "territory_districts")))
 
