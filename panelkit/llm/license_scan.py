@@ -15,6 +15,21 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_NAMES = (
+    "3. [Neither the name] of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission. "
+)
+_BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, including, but not limited to, "
+    "the implied warranties of merchantability and fitness for a particular purpose are disclaimed."
+)
+
 #: Notices of common licenses, one per line, as their licenses or their users word them.  Words in
 #: brackets tell licenses apart: they must stand in the text as they are, one after the other.
 NOTICES = {
@@ -56,6 +71,8 @@ NOTICES = {
     "BSD-text": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
     ),
+    "BSD-2-Clause-text": _BSD_TERMS + _BSD_DISCLAIMER,
+    "BSD-3-Clause-text": _BSD_TERMS + _BSD_NAMES + _BSD_DISCLAIMER,
     "BSD": """Licensed under the [BSD License]
         Use of this source code is governed by a [BSD style license]
         under the [BSD License]
@@ -83,6 +100,39 @@ NOTICES = {
         under the [Mozilla Public License, Version 2.0]
         under the [Mozilla Public License 2.0]
         SPDX-License-Identifier: [MPL-2.0]""",
+    "EPL-2.0": """made available under the terms of the [Eclipse Public License 2.0]
+        made available under the terms of the [Eclipse Public License v2.0]
+        under the [Eclipse Public License 2.0]
+        under the [Eclipse Public License v2.0]
+        [Eclipse Public License v 2.0]
+        SPDX-License-Identifier: [EPL-2.0]""",
+    "CC0-1.0": """to the extent possible under law, the author has [dedicated all copyright and related and neighboring rights] to this software to the public domain worldwide
+        to the extent possible under law, the person who associated CC0 with this work has [waived all copyright and related or neighboring rights] to this work
+        under [CC0 1.0] Universal
+        [Creative Commons Zero v1.0] Universal
+        SPDX-License-Identifier: [CC0-1.0]""",
+    "Unlicense": """This is free and unencumbered software [released into the public domain]
+        under [The Unlicense]
+        SPDX-License-Identifier: [Unlicense]""",
+    "BSL-1.0": """Distributed under the [Boost Software License, Version 1.0]
+        [Boost Software License Version 1.0]
+        SPDX-License-Identifier: [BSL-1.0]""",
+    "BSL-1.0-text": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+        "covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare "
+        "derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so"
+    ),
+    "Zlib": """under the [zlib License]
+        [zlib/libpng License]
+        SPDX-License-Identifier: [Zlib]""",
+    "Zlib-text": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+        "arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must not be misrepresented; "
+        "you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation "
+        "would be appreciated but is not required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being "
+        "the original software. 3. This notice may not be removed or altered from any source distribution."
+    ),
 }
 #: Words that must align, as a share of the template's and of the text's between the first and the last.
 COVERAGE = 0.9

@@ -69,6 +69,23 @@ def test_common_license_notices_are_named():
     assert {text: [n[0] for n in license_scan.find_notices(text, templates)] for text in want} == want
 
 
+def test_permissive_and_public_domain_texts_are_told_apart():
+    terms = license_scan._BSD_TERMS.replace("1.", "*").replace("2.", "*")
+    disclaimer = license_scan._BSD_DISCLAIMER.upper().replace("THE COPYRIGHT HOLDERS", "THE REGENTS")
+    third = license_scan._BSD_NAMES.replace("[", "").replace("]", "")
+    want = {
+        terms + disclaimer: {"BSD-text", "BSD-2-Clause-text"}, terms + third + disclaimer: {"BSD-text", "BSD-3-Clause-text"},
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it": {"Unlicense"},
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file)": {"BSL-1.0"},
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at": {"EPL-2.0"},
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.": {"CC0-1.0"},
+        license_scan.NOTICES["Zlib-text"].replace("the authors", "the contributors"): {"Zlib-text"},
+        "This software was released to the public as free software by the author": set(),
+    }
+    templates = license_scan.templates_of(license_scan.NOTICES)
+    assert {text: {n[0] for n in license_scan.find_notices(text, templates)} for text in want} == want
+
+
 def test_every_copy_of_a_license_notice_is_found():
     text = "Released under the MIT License. " * 3 + "some code " * 40 + "Licensed under CC BY 4.0. Released under the MIT License " + (license_scan.NOTICES["MIT-text"] + " ") * 2
     found = license_scan.find_notices(text, license_scan.templates_of(license_scan.NOTICES))
