@@ -13,6 +13,10 @@ from panelkit import spec
 from panelkit.functions import status_of
 
 
+# DuckDB statement of the stored table, for the tests.
+OBSERVATIONS_SQL = "SELECT * FROM observations"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

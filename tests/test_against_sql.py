@@ -6,10 +6,13 @@ import pytest
 
 from panelkit.operators import comparison, conflicts, dimensions, explore, panel, profile, quality, release, rows, sampling
 from panelkit.plans import runs
+from panelkit.sources import readers
 from tests.compare import assert_same
 from tests.conftest import data_root
 
 CASES = {
+    "scan_parquet": (runs.run_scan_parquet, readers.OBSERVATIONS_SQL),
+    "read_observations": (runs.run_read_observations, readers.OBSERVATIONS_SQL),
     "label_value_status": (runs.run_label_value_status, rows.LABEL_VALUE_STATUS_SQL),
     "valid_rows": (runs.run_valid_rows, rows.VALID_ROWS_SQL),
     "preview_truncate": (runs.run_preview_truncate, rows.PREVIEW_TRUNCATE_SQL),
