@@ -1,7 +1,7 @@
 """DataFrame -> DataFrame operators over indicator-panel facts.
 
 Every operator is a plain function of DataFrames, usable with `DataFrame.transform`,
-built only from Spark's own expressions.
+built from Spark's own expressions, but for a few comparisons that run as Arrow functions.
 """
 
 from panelkit.operators.approximate import approx_distinct_series, approx_value_quantiles
