@@ -32,6 +32,18 @@ def release_editions(release: DataFrame) -> DataFrame:
     return release.where(F.col("source").isNotNull()).select("source").distinct()
 
 
+def clashing_rows(old: DataFrame, release: DataFrame, *columns: str, order_col: str = spec.ORDER_COL) -> DataFrame:
+    """The given columns of old rows whose load sequence a release row has too.
+
+    Only old rows inside the release's range of load sequences can clash: the range
+    (two numbers) becomes a filter that Parquet statistics use to skip row groups.
+    The release may be large, so the join is hinted to sort its keys, never to broadcast them.
+    """
+    lo, hi = release.agg(F.min(order_col), F.max(order_col)).first()
+    within = old.select(order_col, *columns).where(F.col(order_col).between(lo, hi))
+    return within.join(release.select(order_col).hint("merge"), on=order_col, how="left_semi")
+
+
 def apply_release(observations: DataFrame, release: DataFrame, order_col: str = spec.ORDER_COL) -> DataFrame:
     """Merged, relabelled facts: old rows of editions the release does not carry,
     plus every release row, one row per load sequence.
@@ -43,16 +55,10 @@ def apply_release(observations: DataFrame, release: DataFrame, order_col: str =
     old = observations.select(*raw_cols)
     new = release.select(*raw_cols)
     kept = old.join(written(release_editions(release), "editions"), on="source", how="left_anti")
-    # A release row replaces an old row with the same load sequence.  Only old rows
-    # inside the release's range of load sequences can clash: the range (two
-    # numbers) becomes a filter that Parquet statistics use to skip row groups, so
-    # a release of new sequences reads and shuffles nothing here.  Within the range
-    # only the key column crosses the network.
-    lo, hi = new.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is not None:
-        in_range = kept.select(order_col).where(F.col(order_col).between(lo, hi))
-        clashes = in_range.join(new.select(order_col), on=order_col, how="left_semi")
-        kept = kept.join(clashes, on=order_col, how="left_anti")
+    # The clashes are written first: they are few or none as a rule, and Spark then
+    # knows it and leaves the facts in place.
+    clashes = written(clashing_rows(kept, new, order_col=order_col), "clashes")
+    kept = kept.join(clashes, on=order_col, how="left_anti")
     merged = kept.select(*raw_cols).unionByName(new)
     return merged.withColumn(spec.STATUS_COL, status_of("indicator_value"))
 

@@ -57,6 +57,16 @@ def test_small_tables_join_without_shuffling_the_facts(spark, run):
     assert "SortMergeJoin LeftAnti" not in plan and "SortMergeJoin LeftSemi" not in plan and "SortMergeJoin LeftOuter" not in plan
 
 
+def _reads_release_keys_alone(plan: str) -> bool:
+    """Whether a scan of the release takes its load sequences only, as a join with all of them does."""
+    return any("release_update.parquet" in scan and "ReadSchema: struct<row_seq:bigint>" in scan for scan in plan.split("\n\n"))
+
+
+@pytest.mark.parametrize("run", [runs.merged])
+def test_merge_does_not_broadcast_the_load_sequences_of_a_release(spark, run):
+    assert not _reads_release_keys_alone(_plan(run(spark, os.path.join(data_root(), "sf0.01"))))
+
+
 def test_recommended_settings_scale_with_cores():
     small, big = recommended_conf(8), recommended_conf(8000, 100 * 10**12)
     assert int(big["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"])
