@@ -62,7 +62,7 @@ def _reads_release_keys_alone(plan: str) -> bool:
     return any("release_update.parquet" in scan and "ReadSchema: struct<row_seq:bigint>" in scan for scan in plan.split("\n\n"))
 
 
-@pytest.mark.parametrize("run", [runs.merged])
+@pytest.mark.parametrize("run", [runs.merged, runs.run_release_comparison])
 def test_merge_does_not_broadcast_the_load_sequences_of_a_release(spark, run):
     assert not _reads_release_keys_alone(_plan(run(spark, os.path.join(data_root(), "sf0.01"))))
 
