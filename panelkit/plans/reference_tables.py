@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelkit import spec
 from panelkit.functions import is_ok, known_unit, round_half_even
 from panelkit.operators.dimensions import catalogue_of_counts
-from panelkit.operators.release import apply_release
+from panelkit.operators.release import apply_release, clashing_rows
 from panelkit.plans.publish import COMPLETE, current_version, new_version
 from panelkit.sources.readers import mark_complete
 from panelkit.sources.sinks import write_parquet
@@ -59,9 +59,7 @@ def store_reference_tables(labelled: DataFrame, out_dir: str) -> dict[str, DataF
 
 def changed_editions(observations: DataFrame, release: DataFrame) -> DataFrame:
     """Editions whose rows a release changes: those it carries, and those that lose a row to an equal load sequence."""
-    low, high = release.agg(F.min(spec.ORDER_COL), F.max(spec.ORDER_COL)).first()
-    within = observations.where(F.col(spec.ORDER_COL).between(low, high)).select(spec.ORDER_COL, "source")
-    return release.select("source").union(within.join(release.select(spec.ORDER_COL), spec.ORDER_COL, "left_semi").select("source")).distinct()
+    return release.select("source").union(clashing_rows(observations, release, "source").select("source")).distinct()
 
 
 def update_reference_tables(observations: DataFrame, release: DataFrame, out_dir: str) -> dict[str, DataFrame]:

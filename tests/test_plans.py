@@ -9,6 +9,7 @@ import pytest
 from panelkit import operators as op
 from panelkit import spec
 from panelkit.plans import runs
+from panelkit.plans.reference_tables import changed_editions
 from panelkit.plans.session import recommended_conf
 from tests.conftest import data_root
 
@@ -67,6 +68,12 @@ def test_merge_does_not_broadcast_the_load_sequences_of_a_release(spark, run):
     assert not _reads_release_keys_alone(_plan(run(spark, os.path.join(data_root(), "sf0.01"))))
 
 
+def test_changed_editions_do_not_broadcast_the_load_sequences_of_a_release(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    plan = _plan(changed_editions(runs.observations(spark, folder), runs.release_rows(spark, folder)))
+    assert "LeftSemi" in plan and "BroadcastHashJoin LeftSemi" not in plan
+
+
 def test_recommended_settings_scale_with_cores():
     small, big = recommended_conf(8), recommended_conf(8000, 100 * 10**12)
     assert int(big["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"])
