@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions import is_nan, is_ok, known_unit
+from panelkit.operators.dealing import deal
 
 
 def duplicate_key_groups(labelled: DataFrame, key=spec.NATURAL_KEY) -> DataFrame:
@@ -24,7 +25,8 @@ def duplicate_key_groups(labelled: DataFrame, key=spec.NATURAL_KEY) -> DataFrame
     key = list(key)
     ok_value = F.when(is_ok() & ~is_nan("indicator_value"), F.col("indicator_value"))
     return (
-        labelled.groupBy(*key)
+        deal(labelled, *key, table=labelled)
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.countDistinct("object_name", "object_level").alias("territories"),

@@ -8,6 +8,7 @@ import pytest
 
 from panelkit import operators as op
 from panelkit import spec
+from panelkit.operators import dealing
 from panelkit.plans import runs
 from panelkit.plans.reference_tables import changed_editions
 from panelkit.plans.session import recommended_conf
@@ -74,6 +75,14 @@ def test_changed_editions_do_not_broadcast_the_load_sequences_of_a_release(spark
     assert "LeftSemi" in plan and "BroadcastHashJoin LeftSemi" not in plan
 
 
+@pytest.mark.parametrize("run", [runs.run_duplicate_key_groups])
+def test_more_rows_are_grouped_by_more_tasks(spark, run, monkeypatch):
+    folder = os.path.join(data_root(), "sf0.001")
+    monkeypatch.setattr(dealing, "TASK_ROWS", 1000)
+    tasks = -(-runs.observations(spark, folder).count() // 1000)
+    assert tasks > 1 and f", {tasks}), REPARTITION_BY_NUM" in _plan(run(spark, folder))
+
+
 def test_recommended_settings_scale_with_cores():
     small, big = recommended_conf(8), recommended_conf(8000, 100 * 10**12)
     assert int(big["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"])
