@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions import edition_year, is_nan, is_ok, key_hash, status_of
+from panelkit.operators.dealing import deal
 from panelkit.operators.dimensions import catalogue_sql, indicator_catalogue
 from panelkit.operators.profile import PROFILE_METRICS, dataset_profile, profile_sql
 from panelkit.operators.quality import gate_sql, quality_report
@@ -238,6 +239,7 @@ def edition_value_disagreements(labelled: DataFrame) -> DataFrame:
     the rows where the choice of edition (see `latest_edition_values`) matters.
     """
     key = list(spec.SERIES_COLUMNS) + ["year"]
+    named = labelled.where(is_ok() & ~is_nan("indicator_value") & F.col("source").isNotNull())
     return (
         labelled.where(is_ok() & ~is_nan("indicator_value") & F.col("source").isNotNull())
         .groupBy(*key)
