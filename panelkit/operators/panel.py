@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit import spec
 from panelkit.functions import edition_year, is_nan, is_ok, key_hash, known_unit
 from panelkit.operators.comparison import finite_values
+from panelkit.operators.dealing import deal
 from panelkit.operators.release import LATEST_EDITION_VALUES_SQL, latest_edition_values
 
 SERIES_YEAR = (*spec.SERIES_COLUMNS, "year")
@@ -44,7 +45,7 @@ def values_as_of_edition(labelled: DataFrame) -> DataFrame:
     """
     found = labelled.where(is_ok() & ~is_nan()).withColumn("known_from", edition_year()).withColumn("key", key_hash(*SERIES_YEAR))
     value = F.max_by(F.struct("source", "indicator_value", "indicator_unit"), spec.ORDER_COL)
-    rows = found.groupBy("key", *SERIES_YEAR, "known_from").agg(F.max(spec.ORDER_COL).alias(spec.ORDER_COL), value.alias("value"))
+    rows = deal(found, *spec.SERIES_COLUMNS, table=labelled).groupBy("key", *SERIES_YEAR, "known_from").agg(F.max(spec.ORDER_COL).alias(spec.ORDER_COL), value.alias("value"))
     later = Window.partitionBy("key", *SERIES_YEAR).orderBy(F.col("known_from").asc_nulls_first())
     return rows.select(*SERIES_YEAR, "known_from", F.lead("known_from").over(later).alias("known_until"), spec.ORDER_COL, "value.*")
 
