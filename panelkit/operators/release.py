@@ -183,12 +183,12 @@ def latest_edition_values(labelled: DataFrame, order_col: str = spec.ORDER_COL)
     Series key: indicator, breakdown, the four territory columns and year (nulls
     equal).  The edition year is the four digits ending the source; a source
     without them ranks below every year.  Ties go to the row loaded later.  NaN
-    values are left out.
+    values are left out.  Rows are dealt by series, so windows over series need no further shuffle.
     """
     key = list(spec.SERIES_COLUMNS) + ["year"]
     rank = F.struct(F.coalesce(edition_year("source"), F.lit(-(2**31))), F.col(order_col))
     picked = (
-        labelled.where(is_ok() & ~is_nan("indicator_value"))
+        deal(labelled.where(is_ok() & ~is_nan("indicator_value")), *spec.SERIES_COLUMNS, table=labelled)
         .withColumn("_key", key_hash(*key))
         .groupBy("_key", *key)
         .agg(F.max_by(F.struct(order_col, "source", "indicator_value", "indicator_unit"), rank).alias("r"))
