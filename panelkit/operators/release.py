@@ -291,7 +291,7 @@ def region_rank_history(labelled: DataFrame, level: str = spec.LEVEL_REGION) ->
     )
     group = Window.partitionBy("indicator_code", "subsection", "year")
     ranked = group.orderBy(F.col("indicator_value").desc())
-    return latest.select(
+    return deal(latest, "indicator_code", "subsection", "year", table=labelled).select(
         "indicator_code",
         "subsection",
         "year",
