@@ -83,7 +83,7 @@ def comparable_panel(labelled: DataFrame, links: DataFrame) -> DataFrame:
     key = ["indicator_code", "subsection", "territory", "object_level", "unit", "year"]
     rows = rows.withColumns({"territory": F.coalesce("region_name", "object_name"), "unit": unit, "value": F.col("indicator_value") * factor})
     rank = F.struct(F.coalesce(edition_year(), F.lit(-(2**31))), F.col(spec.ORDER_COL))
-    return rows.groupBy(*key).agg(F.max_by(F.struct("value", "source"), rank).alias("r")).select(*key, "r.*")
+    return deal(rows, *key, table=labelled).groupBy(*key).agg(F.max_by(F.struct("value", "source"), rank).alias("r")).select(*key, "r.*")
 
 
 def _median(values: Column) -> Column:
