@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions import edition_year, is_ok, known_unit
+from panelkit.operators.dealing import deal
 from panelkit.sources.workspace import written
 
 #: Items of a block; a task compares two blocks.
@@ -213,11 +214,11 @@ def district_region_consistency(labelled: DataFrame, links: DataFrame) -> DataFr
     names = links.select("object_name", "region_name").distinct()
     districts = links.select("region_name", "district_name").distinct()
     unit: Column = known_unit()
-    regions = latest_of(finite_values(labelled, spec.LEVEL_REGION).join(names, "object_name"), *key, "region_name")
+    regions = latest_of(deal(finite_values(labelled, spec.LEVEL_REGION).join(names, "object_name"), *key, "region_name", table=labelled), *key, "region_name")
     sums = regions.withColumn("unit", unit).join(districts, "region_name").groupBy(*key, "district_name").agg(
         F.count("*").alias("regions"), F.sum("indicator_value").alias("region_sum"), F.avg("indicator_value").alias("region_mean"), F.collect_set("unit").alias("region_units")
     )
-    own = latest_of(finite_values(labelled, spec.LEVEL_DISTRICT), *key, "object_name").select(
+    own = latest_of(deal(finite_values(labelled, spec.LEVEL_DISTRICT), *key, "object_name", table=labelled), *key, "object_name").select(
         F.col("indicator_code").alias("code"), F.col("subsection").alias("part"), F.col("year").alias("at"), F.col("object_name").alias("district"),
         F.col("indicator_value").alias("district_value"), unit.alias("district_unit"),
     )

@@ -75,7 +75,7 @@ def test_changed_editions_do_not_broadcast_the_load_sequences_of_a_release(spark
     assert "LeftSemi" in plan and "BroadcastHashJoin LeftSemi" not in plan
 
 
-@pytest.mark.parametrize("run", [runs.run_duplicate_key_groups, runs.run_edition_value_disagreements, runs.run_values_as_of_edition, runs.run_latest_edition_values, runs.run_balanced_panel, runs.run_implausible_values, runs.run_region_rank_history, runs.run_comparable_panel])
+@pytest.mark.parametrize("run", [runs.run_duplicate_key_groups, runs.run_edition_value_disagreements, runs.run_values_as_of_edition, runs.run_latest_edition_values, runs.run_balanced_panel, runs.run_implausible_values, runs.run_region_rank_history, runs.run_comparable_panel, runs.run_district_region_consistency])
 def test_more_rows_are_grouped_by_more_tasks(spark, run, monkeypatch):
     folder = os.path.join(data_root(), "sf0.001")
     monkeypatch.setattr(dealing, "TASK_ROWS", 1000)
