@@ -241,7 +241,7 @@ def edition_value_disagreements(labelled: DataFrame) -> DataFrame:
     key = list(spec.SERIES_COLUMNS) + ["year"]
     named = labelled.where(is_ok() & ~is_nan("indicator_value") & F.col("source").isNotNull())
     return (
-        labelled.where(is_ok() & ~is_nan("indicator_value") & F.col("source").isNotNull())
+        deal(named, *key, table=labelled)
         .groupBy(*key)
         .agg(
             F.countDistinct("source").alias("editions"),
