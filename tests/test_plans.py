@@ -83,6 +83,19 @@ def test_more_rows_are_grouped_by_more_tasks(spark, run, monkeypatch):
     assert tasks > 1 and f", {tasks}), REPARTITION_BY_NUM" in _plan(run(spark, folder))
 
 
+@pytest.mark.parametrize("run", [runs.merged])
+def test_merge_leaves_the_facts_in_place_beside_a_large_release(spark, run, monkeypatch):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    monkeypatch.setattr(runs, "written", lambda df, name: df)  # so that the plan shows the merge
+    spark.conf.set(key, "5k")  # above the editions and clashes, below the release's load sequences
+    try:
+        plan = _plan(run(spark, os.path.join(data_root(), "sf0.01")))
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin LeftAnti" in plan and "SortMergeJoin LeftAnti" not in plan
+
+
 def test_recommended_settings_scale_with_cores():
     small, big = recommended_conf(8), recommended_conf(8000, 100 * 10**12)
     assert int(big["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"])
