@@ -83,7 +83,7 @@ def test_more_rows_are_grouped_by_more_tasks(spark, run, monkeypatch):
     assert tasks > 1 and f", {tasks}), REPARTITION_BY_NUM" in _plan(run(spark, folder))
 
 
-@pytest.mark.parametrize("run", [runs.merged, runs.run_release_quality_diff])
+@pytest.mark.parametrize("run", [runs.merged, runs.run_release_quality_diff, runs.run_release_catalogue_diff])
 def test_merge_leaves_the_facts_in_place_beside_a_large_release(spark, run, monkeypatch):
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
