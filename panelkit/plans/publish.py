@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.operators.dimensions import indicator_catalogue, section_coverage, territory_reference
+from panelkit.operators.ordering import in_load_order
 from panelkit.operators.release import apply_release
 from panelkit.operators.rows import preview_truncate, published_columns
 from panelkit.operators.sampling import stratified_sample
@@ -73,7 +74,7 @@ def publish_labelled(
     # The facts are written in load order, which their files keep without row_seq.  The
     # CSV copy reads the written Parquet instead of decoding the raw input again.
     write_parquet(
-        published_columns(labelled.orderBy(spec.ORDER_COL)),
+        published_columns(in_load_order(labelled)),
         paths["facts"],
         codec,
         level,

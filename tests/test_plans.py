@@ -8,11 +8,12 @@ import pytest
 
 from panelkit import operators as op
 from panelkit import spec
-from panelkit.operators import dealing
+from panelkit.operators import dealing, ordering
 from panelkit.plans import runs
 from panelkit.plans.reference_tables import changed_editions
 from panelkit.plans.session import recommended_conf
 from tests.conftest import data_root
+from tests.fixtures import labelled
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -109,3 +110,15 @@ def test_catalogue_never_sorts_the_facts(spark):
     below = tree[tree.rindex("Exchange") :]  # from the scan up to the first shuffle
     assert "HashAggregate" in below and "Sort" not in below
     assert spec.ORDER_COL in plan
+
+
+@pytest.mark.parametrize("looked_up", [10_000, 20, 0])
+def test_ordering_rows_moves_hashes_of_repeated_texts(spark, monkeypatch, looked_up):
+    monkeypatch.setattr(ordering, "LOOKED_UP", looked_up)
+    monkeypatch.setattr(ordering, "TASK_ROWS", 10)
+    # Made-up texts: repeated, empty and missing ones.
+    rows = labelled(spark, [{"row_seq": 100 - i, "comment": (None, "", "x" * 30)[i % 3], "section": f"s{i % 2}", "source": None} for i in range(60)])
+    ordered = ordering.in_load_order(rows)
+    assert ordered.collect() == rows.orderBy("row_seq").collect() and ordered.schema.names == rows.schema.names
+    moved = ordered._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert ("xxhash64(comment" in moved) == (looked_up > 30) and ("xxhash64(section" in moved) == (looked_up > 0)
