@@ -23,9 +23,10 @@ def identifying_columns(df: DataFrame, max_shared: float = 0.01) -> DataFrame:
     One row per set of the smallest size that has any: key_columns (names joined by ', ') and shared, the exact
     number of descriptions that coincide with another.  A column without which even all others don't identify
     is in every answer, so only sets with these are tried.  Sketches of distinct counts rule most of them
-    out in one pass; the rest are counted exactly, by two 64-bit hashes of their values.
+    out in one pass; the rest are counted exactly, by two 64-bit hashes of their values.  Each value is itself
+    hashed to 64 bits once, so that no text is moved, compared or hashed again for every set.
     """
-    rows = written(df.select(*DESCRIPTIVE_COLUMNS).distinct(), "descriptions")
+    rows = written(df.select(*(key_hash(c).alias(c) for c in DESCRIPTIVE_COLUMNS)).distinct(), "descriptions")
     total = rows.count()
 
     def possible(sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
@@ -33,7 +34,7 @@ def identifying_columns(df: DataFrame, max_shared: float = 0.01) -> DataFrame:
         kept = []
         for i in range(0, len(sets), SETS_AT_ONCE):
             part = sets[i : i + SETS_AT_ONCE]
-            distinct = rows.agg(*(F.approx_count_distinct(key_hash(*s), SKETCH_ERROR) for s in part)).first()
+            distinct = rows.agg(*(F.approx_count_distinct(F.xxhash64(*s), SKETCH_ERROR) for s in part)).first()
             kept += [s for s, n in zip(part, distinct) if total - n * (1 + 5 * SKETCH_ERROR) <= max_shared * total]
         return kept
 
@@ -42,7 +43,7 @@ def identifying_columns(df: DataFrame, max_shared: float = 0.01) -> DataFrame:
         found = {}
         for i in range(0, len(sets), SETS_AT_ONCE):
             part = sets[i : i + SETS_AT_ONCE]
-            keys = F.explode(F.array(*(F.struct(F.lit(k).alias("set"), key_hash(*s).alias("a"), key_hash(*reversed(s)).alias("b")) for k, s in enumerate(part))))
+            keys = F.explode(F.array(*(F.struct(F.lit(k).alias("set"), F.xxhash64(*s).alias("a"), F.xxhash64(*reversed(s)).alias("b")) for k, s in enumerate(part))))
             same = rows.select(keys.alias("k")).groupBy("k").agg(F.count("*").alias("n"))
             shared = same.groupBy("k.set").agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0))).collect()
             found |= {part[k]: n for k, n in sorted(shared) if n <= max_shared * total}

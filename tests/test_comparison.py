@@ -188,6 +188,15 @@ def test_updated_reference_tables_equal_a_rebuild(spark, scratch):
         assert sorted(map(tuple, reference_rows(again).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_identifying_columns_store_hashes_of_values(spark, monkeypatch):
+    from panelkit.operators import keys
+
+    stored = []
+    monkeypatch.setattr(keys, "written", lambda df, name: stored.append(df) or df.limit(0))
+    op.identifying_columns(raw(spark, [{"year": 2001}, {"year": 2002}, {"year": 2002}, {"year": 2002, "source": None}]))
+    assert {kind for _, kind in stored[0].dtypes} == {"bigint"} and stored[0].count() == 3
+
+
 def test_identifying_columns_equal_brute_force(spark):
     from itertools import combinations
 
