@@ -170,6 +170,16 @@ def test_documents_with_a_shared_passage_all_count_for_toxicity(spark):
     assert model.score("a clown") > 0.5 > model.score("a guest")
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Made-up documents: the toxic ones are the last in the order of hashed ids.
+    order = [r.id for r in spark.range(21_000).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, f"guest number{i} {'clown' if at >= 20_950 else 'hello'}", int(at >= 20_950)) for at, i in enumerate(order)]
+    docs = spark.createDataFrame([*rows, *rows[-5:]], "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert model.score("a clown") > 0.5 > model.score("a guest")
+    assert model.terms["|clown|"] == pytest.approx(50.5 / 51)  # copies count once
+
+
 def test_classifiers_without_labels(spark):
     docs, none = frame(spark, ODD), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     scores = docs.select(quality.quality_score("text", quality.fit_quality(docs, none)).alias("a"), toxicity.toxicity_score("text", toxicity.fit_toxicity(docs, none)).alias("b"))
