@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from panelkit.llm.components import connected_components
+from panelkit.llm.components import connected_components, thin_links
 from panelkit.llm import ngram_join as ngram_join_module
 from panelkit.llm.ngram_join import ngram_join
 from panelkit.llm.pivot_index import near_duplicate_vectors
@@ -99,6 +99,12 @@ def test_components_of_long_paths_and_stars(spark):
     assert all(got.get(n, n) == c for n, c in want.items())
 
 
+def test_dense_groups_are_thinned_out(spark):
+    links = [(b, a) for low, high in ((0, 60), (100, 103)) for a in range(low, high) for b in range(a + 1, high)]
+    thin = thin_links(spark.createDataFrame(links, "node bigint, low bigint")).collect()
+    assert sorted(map(tuple, thin)) == [(i, 0) for i in range(1, 60)] + [(101, 100), (102, 100)]
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_pipeline_keeps_clean_documents(spark, name):
     folder = os.path.join(data_root(), name)
