@@ -41,6 +41,31 @@ def test_statistics_of_documents_and_lines_shared_by_a_host(spark):
     assert quality_rules.quality_rules(docs.limit(0)).collect() == []
 
 
+def test_what_is_left_of_a_document_is_judged_by_all_statistics(spark):
+    draw = random.Random(5)
+    prose = lambda n: " ".join("".join(draw.choices("abcdefgh", k=draw.randrange(3, 8))) for _ in range(n))
+    banner = "*** $$$ ### Sale ### $$$ ***"
+    texts = {
+        "prose": (prose(60), True),
+        "symbols": (" ".join(f"{w}***" for w in prose(60).split()), False),
+        "initials": (" ".join(draw.choices("abcdefghijkl", k=60)), False),
+        "chains": (" ".join(prose(4).replace(" ", "-") for _ in range(30)), False),
+        "echo": ("\n".join([prose(30), prose(30), *["so it goes"] * 5]), False),
+        "few left": (f"{banner}\n{prose(15)}", False),
+    }
+    rows = [(name, text, "one") for name, (text, _) in texts.items()] + [(f"shop {i}", f"{banner}\n{prose(25)}\n***\n{banner.lower()}", "one") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    result = quality_rules.quality_rules(docs)
+    got = {r.doc_id: r for r in result.collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {name: got[name].kept for name in texts} == {name: kept for name, (_, kept) in texts.items()}
+    # The banner has many symbols, but every page shows it, so it is no fault of the page.
+    assert all(got[f"shop {i}"].kept and got[f"shop {i}"].boilerplate_lines == [0, 3] for i in range(12))
+    left = result.join(docs, "doc_id").select("doc_id", quality_rules.without_lines("text", "boilerplate_lines").alias("left"))
+    plain = {name: "\n".join(line for line in text.split("\n") if line.lower() != banner.lower()) for name, text, _ in rows}
+    assert {r.doc_id: r.left for r in left.collect()} == plain
+
+
 def phrases(rows, reported=2000):
     counts, totals = {}, Counter()
     for lang, text in rows:
